@@ -124,5 +124,14 @@ def approx_users(df: DataFrame, keys, lg_config_k: int = 14) -> DataFrame:
     14 is about 0.8%.
     """
     keys = list(keys)
-    agg = df.groupBy(*keys).agg(F.hll_sketch_agg("uid", lg_config_k).alias("_sk"))
+    agg = df.groupBy(*keys).agg(sketch_users(lg_config_k).alias("_sk"))
     return agg.select(*keys, F.hll_sketch_estimate("_sk").cast("double").alias("users"))
+
+
+def sketch_users(lg_config_k: int = 14) -> F.Column:
+    """HLL sketch of ``uid``.
+
+    The sketch ignores empty strings, while ``""`` is a user of its own; a
+    fixed prefix keeps the mapping one-to-one and every input non-empty.
+    """
+    return F.hll_sketch_agg(F.concat(F.lit("u:"), F.col("uid")), lg_config_k)

@@ -45,11 +45,18 @@ def decode_frames(
             reason == "malformed",
             F.raise_error(F.concat(F.lit("malformed log frame: "), F.col(value))),
         ).otherwise(reason)
-    return fields.select(
+    # The reason is also produced by a generator, so a later filter on it is
+    # evaluated on the computed column instead of re-deriving it below.
+    reasoned = fields.select(
+        *keep, "_uid_v", "_ts_v", F.explode(F.array(reason.cast("string"))).alias("reject_reason")
+    )
+    valid = F.col("reject_reason").isNull()
+    ts_num = F.try_variant_get("_ts_v", "$", "decimal(38,18)")
+    return reasoned.select(
         *keep,
-        out["uid"].alias("uid"),
-        out["ts"].alias("ts"),
-        reason.cast("string").alias("reject_reason"),
+        F.when(valid, F.try_variant_get("_uid_v", "$", "string")).alias("uid"),
+        F.when(valid, F.floor(ts_num).cast("long")).alias("ts"),
+        "reject_reason",
     )
 
 
