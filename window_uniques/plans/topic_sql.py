@@ -209,3 +209,11 @@ SELECT window_start,
        '{{"Window":"' || {_label(True)} || '","users":' || users || '}}' AS value
 FROM upm
 """
+
+STREAM_REJECT_COUNTS = _D + "SELECT reject_reason, count(*) AS messages FROM d WHERE reject_reason IS NOT NULL GROUP BY 1"
+
+FAN_OUT_REPORTS = f"SELECT key, value FROM ({RENDER_REPORTS})"
+
+CONSOLE_REPORTS = f"SELECT value FROM ({RENDER_REPORTS})"
+
+WRITE_MESSAGES_ROUNDTRIP = f"SELECT key, value FROM ({READ_TOPIC_MESSAGES})"
