@@ -144,3 +144,5 @@ SELECT lg.window_start, lg.window_end, lg.users AS legacy_users,
        coalesce(fp.users, 0) AS recount_users, lg.users = coalesce(fp.users, 0) AS agrees
 FROM lg LEFT JOIN fp USING (window_start, window_end)
 """
+
+READ_LOG_LINES = "SELECT file_path, regexp_replace(value, '\\r$', '') AS value FROM log_lines"

@@ -247,3 +247,20 @@ def window_labels_short(spark: SparkSession, tables_dir: str) -> DataFrame:
 def render_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute counts as report messages (key and JSON value)."""
     return R.render_report(users_per_minute(spark, tables_dir))
+
+
+# --- models -------------------------------------------------------------------
+
+
+def detect_anomalous_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes far from their weekday-and-hour baseline of distinct users."""
+    from window_uniques.operators.models import detect_anomalous_minutes as detect
+
+    return detect(users_per_minute(spark, tables_dir))
+
+
+def forecast_users_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users per minute for the next day, from the same weekday in past weeks."""
+    from window_uniques.operators.models import forecast_next_day
+
+    return forecast_next_day(users_per_minute(spark, tables_dir))

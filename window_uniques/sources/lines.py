@@ -22,8 +22,9 @@ def strip_line_end(value) -> Column:
     return F.regexp_replace(v, "\r\\z", "")
 
 
-def _relative(path_col: Column, root: str) -> Column:
-    prefix = root.rstrip("/") + "/"
+def _relative(path_col: Column, root_path: str) -> Column:
+    """The part of a file URI after the root folder's path."""
+    prefix = root_path.rstrip("/") + "/"
     return F.when(
         F.instr(path_col, prefix) > 0,
         F.substring_index(path_col, prefix, -1),
@@ -45,17 +46,17 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False, **option
     if not streaming:
         _require_input(spark, path)
     return raw.select(
-        _relative(F.col("_metadata.file_path"), _uri(spark, path)).alias("file_path"),
+        _relative(F.col("_metadata.file_path"), _root_path(spark, path)).alias("file_path"),
         strip_line_end("value").alias("value"),
         F.col("_metadata.file_block_start").alias("_block_start"),
     )
 
 
-def _uri(spark: SparkSession, path: str) -> str:
+def _root_path(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hpath).toUri().toString()
+    return fs.makeQualified(hpath).toUri().getPath()
 
 
 def _require_input(spark: SparkSession, path: str) -> None:

@@ -304,3 +304,68 @@ def read_reports(spark: SparkSession, run: PipelineRun) -> DataFrame:
     if run.reports is None or run.reports.format == "kafka":
         raise ValueError("reports of this run were not written to a folder")
     return spark.read.format(run.reports.format).load(run.reports.path)
+
+
+def run_log_folder(
+    spark: SparkSession,
+    folder: str,
+    root: str,
+    measure: str = "users",
+    size="60 seconds",
+    lateness=None,
+    console: bool = True,
+    report_topic: ReportSink | None = None,
+    topic_enabled: bool = True,
+    reset: bool = False,
+    trigger=None,
+    max_files_per_trigger: int | None = None,
+) -> PipelineRun:
+    """Count distinct users per window over a folder of JSON-lines files as they appear.
+
+    Each new file (plain or gzip) is read once, also across restarts (the
+    file source records processed files in the checkpoint).  Rejected lines
+    go to ``<run>/quarantine`` with file, line number and reason; the line
+    numbers are assigned per micro-batch, where every file is read whole.
+    """
+    from window_uniques.operators.sequence import with_line_numbers
+    from window_uniques.sources.lines import read_lines
+
+    _use_rocksdb(spark)
+    run = run_folder(spark, root, reset)
+    options = {}
+    if max_files_per_trigger:
+        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
+    lines = read_lines(spark, folder, streaming=True, **options)
+    decoded = FR.decode_frames(lines)
+    quarantine_path = f"{run}/quarantine"
+
+    def quarantine_batch(batch: DataFrame, batch_id: int) -> None:
+        numbered = FR.decode_frames(with_line_numbers(batch))
+        rejected = numbered.filter(F.col("reject_reason").isNotNull())
+        rejected.select("file_path", "line_no", "value", "reject_reason").write.mode("overwrite").parquet(
+            f"{quarantine_path}/batch_id={batch_id}"
+        )
+
+    q_quarantine = (
+        lines.writeStream.option("checkpointLocation", f"{run}/checkpoint-quarantine")
+        .foreachBatch(quarantine_batch)
+        .trigger(**_trigger_kwargs(trigger))
+        .start()
+    )
+    valid, _ = FR.validate_frames(decoded)
+    counts = stream_window_counts(valid.drop("reject_reason"), measure, size, lateness)
+    if topic_enabled and report_topic is None:
+        report_topic = ReportSink("parquet", f"{run}/reports")
+    if not topic_enabled:
+        report_topic = None
+    changelog = f"{run}/changelog"
+    q_counts = fan_out(
+        counts,
+        f"{run}/checkpoint-counts",
+        changelog=changelog,
+        reports=report_topic,
+        console=console,
+        render=R.render_report,
+        trigger=trigger,
+    )
+    return PipelineRun(run, changelog, quarantine_path, report_topic, [q_quarantine, q_counts])
