@@ -38,13 +38,13 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False, **option
     was read from, which ``with_line_numbers`` uses to number lines without
     moving a file into one task.
     """
+    if not streaming:
+        _require_input(spark, path)
     reader = (spark.readStream if streaming else spark.read).schema(LINE_SCHEMA)
     reader = reader.option("lineSep", "\n").option("recursiveFileLookup", "true")
     for k, v in options.items():
         reader = reader.option(k, v)
     raw = reader.text(path)
-    if not streaming:
-        _require_input(spark, path)
     return raw.select(
         _relative(F.col("_metadata.file_path"), _root_path(spark, path)).alias("file_path"),
         strip_line_end("value").alias("value"),
