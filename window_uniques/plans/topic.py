@@ -18,7 +18,7 @@ from window_uniques.operators import counts as C
 from window_uniques.operators import frames as FR
 from window_uniques.operators import reports as R
 from window_uniques.operators.windows import tumble
-from window_uniques.sources.tables import read_table
+from window_uniques.sources.tables import read_table, spread
 
 ID = list(FR.MESSAGE_ID)
 
@@ -29,7 +29,7 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _valid(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
     """Valid frames (one row per delivered row; repeats harmless for distinct counts)."""
-    msgs = _messages(spark, tables_dir).select("value", *extra)
+    msgs = spread(_messages(spark, tables_dir).select("value", *extra))
     valid, _ = FR.validate_frames(FR.decode_frames(msgs))
     return valid.drop("reject_reason", "value")
 
@@ -50,7 +50,7 @@ def read_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct message decoded to uid and ts, with its reject reason."""
-    decoded = FR.decode_frames(_messages(spark, tables_dir).select("value", *ID))
+    decoded = FR.decode_frames(spread(_messages(spark, tables_dir).select("value", *ID)))
     return FR.distinct_messages(decoded.select(*ID, "uid", "ts", "reject_reason"))
 
 
@@ -63,7 +63,7 @@ def valid_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message that is not a countable frame, raw, with the reason."""
-    msgs = _messages(spark, tables_dir).select("key", "value", *ID, "timestamp")
+    msgs = spread(_messages(spark, tables_dir).select("key", "value", *ID, "timestamp"))
     _, rejected = FR.validate_frames(FR.decode_frames(msgs))
     return FR.distinct_messages(
         rejected.select(*ID, "key", "value", "timestamp", "reject_reason")
