@@ -1,0 +1,21 @@
+"""Join helpers: broadcast a side only when its size is checked.
+
+``broadcast_if_small`` counts the candidate side (a small job over an
+already-small table) and marks it for broadcast when it holds at most
+``max_rows`` rows.  Beyond the bound it is returned unchanged, so Spark plans
+a shuffle join and adaptive execution can split skewed partitions.  Used
+where the other side may hold a hot key (one file or one loader run with a
+third of all rows), which a shuffle join would send to one task.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

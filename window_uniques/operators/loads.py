@@ -9,7 +9,9 @@ topic never overlap in time.
 Matching messages to runs is a range join.  It is done as an equi-join on
 (topic, time bucket) -- each run is listed under every bucket its interval
 touches -- followed by the exact interval test, so no message is compared
-with runs outside its own bucket.
+with runs outside its own bucket.  The run table is broadcast when its size
+is checked to be small: a large load puts most of its messages in a few
+buckets, which a shuffle join would send to a few tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from window_uniques.operators.joins import broadcast_if_small
+
 BUCKET_SECONDS = 3600
 
 
@@ -25,8 +29,12 @@ def _bucket(ts_col) -> F.Column:
 
 
 def landed_messages(loads: DataFrame, messages: DataFrame) -> DataFrame:
-    """Distinct keyed messages assigned to the run whose interval holds their arrival."""
-    keyed = messages.filter(F.col("key").isNotNull()).dropDuplicates(["topic", "partition", "offset"])
+    """Distinct keyed messages assigned to the run whose interval holds their arrival.
+
+    Messages are matched to runs first and deduplicated on their id after,
+    so only landed messages are shuffled.
+    """
+    keyed = messages.filter(F.col("key").isNotNull())
     runs = loads.select(
         "load_id",
         "topic",
@@ -34,17 +42,19 @@ def landed_messages(loads: DataFrame, messages: DataFrame) -> DataFrame:
         "finished_at",
         F.explode(F.sequence(_bucket("started_at"), _bucket("finished_at"))).alias("_bucket"),
     )
-    return (
+    matched = (
         keyed.withColumn("_bucket", _bucket("timestamp"))
-        .join(runs, ["topic", "_bucket"])
+        .join(broadcast_if_small(runs), ["topic", "_bucket"])
         .filter(F.col("timestamp").between(F.col("started_at"), F.col("finished_at")))
         .select("load_id", "topic", "key", "value", "partition", "offset", "timestamp")
     )
+    return matched.dropDuplicates(["topic", "partition", "offset"])
 
 
 def sent_lines(loads: DataFrame, lines: DataFrame) -> DataFrame:
     """What each run sent: every line of its file, key = line number as text."""
-    return loads.select("load_id", "file_path", "topic").join(lines, "file_path").select(
+    runs = broadcast_if_small(loads.select("load_id", "file_path", "topic"))
+    return lines.join(runs, "file_path").select(
         "load_id", "topic", F.col("line_no").cast("string").alias("key"), "value"
     )
 

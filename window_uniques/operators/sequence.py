@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from window_uniques.operators.joins import broadcast_if_small
 from window_uniques.session import reliable_checkpoint
 
 
@@ -123,6 +124,6 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """
     sizes = lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("_lines"))
     offsets = running_offsets(sizes, "file_path", "_lines", "_offset").drop("_lines")
-    return lines.join(offsets, "file_path").select(
+    return lines.join(broadcast_if_small(offsets), "file_path").select(
         (F.col("_offset") + F.col("line_no")).cast("string").alias("key"), "value"
     )

@@ -18,11 +18,11 @@ from window_uniques.operators import loads as LD
 from window_uniques.operators import reports as R
 from window_uniques.operators import sequence as SQ
 from window_uniques.sources.lines import lines_from_table, read_lines
-from window_uniques.sources.tables import read_table
+from window_uniques.sources.tables import read_table, spread
 
 
 def archive_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lines_from_table(read_table(spark, tables_dir, "log_lines"))
+    return lines_from_table(spread(read_table(spark, tables_dir, "log_lines")))
 
 
 def _line_frames(lines: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def backfill_users_per_period(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def users_per_day_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct users per UTC day over the topic and the archived files together."""
-    topic = _line_frames(read_table(spark, tables_dir, "frame_messages").select("value"))
+    topic = _line_frames(spread(read_table(spark, tables_dir, "frame_messages").select("value")))
     files = _line_frames(archive_lines(spark, tables_dir).select("value"))
     both = topic.select("uid", "ts").unionByName(files.select("uid", "ts"))
     return C.distinct_users_per_period(both, "day")
