@@ -53,3 +53,14 @@ def test_summary_and_resend(spark):
     assert summary == [(1, "f", 3, 1, 1, 1, 5), (2, "f", 3, 1, 0, 2, 1), (3, "g", 1, 0, 0, 1, 0)]
     resend = sorted(tuple(r) for r in LD.resend_missing_lines(*_inputs(spark)).collect())
     assert resend == [(1, "t", "2", "b"), (2, "t", "2", "b"), (2, "t", "3", "c"), (3, "t", "1", "x")]
+
+
+def test_receipts_for_one_load(spark):
+    sent = spark.createDataFrame([(1, "1", "a"), (1, "2", "b"), (1, "3", "c")], "load_id long, key string, value string")
+    landed = spark.createDataFrame(
+        [(1, "1", "a", 0, 0, "2025-01-01 00:00:00"), (1, "3", "c", 0, 1, "2025-01-01 00:00:01"),
+         (1, "3", "c", 0, 2, "2025-01-01 00:00:02")],
+        "load_id long, key string, value string, partition int, offset long, t string",
+    ).withColumn("timestamp", F.to_timestamp("t"))
+    got = sorted((r.key, r.status, r.copies) for r in LD.receipts(sent, landed).collect())
+    assert got == [("1", "delivered", 1), ("2", "missing", 0), ("3", "duplicated", 2)]

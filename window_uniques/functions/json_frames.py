@@ -60,13 +60,14 @@ def has_trailing_text(value: Column) -> Column:
     return ((first == "{") & (last != "}")) | ((first == "[") & (last != "]"))
 
 
-def reason_and_values(value: Column, doc: Column, uid_v: Column, ts_v: Column) -> dict[str, Column]:
-    """``reject_reason``, ``uid`` and ``ts`` from the parsed parts of a frame."""
+def reject_reason(value: Column, doc: Column, uid_v: Column, ts_v: Column) -> Column:
+    """First rule a frame breaks, or null; ``doc`` is the parsed value, ``uid_v`` and
+    ``ts_v`` its top-level fields as VARIANT (SQL null when absent)."""
     uid_type = F.schema_of_variant(uid_v)
     ts_type = F.schema_of_variant(ts_v)
-    ts_num = F.try_variant_get(ts_v, "$", "decimal(38,18)")
+    ts_num = ts_number(ts_v)
     ts_numeric = ts_type.isin(*_NUMERIC_TS) | ts_type.startswith("DECIMAL")
-    reason = (
+    return (
         F.when(is_blank(value), F.lit("blank"))
         .when(doc.isNull() | has_trailing_text(value), F.lit("malformed"))
         .when(uid_v.isNull(), F.lit("missing_uid"))
@@ -80,6 +81,18 @@ def reason_and_values(value: Column, doc: Column, uid_v: Column, ts_v: Column) -
             F.lit("bad_ts"),
         )
     )
-    uid = F.when(reason.isNull(), F.try_variant_get(uid_v, "$", "string"))
-    ts = F.when(reason.isNull(), F.floor(ts_num).cast("long"))
-    return {"reject_reason": reason, "uid": uid, "ts": ts}
+
+
+def ts_number(ts_v: Column) -> Column:
+    """``ts`` as an exact decimal (null if it does not fit)."""
+    return F.try_variant_get(ts_v, "$", "decimal(38,18)")
+
+
+def uid_text(uid_v: Column) -> Column:
+    """``uid`` as text: a string unchanged, a number as its decimal text."""
+    return F.try_variant_get(uid_v, "$", "string")
+
+
+def ts_seconds(ts_v: Column) -> Column:
+    """``ts`` truncated to whole seconds."""
+    return F.floor(ts_number(ts_v)).cast("long")

@@ -38,8 +38,7 @@ def decode_frames(
         F.try_variant_get("_doc", "$.uid", "variant").alias("_uid_v"),
         F.try_variant_get("_doc", "$.ts", "variant").alias("_ts_v"),
     )
-    out = J.reason_and_values(F.col(value), F.col("_doc"), F.col("_uid_v"), F.col("_ts_v"))
-    reason = out["reject_reason"]
+    reason = J.reject_reason(F.col(value), F.col("_doc"), F.col("_uid_v"), F.col("_ts_v"))
     if on_malformed == "fail":
         reason = F.when(
             reason == "malformed",
@@ -51,11 +50,10 @@ def decode_frames(
         *keep, "_uid_v", "_ts_v", F.explode(F.array(reason.cast("string"))).alias("reject_reason")
     )
     valid = F.col("reject_reason").isNull()
-    ts_num = F.try_variant_get("_ts_v", "$", "decimal(38,18)")
     return reasoned.select(
         *keep,
-        F.when(valid, F.try_variant_get("_uid_v", "$", "string")).alias("uid"),
-        F.when(valid, F.floor(ts_num).cast("long")).alias("ts"),
+        F.when(valid, J.uid_text(F.col("_uid_v"))).alias("uid"),
+        F.when(valid, J.ts_seconds(F.col("_ts_v"))).alias("ts"),
         "reject_reason",
     )
 

@@ -59,20 +59,23 @@ def sent_lines(loads: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def delivery_report(loads: DataFrame, lines: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per run and sent line: copies landed, status and the first copy's position."""
-    landed = landed_messages(loads, messages)
-    copies = landed.groupBy("load_id", "key", "value").agg(
+def receipts(sent: DataFrame, landed: DataFrame, by=("load_id",)) -> DataFrame:
+    """Per sent message: copies landed with the same key and value, status, first position.
+
+    ``status`` is 'missing' (0 copies), 'delivered' (1) or 'duplicated' (more);
+    ``partition`` and ``offset`` are those of the earliest copy (by arrival,
+    then partition, then offset), null when missing.  ``by`` scopes matching,
+    e.g. to one loader run, since keys restart at 1 on every load.
+    """
+    keys = [*by, "key", "value"]
+    copies = landed.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(F.struct("timestamp", "partition", "offset")).alias("_first"),
     )
-    sent = sent_lines(loads, lines)
-    joined = sent.join(copies, ["load_id", "key", "value"], "left")
+    joined = sent.join(copies, keys, "left")
     n = F.coalesce(F.col("copies"), F.lit(0)).cast("long")
     return joined.select(
-        "load_id",
-        "key",
-        "value",
+        *[c for c in sent.columns],
         F.when(n == 0, "missing").when(n == 1, "delivered").otherwise("duplicated").alias("status"),
         n.alias("copies"),
         F.col("_first.partition").alias("partition"),
@@ -80,6 +83,12 @@ def delivery_report(loads: DataFrame, lines: DataFrame, messages: DataFrame) ->
     )
 
 
+def delivery_report(loads: DataFrame, lines: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per run and sent line: copies landed, status and the first copy's position."""
+    sent = sent_lines(loads, lines).select("load_id", "key", "value")
+    return receipts(sent, landed_messages(loads, messages))
+
+
 def load_summary(loads: DataFrame, lines: DataFrame, messages: DataFrame) -> DataFrame:
     """One row per run: file lines, delivered, duplicated, missing and landed messages."""
     report = delivery_report(loads, lines, messages)

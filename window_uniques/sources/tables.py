@@ -79,7 +79,11 @@ def spread(df: DataFrame) -> DataFrame:
     JSON parse) would run on one core.  Large inputs already have many splits
     and are returned unchanged, without a shuffle.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # no access to the physical partitioning (e.g. a remote session)
+    if partitions >= parallelism:
         return df
     return df.repartition(parallelism)

@@ -204,6 +204,23 @@ def fan_out(
     return writer.foreachBatch(write_batch).trigger(**_trigger_kwargs(trigger)).start()
 
 
+def count_updates(
+    counts: DataFrame,
+    changelog: str,
+    checkpoint: str,
+    trigger=None,
+    output_mode: str = "update",
+) -> StreamingQuery:
+    """Keep the revisions of a running count as a changelog table.
+
+    Every micro-batch's changed rows land in ``<changelog>/batch_id=N``;
+    ``latest_counts`` reads the current table back.
+    """
+    return fan_out(
+        counts, checkpoint, changelog=changelog, console=False, trigger=trigger, output_mode=output_mode
+    )
+
+
 def _write_report_batch(msgs: DataFrame, sink: ReportSink, batch_id: int) -> None:
     kv = msgs.select("key", "value")
     if sink.format == "kafka":
