@@ -70,39 +70,50 @@ def new_users_per_day(frames: DataFrame) -> DataFrame:
 def cumulative_users_per_day(frames: DataFrame) -> DataFrame:
     """Distinct users seen up to and including each UTC day with frames.
 
-    A user is counted once, on their first day; the running sum over days
-    runs on the per-day table, whose size is bounded by the calendar span.
+    One pass: frames are reduced to distinct (uid, day) pairs, each pair
+    learns its user's first day from a window over that user's days (at most
+    one row per day, whatever the user's volume), and each day counts the
+    users it introduces.  The running sum over days runs on the per-day
+    table, whose size is bounded by the calendar span.
     """
-    days = frames.select(TM.utc_date(F.col("ts")).alias("day")).distinct()
-    new = new_users_per_day(frames)
+    per_user_day = frames.select("uid", TM.utc_date(F.col("ts")).alias("day")).dropDuplicates()
+    first = F.min("day").over(Window.partitionBy("uid"))
+    per_day = (
+        per_user_day.withColumn("_first", first)
+        .groupBy("day")
+        .agg(F.count(F.when(F.col("day") == F.col("_first"), True)).alias("new_users"))
+    )
     running = F.sum("new_users").over(
         Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
-        days.join(new, "day", "left")
-        .fillna(0, ["new_users"])
-        .select("day", running.cast("long").alias("users_to_date"))
-    )
+    return per_day.select("day", running.cast("long").alias("users_to_date"))
 
 
 def quiet_minutes_per_day(counts: DataFrame) -> DataFrame:
-    """Per UTC day from the first to the last window, minutes with and without frames."""
+    """Per UTC day from the first to the last window, minutes with and without frames.
+
+    Days without any window are filled in from each active day up to the
+    next one, over the per-day table (bounded by the calendar span).
+    """
     active = (
         counts.withColumn("day", utc_day_of_timestamp("window_start"))
         .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("active_minutes"))
+        .agg(F.count(F.lit(1)).alias("_active"))
     )
-    span = active.agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
-    calendar = span.select(F.explode(F.sequence("_lo", "_hi")).alias("day"))
-    return (
-        calendar.join(active, "day", "left")
-        .fillna(0, ["active_minutes"])
-        .select(
-            "day",
-            F.col("active_minutes").cast("long").alias("active_minutes"),
-            (F.lit(MINUTES_PER_DAY) - F.col("active_minutes")).cast("long").alias("quiet_minutes"),
-        )
+    nxt = F.lead("day").over(Window.orderBy("day"))
+    spans = active.withColumn("_next", nxt)
+    days = spans.select(
+        "_active",
+        F.col("day").alias("_day"),
+        F.explode(
+            F.sequence("day", F.coalesce(F.date_sub("_next", 1), F.col("day")))
+        ).alias("day"),
+    )
+    filled = days.select(
+        "day",
+        F.when(F.col("day") == F.col("_day"), F.col("_active")).otherwise(F.lit(0)).cast("long").alias("active_minutes"),
     )
+    return filled.withColumn("quiet_minutes", (F.lit(MINUTES_PER_DAY) - F.col("active_minutes")).cast("long"))
 
 
 def arrival_delay_seconds() -> F.Column:

@@ -90,19 +90,28 @@ def delivery_report(loads: DataFrame, lines: DataFrame, messages: DataFrame) ->
 
 
 def load_summary(loads: DataFrame, lines: DataFrame, messages: DataFrame) -> DataFrame:
-    """One row per run: file lines, delivered, duplicated, missing and landed messages."""
-    report = delivery_report(loads, lines, messages)
-    per_run = report.groupBy("load_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("status") == "delivered", True)).alias("delivered"),
-        F.count(F.when(F.col("status") == "duplicated", True)).alias("duplicated"),
-        F.count(F.when(F.col("status") == "missing", True)).alias("missing"),
+    """One row per run: file lines, delivered, duplicated, missing and landed messages.
+
+    One pass: sent lines and landed copies meet in a full outer join, so
+    landed messages that match no line still count towards ``landed``.
+    """
+    sent = sent_lines(loads, lines).select("load_id", "key", "value", F.lit(True).alias("_sent"))
+    copies = landed_messages(loads, messages).groupBy("load_id", "key", "value").agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
+    both = sent.join(copies, ["load_id", "key", "value"], "full")
+    n = F.coalesce(F.col("_copies"), F.lit(0))
+    is_sent = F.coalesce(F.col("_sent"), F.lit(False))
+    per_run = both.groupBy("load_id").agg(
+        F.count(F.when(is_sent, True)).alias("lines"),
+        F.count(F.when(is_sent & (n == 1), True)).alias("delivered"),
+        F.count(F.when(is_sent & (n > 1), True)).alias("duplicated"),
+        F.count(F.when(is_sent & (n == 0), True)).alias("missing"),
+        F.sum(n).cast("long").alias("landed"),
     )
-    landed = landed_messages(loads, messages).groupBy("load_id").agg(F.count(F.lit(1)).alias("landed"))
     return (
         loads.select("load_id", "file_path")
         .join(per_run, "load_id", "left")
-        .join(landed, "load_id", "left")
         .fillna(0, ["lines", "delivered", "duplicated", "missing", "landed"])
         .select("load_id", "file_path", "lines", "delivered", "duplicated", "missing", "landed")
     )

@@ -22,13 +22,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from window_uniques.functions import time as TM
+from window_uniques.session import reliable_checkpoint
 
 MINUTES_PER_DAY = 1440
 SLOTS = 7 * 24  # weekday x hour
 
 
 def dense_minutes(counts: DataFrame) -> DataFrame:
-    """Every minute of every UTC day with traffic, with ``users`` (0 when silent)."""
+    """Every minute of every UTC day with traffic, with ``users`` (0 when silent).
+
+    The per-minute counts are frozen with a reliable checkpoint first: the
+    models read them in several branches, which would otherwise each repeat
+    the full scan and decode of the input.
+    """
+    counts = reliable_checkpoint(counts.select("window_start", "users"))
     active = counts.select(
         TM.utc_date(F.unix_seconds("window_start")).alias("day"),
         (F.pmod(F.unix_seconds("window_start"), F.lit(86400)) / 60).cast("int").alias("minute_of_day"),
@@ -51,7 +58,7 @@ def dense_minutes(counts: DataFrame) -> DataFrame:
 
 def detect_anomalous_minutes(counts: DataFrame, threshold: float = 5.0, min_scale: float = 1.0) -> DataFrame:
     """Minutes whose users depart from their (weekday, hour) baseline."""
-    dense = dense_minutes(counts)
+    dense = reliable_checkpoint(dense_minutes(counts))
     median = F.percentile_approx("users", 0.5, 1000)
     stats = dense.groupBy("weekday", "hour").agg(median.alias("expected"))
     with_dev = dense.join(F.broadcast(stats), ["weekday", "hour"]).withColumn(
@@ -76,7 +83,7 @@ def detect_anomalous_minutes(counts: DataFrame, threshold: float = 5.0, min_scal
 
 def forecast_next_day(counts: DataFrame, weeks: int = 4) -> DataFrame:
     """Per-minute forecast of distinct users for the day after the last active day."""
-    dense = dense_minutes(counts)
+    dense = reliable_checkpoint(dense_minutes(counts))
     last = dense.agg(F.max("day").alias("_last"))
     target = last.select(F.date_add("_last", 1).alias("day"))
     history_days = target.select(

@@ -36,22 +36,29 @@ def drop_blank_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def frames_per_archive_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per file: lines, blank, other rejects, valid frames, users, event-time range."""
+    """Per file: lines, blank, other rejects, valid frames, users, event-time range.
+
+    One pass: lines are first counted per (file, uid) -- rejected lines fall
+    under a null uid -- so a busy file is spread by user, then per file.
+    """
     decoded = FR.decode_frames(archive_lines(spark, tables_dir).select("file_path", "value"))
     reason = F.col("reject_reason")
-    totals = decoded.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(reason == "blank", True)).alias("blank"),
-        F.count(F.when(reason.isNotNull() & (reason != "blank"), True)).alias("rejected"),
-        F.count(F.when(reason.isNull(), True)).alias("valid"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
+    per_user = decoded.groupBy("file_path", "uid").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count(F.when(reason == "blank", True)).alias("_blank"),
+        F.count(F.when(reason.isNotNull() & (reason != "blank"), True)).alias("_rejected"),
+        F.count(F.when(reason.isNull(), True)).alias("_valid"),
+        F.min("ts").alias("_first"),
+        F.max("ts").alias("_last"),
     )
-    users = C.distinct_count(decoded.filter(reason.isNull()), ["file_path"], ["uid"], "users")
-    return (
-        totals.join(users, "file_path", "left")
-        .fillna(0, ["users"])
-        .select("file_path", "lines", "blank", "rejected", "valid", "users", "first_ts", "last_ts")
+    return per_user.groupBy("file_path").agg(
+        F.sum("_lines").cast("long").alias("lines"),
+        F.sum("_blank").cast("long").alias("blank"),
+        F.sum("_rejected").cast("long").alias("rejected"),
+        F.sum("_valid").cast("long").alias("valid"),
+        F.count("uid").alias("users"),
+        F.min("_first").alias("first_ts"),
+        F.max("_last").alias("last_ts"),
     )
 
 
