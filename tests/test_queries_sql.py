@@ -57,6 +57,8 @@ PAIRS = [
     (legacy.parse_legacy_reports, archive_sql.PARSE_LEGACY_REPORTS),
     (legacy.legacy_latest_counts, archive_sql.LEGACY_LATEST_COUNTS),
     (legacy.reconcile_legacy_counts, archive_sql.RECONCILE_LEGACY_COUNTS),
+    (legacy.legacy_drift_per_day, archive_sql.LEGACY_DRIFT_PER_DAY),
+    (topic.uid_variants, topic_sql.UID_VARIANTS),
 ]
 
 TABLES = ("frame_messages", "log_lines", "loads", "legacy_reports")

@@ -201,3 +201,22 @@ def users_on_time_per_window(frames: DataFrame, size="60 seconds", lateness_seco
     """Distinct users per window among frames that arrived by window end + lateness."""
     on_time = tumble(frames, size).filter(~_late_flag(lateness_seconds))
     return distinct_count(on_time, WINDOW, ["uid"], "users")
+
+
+def uid_variants(frames: DataFrame) -> DataFrame:
+    """uids that differ only in letter case or surrounding white space.
+
+    Such spellings (an upper-case hex id, a trailing space) are counted as
+    different users; this lists every spelling of each affected canonical
+    form (lower case, trimmed) with its distinct (uid, second) frames, so a
+    data team can decide whether to merge them upstream.
+    """
+    canonical = F.lower(F.regexp_replace("uid", r"^\s+|\s+$", ""))
+    per_spelling = (
+        frames.select(canonical.alias("canonical"), "uid", "ts")
+        .dropDuplicates()
+        .groupBy("canonical", "uid")
+        .agg(F.count(F.lit(1)).alias("frames"))
+    )
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("canonical"))
+    return per_spelling.withColumn("_n", spellings).filter(F.col("_n") > 1).drop("_n")

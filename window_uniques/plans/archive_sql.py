@@ -146,3 +146,9 @@ FROM lg LEFT JOIN fp USING (window_start, window_end)
 """
 
 READ_LOG_LINES = "SELECT file_path, regexp_replace(value, '\\r$', '') AS value FROM log_lines"
+
+LEGACY_DRIFT_PER_DAY = f"""
+SELECT CAST(window_start AS DATE) AS day, count(*) AS windows, count(*) FILTER (WHERE agrees) AS agreeing,
+       max(abs(legacy_users - recount_users)) AS max_abs_diff, sum(abs(legacy_users - recount_users)) AS total_abs_diff
+FROM ({RECONCILE_LEGACY_COUNTS}) GROUP BY 1
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from window_uniques.operators import activity as A
 from window_uniques.operators import frames as FR
 from window_uniques.operators import reports as R
 from window_uniques.plans import topic
@@ -48,3 +49,19 @@ def reconcile_legacy_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
             (F.col("legacy_users") == F.col("recount_users")).alias("agrees"),
         )
     )
+
+
+def legacy_drift_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: legacy windows, how many agree with the recount, and by how much they differ."""
+    rec = reconcile_legacy_counts(spark, tables_dir)
+    diff = F.abs(F.col("legacy_users") - F.col("recount_users"))
+    return (
+        rec.withColumn("day", A.utc_day_of_timestamp("window_start"))
+        .groupBy("day")
+        .agg(
+            F.count(F.lit(1)).alias("windows"),
+            F.count(F.when(F.col("agrees"), True)).alias("agreeing"),
+            F.max(diff).cast("long").alias("max_abs_diff"),
+            F.sum(diff).cast("long").alias("total_abs_diff"),
+        )
+    )

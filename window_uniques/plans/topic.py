@@ -199,6 +199,11 @@ def top_uids_by_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.top_uids_by_frames(_valid(spark, tables_dir), 20)
 
 
+def uid_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings of the same uid up to case and surrounding white space."""
+    return A.uid_variants(_valid(spark, tables_dir))
+
+
 def new_users_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.new_users_per_day(_valid(spark, tables_dir))
 

@@ -217,3 +217,10 @@ FAN_OUT_REPORTS = f"SELECT key, value FROM ({RENDER_REPORTS})"
 CONSOLE_REPORTS = f"SELECT value FROM ({RENDER_REPORTS})"
 
 WRITE_MESSAGES_ROUNDTRIP = f"SELECT key, value FROM ({READ_TOPIC_MESSAGES})"
+
+UID_VARIANTS = _D + r"""
+, per AS (SELECT lower(regexp_replace(uid, '^\s+|\s+$', '', 'g')) AS canonical, uid, count(DISTINCT ts) AS frames
+          FROM v GROUP BY 1, 2)
+SELECT canonical, uid, frames FROM per
+WHERE canonical IN (SELECT canonical FROM per GROUP BY 1 HAVING count(*) > 1)
+"""

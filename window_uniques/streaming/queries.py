@@ -73,6 +73,16 @@ def stream_users_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.latest_counts(J.read_changelog(spark, run), ["period_start"]).select("period_start", "users")
 
 
+def stream_users_per_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _run_to_end(spark, tables_dir, "stream-users-per-week", period="week")
+    return J.latest_counts(J.read_changelog(spark, run), ["period_start"]).select("period_start", "users")
+
+
+def stream_users_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _run_to_end(spark, tables_dir, "stream-users-per-year", period="year")
+    return J.latest_counts(J.read_changelog(spark, run), ["period_start"]).select("period_start", "users")
+
+
 def count_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current per-minute counts read back from the changelog, with revision counts."""
     run = _run_to_end(spark, tables_dir, "count-changelog", measure="users")
