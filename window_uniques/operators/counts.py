@@ -24,6 +24,21 @@ def count_per_window(windowed: DataFrame, name: str = "rows") -> DataFrame:
     return windowed.groupBy(*WINDOW).agg(F.count(F.lit(1)).alias(name))
 
 
+def _per_window(frames: DataFrame, size, distinct_on, name: str) -> DataFrame:
+    """Distinct count per window, shuffling only ``window_start`` as the window key.
+
+    ``window_end`` follows from the start and the size, so it is added after
+    the aggregation instead of travelling through both shuffles.
+    """
+    seconds = TM.seconds_of(size)
+    counted = distinct_count(tumble(frames, size), ["window_start"], distinct_on, name)
+    return with_window_end(counted, seconds).select(*WINDOW, name)
+
+
+def with_window_end(df: DataFrame, seconds: int) -> DataFrame:
+    return df.withColumn("window_end", F.timestamp_seconds(F.unix_seconds("window_start") + F.lit(seconds)))
+
+
 def distinct_count(df: DataFrame, keys, distinct_on, name: str = "users") -> DataFrame:
     """Exact number of distinct ``distinct_on`` values per ``keys`` group."""
     keys = list(keys)
@@ -38,17 +53,17 @@ def distinct_count(df: DataFrame, keys, distinct_on, name: str = "users") -> Dat
 
 def distinct_users_per_window(frames: DataFrame, size="60 seconds") -> DataFrame:
     """Exact distinct users per tumbling window (the documented measure)."""
-    return distinct_count(tumble(frames, size), WINDOW, ["uid"], "users")
+    return _per_window(frames, size, ["uid"], "users")
 
 
 def distinct_frames_per_window(frames: DataFrame, size="60 seconds") -> DataFrame:
     """Distinct (uid, second) pairs per window (the measure the old job computed)."""
-    return distinct_count(tumble(frames, size), WINDOW, ["uid", "ts"], "users")
+    return _per_window(frames, size, ["uid", "ts"], "users")
 
 
 def messages_per_window(frames: DataFrame, size="60 seconds") -> DataFrame:
     """Distinct valid messages per window; a retried value counts again."""
-    return distinct_count(tumble(frames, size), WINDOW, ["topic", "partition", "offset"], "rows")
+    return _per_window(frames, size, ["topic", "partition", "offset"], "rows")
 
 
 def window_measures(frames: DataFrame, size="60 seconds") -> DataFrame:
@@ -59,16 +74,17 @@ def window_measures(frames: DataFrame, size="60 seconds") -> DataFrame:
     per (uid, second), the user level counts frames per uid.
     """
     w = tumble(frames, size)
-    per_message = w.select(*WINDOW, "uid", "ts", "topic", "partition", "offset").dropDuplicates()
-    per_frame = per_message.groupBy(*WINDOW, "uid", "ts").agg(F.count(F.lit(1)).alias("_m"))
-    per_user = per_frame.groupBy(*WINDOW, "uid").agg(
+    per_message = w.select("window_start", "uid", "ts", "topic", "partition", "offset").dropDuplicates()
+    per_frame = per_message.groupBy("window_start", "uid", "ts").agg(F.count(F.lit(1)).alias("_m"))
+    per_user = per_frame.groupBy("window_start", "uid").agg(
         F.sum("_m").alias("_m"), F.count(F.lit(1)).alias("_f")
     )
-    return per_user.groupBy(*WINDOW).agg(
+    per_window = per_user.groupBy("window_start").agg(
         F.sum("_m").cast("long").alias("rows"),
         F.sum("_f").cast("long").alias("frames"),
         F.count(F.lit(1)).alias("users"),
     )
+    return with_window_end(per_window, TM.seconds_of(size)).select(*WINDOW, "rows", "frames", "users")
 
 
 def distinct_users_per_period(frames: DataFrame, period: str, tz: str = "UTC") -> DataFrame:
