@@ -142,3 +142,10 @@ def test_period_stream_per_month(spark, scratch):
     run.await_termination()
     got = {str(r.period_start): r.users for r in J.latest_counts(J.read_changelog(spark, run), ["period_start"]).collect()}
     assert got == {"2018-11-01": 1, "2018-12-01": 2}
+
+
+def test_a_retried_batch_is_written_once(spark, scratch):
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    assert J.write_batch_once(df, f"{scratch}/log/batch_id=0") is True
+    assert J.write_batch_once(df, f"{scratch}/log/batch_id=0") is False
+    assert spark.read.parquet(f"{scratch}/log").count() == 2

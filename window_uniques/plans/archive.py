@@ -140,13 +140,12 @@ def backfill(
     file, line number and reason to ``<output_path>/quarantine``, the counts
     to ``<output_path>/counts`` and the report messages to
     ``<output_path>/reports``, and returns the counts table as written.
+    The three output folders must not exist yet.
     """
     lines = SQ.with_line_numbers(read_lines(spark, input_path))
     decoded = FR.decode_frames(lines)
     valid, rejected = FR.validate_frames(decoded)
-    rejected.select("file_path", "line_no", "value", "reject_reason").write.mode("overwrite").parquet(
-        f"{output_path}/quarantine"
-    )
+    rejected.select("file_path", "line_no", "value", "reject_reason").write.parquet(f"{output_path}/quarantine")
     frames = valid.drop("reject_reason")
     if measure == "users":
         counts = C.distinct_users_per_window(frames, size)
@@ -154,7 +153,7 @@ def backfill(
         counts = C.distinct_frames_per_window(frames, size)
     else:
         raise ValueError("measure must be 'users' or 'frames'")
-    counts.write.mode("overwrite").parquet(f"{output_path}/counts")
+    counts.write.parquet(f"{output_path}/counts")
     written = spark.read.parquet(f"{output_path}/counts")
-    R.render_report(written).write.mode("overwrite").parquet(f"{output_path}/reports")
+    R.render_report(written).write.parquet(f"{output_path}/reports")
     return written

@@ -61,9 +61,9 @@ def read_messages(
 def write_messages(messages: DataFrame, format: str = "kafka", path: str | None = None, mode: str = "append", **options) -> None:
     """Write ``key``/``value`` messages to a Kafka topic or to a folder (batch).
 
-    Folder writes go through Spark's commit protocol, so a retried task or
-    job leaves no extra copies; use a new folder (or ``mode="overwrite"``)
-    per load.  The Kafka sink is at-least-once.
+    Folder writes go through Spark's commit protocol, so a retried task
+    leaves no extra copies; write each load to a new folder.  The Kafka sink
+    is at-least-once.
     """
     kv = messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
     if format == "kafka":

@@ -7,9 +7,9 @@ Pipeline (``run_pipeline``)::
 
 The counts query runs in ``update`` mode: every micro-batch emits the
 windows whose count changed.  One ``foreachBatch`` writes each batch once to
-every enabled sink -- a changelog partitioned by batch id (overwriting its
-own partition, so a retried batch is harmless), report messages to a topic or
-folder, and the console.  ``latest_counts`` turns the changelog back into the
+every enabled sink -- a changelog partitioned by batch id (a retried batch
+that already committed its partition is not written again), report messages
+to a topic or folder, and the console.  ``latest_counts`` turns the changelog back into the
 current table.
 
 State lives in the checkpoint folder.  A restart on the same folder resumes
@@ -180,15 +180,16 @@ def fan_out(
     """Write each micro-batch once to every enabled sink.
 
     The batch is persisted, written to the changelog (partition
-    ``batch_id=N``, overwritten on retry), rendered to report messages for
-    the report sink and the console, then unpersisted.
+    ``batch_id=N``, skipped when a retried batch already committed it),
+    rendered to report messages for the report sink and the console, then
+    unpersisted.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             if changelog:
-                batch.write.mode("overwrite").parquet(f"{changelog}/batch_id={batch_id}")
+                write_batch_once(batch, f"{changelog}/batch_id={batch_id}")
             if reports is not None or console:
                 msgs = render(batch) if render else batch
                 if reports is not None:
@@ -221,6 +222,21 @@ def count_updates(
     )
 
 
+def write_batch_once(df: DataFrame, path: str, format: str = "parquet", **options) -> bool:
+    """Write one micro-batch's rows to ``path`` unless that batch already committed there.
+
+    A re-executed batch id carries the same rows, so a committed folder (one
+    with ``_SUCCESS``) is left as it is; nothing is ever deleted.  Returns
+    whether rows were written.
+    """
+    p, fs = _hadoop_fs(df.sparkSession, path)
+    marker = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")
+    if fs.exists(marker):
+        return False
+    df.write.mode("append").format(format).options(**options).save(path)
+    return True
+
+
 def _write_report_batch(msgs: DataFrame, sink: ReportSink, batch_id: int) -> None:
     kv = msgs.select("key", "value")
     if sink.format == "kafka":
@@ -228,9 +244,7 @@ def _write_report_batch(msgs: DataFrame, sink: ReportSink, batch_id: int) -> Non
         opts.update(sink.options)
         kv.write.format("kafka").options(**opts).save()
     else:
-        kv.write.mode("overwrite").format(sink.format).options(**sink.options).save(
-            f"{sink.path}/batch_id={batch_id}"
-        )
+        write_batch_once(kv, f"{sink.path}/batch_id={batch_id}", sink.format, **sink.options)
 
 
 def run_pipeline(
@@ -359,8 +373,9 @@ def run_log_folder(
     def quarantine_batch(batch: DataFrame, batch_id: int) -> None:
         numbered = FR.decode_frames(with_line_numbers(batch))
         rejected = numbered.filter(F.col("reject_reason").isNotNull())
-        rejected.select("file_path", "line_no", "value", "reject_reason").write.mode("overwrite").parquet(
-            f"{quarantine_path}/batch_id={batch_id}"
+        write_batch_once(
+            rejected.select("file_path", "line_no", "value", "reject_reason"),
+            f"{quarantine_path}/batch_id={batch_id}",
         )
 
     q_quarantine = (

@@ -136,5 +136,5 @@ def console_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_messages_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the topic's key/value messages to a message folder and read them back."""
     path = work_path(spark, "messages")
-    write_messages(topic.read_topic_messages(spark, tables_dir), "parquet", path, mode="overwrite")
+    write_messages(topic.read_topic_messages(spark, tables_dir), "parquet", path, mode="errorifexists")
     return spark.read.schema("key string, value string").parquet(path)
