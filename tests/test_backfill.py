@@ -74,3 +74,26 @@ def test_log_folder_stream_reads_each_file_once(spark, scratch):
         (r.file_path, r.line_no, r.reject_reason) for r in spark.read.parquet(third.quarantine).collect()
     )
     assert ("day1/b.jsonl", 2, "malformed") in rejected and len(rejected) == 4
+
+
+def test_load_files_numbers_each_file_and_writes_messages(spark, scratch):
+    from window_uniques.plans.archive import load_files
+
+    _write_files(f"{scratch}/in")
+    sent = load_files(spark, f"{scratch}/in", "parquet", f"{scratch}/topic")
+    landed = sorted((r.key, r.value) for r in spark.read.parquet(f"{scratch}/topic").collect())
+    assert landed == sorted((r.key, r.value) for r in sent.collect())
+    assert ("3", "") in landed and ("4", f'{{"uid":"a","ts":{T + 70}}}') in landed
+    kept = load_files(spark, f"{scratch}/in", "parquet", f"{scratch}/topic2", drop_blank=True)
+    by_file = sorted((r.file_path, int(r.key), r.value) for r in kept.collect())
+    assert [k for f, k, _ in by_file if f.endswith("b.jsonl")] == [1, 2, 3, 4]
+    with pytest.raises(FileNotFoundError):
+        load_files(spark, f"{scratch}/none", "parquet", f"{scratch}/topic3")
+
+
+def test_white_space_around_a_document_is_ignored(spark):
+    from window_uniques.operators import frames as FR
+
+    df = spark.createDataFrame([("\f {\"uid\":\"a\",\"ts\":1}\x0b",)], "value string")
+    row = FR.decode_frames(df).first()
+    assert (row.reject_reason, row.uid, row.ts) == (None, "a", 1)

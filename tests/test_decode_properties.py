@@ -35,7 +35,8 @@ def reference_decode(value):
     if value is None or re.fullmatch(r"[ \t\n\r\f\x0b]*", value):
         return ("blank", None, None)
     try:
-        doc = json.loads(value, object_pairs_hook=_pairs, parse_float=decimal.Decimal, parse_constant=_const)
+        text = value.strip(" \t\n\r\f\x0b")
+        doc = json.loads(text, object_pairs_hook=_pairs, parse_float=decimal.Decimal, parse_constant=_const)
     except ValueError:
         return ("malformed", None, None)
     if not isinstance(doc, dict) or "uid" not in doc:
@@ -90,7 +91,7 @@ def frames(draw):
     elif damage == 2:
         text = "[" + text + "]"
     elif damage == 3:
-        text = "  " + text + "\t"
+        text = draw(st.sampled_from(["  ", "\f", "\x0b ", "\n"])) + text + draw(st.sampled_from(["\t", "\r\n", "\x0b"]))
     elif damage == 4:
         text = text + " x"
     elif damage == 5:

@@ -40,21 +40,26 @@ _NUMERIC_TS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 # White space as Java's \s: space, tab, \n, \x0B, \f, \r.
 BLANK_PATTERN = r"^\s*$"
 
-# White space that may surround a JSON document.
-JSON_WHITESPACE = " \t\n\r"
+# White space ignored around a JSON document (as Java's \s).
+SURROUNDING_WHITESPACE = " \t\n\r\f\x0b"
 
 
 def is_blank(value: Column) -> Column:
     return value.isNull() | value.rlike(BLANK_PATTERN)
 
 
+def document_text(value: Column) -> Column:
+    """The value without surrounding white space: the text parsed as JSON."""
+    return F.btrim(value, F.lit(SURROUNDING_WHITESPACE))
+
+
 def has_trailing_text(value: Column) -> Column:
     """An object or array whose text does not end where it should.
 
     ``try_parse_json`` reads the first document and ignores what follows it;
     a value such as ``{"uid":"a"} x`` is therefore caught here.
     """
-    trimmed = F.btrim(value, F.lit(JSON_WHITESPACE))
+    trimmed = document_text(value)
     first = F.substring(trimmed, 1, 1)
     last = F.substring(trimmed, -1, 1)
     return ((first == "{") & (last != "}")) | ((first == "[") & (last != "]"))

@@ -30,7 +30,7 @@ def decode_frames(
         raise ValueError("on_malformed must be 'reject' or 'fail'")
     keep = [c for c in messages.columns if c not in ("uid", "ts", "reject_reason")]
     parsed = messages.select(
-        *keep, F.explode(F.array(F.try_parse_json(F.col(value)))).alias("_doc")
+        *keep, F.explode(F.array(F.try_parse_json(J.document_text(F.col(value))))).alias("_doc")
     )
     fields = parsed.select(
         *keep,

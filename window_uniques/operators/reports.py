@@ -45,7 +45,7 @@ def parse_reports(reports: DataFrame) -> DataFrame:
         "*",
         start.alias("_s"),
         end.alias("_e"),
-        F.explode(F.array(F.try_parse_json("value"))).alias("_doc"),
+        F.explode(F.array(F.try_parse_json(J.document_text(F.col("value"))))).alias("_doc"),
     ).select(
         "*",
         F.try_variant_get("_doc", "$.Window", "variant").alias("_wv"),

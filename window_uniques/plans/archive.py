@@ -18,6 +18,7 @@ from window_uniques.operators import loads as LD
 from window_uniques.operators import reports as R
 from window_uniques.operators import sequence as SQ
 from window_uniques.sources.lines import lines_from_table, read_lines
+from window_uniques.sources.messages import write_messages
 from window_uniques.sources.tables import read_table, spread
 
 
@@ -157,3 +158,41 @@ def backfill(
     written = spark.read.parquet(f"{output_path}/counts")
     R.render_report(written).write.parquet(f"{output_path}/reports")
     return written
+
+
+def load_files(
+    spark: SparkSession,
+    input_path: str,
+    format: str = "kafka",
+    path: str | None = None,
+    drop_blank: bool = False,
+    **options,
+) -> DataFrame:
+    """Loader job: send every line of every file under ``input_path`` as a keyed message.
+
+    Keys are line numbers from 1 per file (renumbered without gaps when
+    ``drop_blank``); values are the lines without their line end.  Writes to
+    a Kafka topic (``format="kafka"``, pass ``topic``) or a message folder
+    (``path``).  A missing or empty input, or any failed send, raises instead
+    of reporting success.  Returns the messages that were sent.
+    """
+    lines = SQ.with_line_numbers(read_lines(spark, input_path))
+    messages = load_messages(lines, drop_blank)
+    write_messages(messages, format, path, mode="errorifexists", **options)
+    return messages
+
+
+def resend(spark: SparkSession, tables_dir: str, format: str = "kafka", path: str | None = None, **options) -> DataFrame:
+    """Send again every line that no run delivered, to the run's topic; returns what was sent.
+
+    With Kafka the destination topic comes from each row (``topic``
+    column); with a folder the messages land under ``path``.
+    """
+    missing = resend_missing_lines(spark, tables_dir)
+    if format == "kafka":
+        opts = {"kafka.bootstrap.servers": "localhost:9092"}
+        opts.update(options)
+        missing.select("topic", "key", "value").write.format("kafka").options(**opts).save()
+    else:
+        write_messages(missing, format, path, mode="errorifexists", **options)
+    return missing
