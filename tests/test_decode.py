@@ -23,6 +23,9 @@ CASES = [
     ("{'uid':'a','ts':1}", "malformed", None, None),
     ('{"uid":"a","uid":"b","ts":1542105600}', "malformed", None, None),
     ('{"uid":"a","ts":1} trailing', "malformed", None, None),
+    ('{"uid":"a","ts":1}{"uid":"b","ts":2}', "malformed", None, None),
+    ('{"uid":"a","ts":1},{"uid":"b","ts":2}', "malformed", None, None),
+    ('{"uid":"a","ts":1} {"x":1}', "malformed", None, None),
     ('{"ts":46576547657}', "missing_uid", None, None),
     ('{"UID":"a","ts":1542105600}', "missing_uid", None, None),
     ('[{"uid":"a","ts":1}]', "missing_uid", None, None),

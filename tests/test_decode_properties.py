@@ -94,6 +94,8 @@ def frames(draw):
         text = draw(st.sampled_from(["  ", "\f", "\x0b ", "\n"])) + text + draw(st.sampled_from(["\t", "\r\n", "\x0b"]))
     elif damage == 4:
         text = text + " x"
+    elif damage == 6:
+        text = text + draw(st.sampled_from(["", ",", " "])) + text
     elif damage == 5:
         text = draw(st.sampled_from(["", "   ", "null", "true", "12"]))
     return text

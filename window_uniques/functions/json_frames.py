@@ -65,16 +65,33 @@ def has_trailing_text(value: Column) -> Column:
     return ((first == "{") & (last != "}")) | ((first == "[") & (last != "]"))
 
 
+def parse_single_document(value: Column) -> Column:
+    """The value parsed as the only element of a JSON array, as VARIANT.
+
+    The parser reads one document and ignores whatever follows it, so the
+    value is parsed as ``[<value>]``: text after the first document either
+    breaks the array (``{..} x``, ``{..}{..}``) or adds a second element
+    (``{..},{..}``), and both are caught by ``is_single_document``.  Fields
+    are read from element 0.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), document_text(value), F.lit("]")))
+
+
+def is_single_document(wrapped: Column) -> Column:
+    return wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+
+
 def reject_reason(value: Column, doc: Column, uid_v: Column, ts_v: Column) -> Column:
-    """First rule a frame breaks, or null; ``doc`` is the parsed value, ``uid_v`` and
-    ``ts_v`` its top-level fields as VARIANT (SQL null when absent)."""
+    """First rule a frame breaks, or null; ``doc`` is the value parsed by
+    ``parse_single_document``, ``uid_v`` and ``ts_v`` its top-level fields as
+    VARIANT (SQL null when absent)."""
     uid_type = F.schema_of_variant(uid_v)
     ts_type = F.schema_of_variant(ts_v)
     ts_num = ts_number(ts_v)
     ts_numeric = ts_type.isin(*_NUMERIC_TS) | ts_type.startswith("DECIMAL")
     return (
         F.when(is_blank(value), F.lit("blank"))
-        .when(doc.isNull() | has_trailing_text(value), F.lit("malformed"))
+        .when(~is_single_document(doc) | has_trailing_text(value), F.lit("malformed"))
         .when(uid_v.isNull(), F.lit("missing_uid"))
         .when(ts_v.isNull(), F.lit("missing_ts"))
         .when(

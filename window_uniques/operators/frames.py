@@ -30,13 +30,13 @@ def decode_frames(
         raise ValueError("on_malformed must be 'reject' or 'fail'")
     keep = [c for c in messages.columns if c not in ("uid", "ts", "reject_reason")]
     parsed = messages.select(
-        *keep, F.explode(F.array(F.try_parse_json(J.document_text(F.col(value))))).alias("_doc")
+        *keep, F.explode(F.array(J.parse_single_document(F.col(value)))).alias("_doc")
     )
     fields = parsed.select(
         *keep,
         "_doc",
-        F.try_variant_get("_doc", "$.uid", "variant").alias("_uid_v"),
-        F.try_variant_get("_doc", "$.ts", "variant").alias("_ts_v"),
+        F.try_variant_get("_doc", "$[0].uid", "variant").alias("_uid_v"),
+        F.try_variant_get("_doc", "$[0].ts", "variant").alias("_ts_v"),
     )
     reason = J.reject_reason(F.col(value), F.col("_doc"), F.col("_uid_v"), F.col("_ts_v"))
     if on_malformed == "fail":

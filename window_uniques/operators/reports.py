@@ -45,14 +45,14 @@ def parse_reports(reports: DataFrame) -> DataFrame:
         "*",
         start.alias("_s"),
         end.alias("_e"),
-        F.explode(F.array(F.try_parse_json(J.document_text(F.col("value"))))).alias("_doc"),
+        F.explode(F.array(J.parse_single_document(F.col("value")))).alias("_doc"),
     ).select(
         "*",
-        F.try_variant_get("_doc", "$.Window", "variant").alias("_wv"),
-        F.try_variant_get("_doc", "$.users", "variant").alias("_uv"),
+        F.try_variant_get("_doc", "$[0].Window", "variant").alias("_wv"),
+        F.try_variant_get("_doc", "$[0].users", "variant").alias("_uv"),
     )
     good_value = (
-        F.col("_doc").isNotNull()
+        J.is_single_document(F.col("_doc"))
         & ~J.has_trailing_text(F.col("value"))
         & (F.schema_of_variant("_wv") == "STRING")
         & (F.schema_of_variant("_uv") == "BIGINT")
