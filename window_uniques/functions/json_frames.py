@@ -74,7 +74,12 @@ def parse_single_document(value: Column) -> Column:
     (``{..},{..}``), and both are caught by ``is_single_document``.  Fields
     are read from element 0.
     """
-    return F.try_parse_json(F.concat(F.lit("["), document_text(value), F.lit("]")))
+    return parse_wrapped(document_text(value))
+
+
+def parse_wrapped(text: Column) -> Column:
+    """Parse already-trimmed text as ``[<text>]``."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
 
 
 def is_single_document(wrapped: Column) -> Column:
@@ -105,6 +110,38 @@ def reject_reason(value: Column, doc: Column, uid_v: Column, ts_v: Column) -> Co
     )
 
 
+def reject_reason_of(
+    value: Column,
+    text: Column,
+    single: Column,
+    uid_v: Column,
+    uid_type: Column,
+    ts_type: Column,
+    ts_num: Column,
+) -> Column:
+    """``reject_reason`` from precomputed parts (see ``decode_frames``): the trimmed
+    text, whether it holds one document, the uid field and the types of both
+    fields, and ``ts`` as a decimal."""
+    ts_numeric = ts_type.isin(*_NUMERIC_TS) | ts_type.startswith("DECIMAL")
+    first = F.substring(text, 1, 1)
+    last = F.substring(text, -1, 1)
+    trailing = ((first == "{") & (last != "}")) | ((first == "[") & (last != "]"))
+    return (
+        F.when(value.isNull() | (text == ""), F.lit("blank"))
+        .when(~single | trailing, F.lit("malformed"))
+        .when(uid_type.isNull(), F.lit("missing_uid"))
+        .when(ts_type.isNull(), F.lit("missing_ts"))
+        .when(
+            F.is_variant_null(uid_v) | uid_type.startswith("OBJECT") | uid_type.startswith("ARRAY"),
+            F.lit("bad_uid"),
+        )
+        .when(
+            ~ts_numeric | ts_num.isNull() | (ts_num < 0) | (ts_num >= F.lit(TS_UPPER_BOUND)),
+            F.lit("bad_ts"),
+        )
+    )
+
+
 def ts_number(ts_v: Column) -> Column:
     """``ts`` as an exact decimal (null if it does not fit)."""
     return F.try_variant_get(ts_v, "$", "decimal(38,18)")

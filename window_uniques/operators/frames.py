@@ -29,16 +29,30 @@ def decode_frames(
     if on_malformed not in ("reject", "fail"):
         raise ValueError("on_malformed must be 'reject' or 'fail'")
     keep = [c for c in messages.columns if c not in ("uid", "ts", "reject_reason")]
-    parsed = messages.select(
-        *keep, F.explode(F.array(J.parse_single_document(F.col(value)))).alias("_doc")
-    )
+    # Every intermediate is computed once, in projections (where Spark shares
+    # common subexpressions); the two generators only read columns.
+    texts = messages.select(*keep, J.document_text(F.col(value)).alias("_text"))
+    parsed = texts.select(*keep, "_text", F.explode(F.array(J.parse_wrapped(F.col("_text")))).alias("_doc"))
     fields = parsed.select(
         *keep,
-        "_doc",
+        "_text",
+        J.is_single_document(F.col("_doc")).alias("_single"),
         F.try_variant_get("_doc", "$[0].uid", "variant").alias("_uid_v"),
         F.try_variant_get("_doc", "$[0].ts", "variant").alias("_ts_v"),
     )
-    reason = J.reject_reason(F.col(value), F.col("_doc"), F.col("_uid_v"), F.col("_ts_v"))
+    typed = fields.select(
+        *keep,
+        "_text",
+        "_single",
+        "_uid_v",
+        F.schema_of_variant("_uid_v").alias("_uid_type"),
+        F.schema_of_variant("_ts_v").alias("_ts_type"),
+        J.ts_number(F.col("_ts_v")).alias("_ts_num"),
+    )
+    reason = J.reject_reason_of(
+        F.col(value), F.col("_text"), F.col("_single"), F.col("_uid_v"),
+        F.col("_uid_type"), F.col("_ts_type"), F.col("_ts_num"),
+    )
     if on_malformed == "fail":
         reason = F.when(
             reason == "malformed",
@@ -46,14 +60,14 @@ def decode_frames(
         ).otherwise(reason)
     # The reason is also produced by a generator, so a later filter on it is
     # evaluated on the computed column instead of re-deriving it below.
-    reasoned = fields.select(
-        *keep, "_uid_v", "_ts_v", F.explode(F.array(reason.cast("string"))).alias("reject_reason")
+    reasoned = typed.select(
+        *keep, "_uid_v", "_ts_num", F.explode(F.array(reason.cast("string"))).alias("reject_reason")
     )
     valid = F.col("reject_reason").isNull()
     return reasoned.select(
         *keep,
         F.when(valid, J.uid_text(F.col("_uid_v"))).alias("uid"),
-        F.when(valid, J.ts_seconds(F.col("_ts_v"))).alias("ts"),
+        F.when(valid, F.floor("_ts_num").cast("long")).alias("ts"),
         "reject_reason",
     )
 
