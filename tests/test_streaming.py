@@ -149,3 +149,21 @@ def test_a_retried_batch_is_written_once(spark, scratch):
     assert J.write_batch_once(df, f"{scratch}/log/batch_id=0") is True
     assert J.write_batch_once(df, f"{scratch}/log/batch_id=0") is False
     assert spark.read.parquet(f"{scratch}/log").count() == 2
+
+
+def test_window_count_operator_accepts_streams(spark, scratch):
+    from window_uniques.operators import counts as C
+    from window_uniques.operators import frames as FR
+
+    _write_all(f"{scratch}/in")
+    valid = FR.valid_frames(_source(spark, f"{scratch}/in"))
+    q = J.count_updates(
+        C.distinct_users_per_window(valid, lateness="2 minutes"),
+        f"{scratch}/changelog",
+        f"{scratch}/checkpoint",
+        trigger=AVAILABLE_NOW,
+    )
+    q.awaitTermination()
+    latest = J.latest_counts(spark.read.parquet(f"{scratch}/changelog"), ["window_start", "window_end"])
+    got = {r.s: r.users for r in latest.select((F.unix_seconds("window_start") - T).alias("s"), "users").collect()}
+    assert got == {0: 3, 60: 1, 600: 1, 660: 1}

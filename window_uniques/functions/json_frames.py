@@ -86,30 +86,6 @@ def is_single_document(wrapped: Column) -> Column:
     return wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
 
 
-def reject_reason(value: Column, doc: Column, uid_v: Column, ts_v: Column) -> Column:
-    """First rule a frame breaks, or null; ``doc`` is the value parsed by
-    ``parse_single_document``, ``uid_v`` and ``ts_v`` its top-level fields as
-    VARIANT (SQL null when absent)."""
-    uid_type = F.schema_of_variant(uid_v)
-    ts_type = F.schema_of_variant(ts_v)
-    ts_num = ts_number(ts_v)
-    ts_numeric = ts_type.isin(*_NUMERIC_TS) | ts_type.startswith("DECIMAL")
-    return (
-        F.when(is_blank(value), F.lit("blank"))
-        .when(~is_single_document(doc) | has_trailing_text(value), F.lit("malformed"))
-        .when(uid_v.isNull(), F.lit("missing_uid"))
-        .when(ts_v.isNull(), F.lit("missing_ts"))
-        .when(
-            F.is_variant_null(uid_v) | uid_type.startswith("OBJECT") | uid_type.startswith("ARRAY"),
-            F.lit("bad_uid"),
-        )
-        .when(
-            ~ts_numeric | ts_num.isNull() | (ts_num < 0) | (ts_num >= F.lit(TS_UPPER_BOUND)),
-            F.lit("bad_ts"),
-        )
-    )
-
-
 def reject_reason_of(
     value: Column,
     text: Column,

@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from window_uniques.functions import time as TM
-from window_uniques.operators.windows import tumble, with_period
+from window_uniques.operators.frames import with_event_time
+from window_uniques.operators.windows import allow_lateness, tumble, with_period
 
 WINDOW = ("window_start", "window_end")
 
+# Longest length of each calendar period, in seconds (for lateness in whole periods).
+_LONGEST = {"day": 86400, "week": 7 * 86400, "month": 31 * 86400, "year": 366 * 86400}
+
 
 def count_per_window(windowed: DataFrame, name: str = "rows") -> DataFrame:
     """Rows per window; an empty window has no row."""
@@ -51,13 +55,21 @@ def distinct_count(df: DataFrame, keys, distinct_on, name: str = "users") -> Dat
     )
 
 
-def distinct_users_per_window(frames: DataFrame, size="60 seconds") -> DataFrame:
-    """Exact distinct users per tumbling window (the documented measure)."""
+def distinct_users_per_window(frames: DataFrame, size="60 seconds", lateness=None) -> DataFrame:
+    """Exact distinct users per tumbling window (the documented measure).
+
+    Works on batch and streaming frames; ``lateness`` bounds how late a frame
+    may revise its window in a stream (no bound by default).
+    """
+    if frames.isStreaming:
+        return stream_window_counts(frames, "users", size, lateness)
     return _per_window(frames, size, ["uid"], "users")
 
 
-def distinct_frames_per_window(frames: DataFrame, size="60 seconds") -> DataFrame:
+def distinct_frames_per_window(frames: DataFrame, size="60 seconds", lateness=None) -> DataFrame:
     """Distinct (uid, second) pairs per window (the measure the old job computed)."""
+    if frames.isStreaming:
+        return stream_window_counts(frames, "frames", size, lateness)
     return _per_window(frames, size, ["uid", "ts"], "users")
 
 
@@ -87,8 +99,16 @@ def window_measures(frames: DataFrame, size="60 seconds") -> DataFrame:
     return with_window_end(per_window, TM.seconds_of(size)).select(*WINDOW, "rows", "frames", "users")
 
 
-def distinct_users_per_period(frames: DataFrame, period: str, tz: str = "UTC") -> DataFrame:
-    """Exact distinct users per calendar ``period`` ('day', 'week', 'month', 'year')."""
+def distinct_users_per_period(
+    frames: DataFrame, period: str, tz: str = "UTC", late_periods: int | None = None
+) -> DataFrame:
+    """Exact distinct users per calendar ``period`` ('day', 'week', 'month', 'year').
+
+    Works on batch and streaming frames; in a stream ``late_periods`` keeps
+    that many earlier periods open to late frames (no bound by default).
+    """
+    if frames.isStreaming:
+        return stream_period_counts(frames, period, tz, late_periods)
     return distinct_count(with_period(frames, period, tz), ["period_start"], ["uid"], "users")
 
 
@@ -151,3 +171,43 @@ def sketch_users(lg_config_k: int = 14) -> F.Column:
     fixed prefix keeps the mapping one-to-one and every input non-empty.
     """
     return F.hll_sketch_agg(F.concat(F.lit("u:"), F.col("uid")), lg_config_k)
+
+
+def stream_window_counts(valid: DataFrame, measure: str = "users", size="60 seconds", lateness=None) -> DataFrame:
+    """Running count per window: distinct users, or distinct (uid, second) frames.
+
+    ``count_distinct`` is not allowed on streams, so the stream is deduped on
+    (window, uid[, ts]) and then counted.  The dedup key holds the window
+    derived from the watermarked event time, so with a lateness bound Spark
+    evicts state of closed windows.
+    """
+    frames = valid if "event_time" in valid.columns else with_event_time(valid)
+    frames = allow_lateness(frames, lateness)
+    windowed = frames.withColumn("window", F.window("event_time", f"{TM.seconds_of(size)} seconds"))
+    if measure == "users":
+        key = ["window", "uid"]
+    elif measure == "frames":
+        key = ["window", "uid", "ts"]
+    else:
+        raise ValueError("measure must be 'users' or 'frames'")
+    counted = windowed.dropDuplicates(key).groupBy("window").agg(F.count(F.lit(1)).alias("users"))
+    return counted.select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "users"
+    )
+
+
+def stream_period_counts(valid: DataFrame, period: str, tz: str = "UTC", late_periods: int | None = None) -> DataFrame:
+    """Running distinct users per calendar period (``period_start`` DATE).
+
+    ``late_periods=n`` keeps at least ``n`` earlier periods open: the
+    watermark sits on the period start, delayed by n times the period's
+    longest length plus one second.
+    """
+    start = TM.period_start_date(TM.local_date(F.col("ts"), tz), period)
+    frames = valid.withColumn("_period", TM.timestamp_of_date(start))
+    if late_periods is not None:
+        frames = frames.withWatermark("_period", f"{late_periods * _LONGEST[period] + 1} seconds")
+    counted = frames.dropDuplicates(["_period", "uid"]).groupBy("_period").agg(
+        F.count(F.lit(1)).alias("users")
+    )
+    return counted.select(TM.utc_date(F.unix_seconds("_period")).alias("period_start"), "users")

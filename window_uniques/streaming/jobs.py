@@ -28,63 +28,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from window_uniques.functions import time as TM
 from window_uniques.operators import frames as FR
 from window_uniques.operators import reports as R
-from window_uniques.operators.windows import allow_lateness
+from window_uniques.operators.counts import stream_period_counts, stream_window_counts
 from window_uniques.sources.messages import print_values
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 DEFAULT_TRIGGER = {"processingTime": "200 milliseconds"}
 
-# Longest length of each calendar period, in seconds (for lateness in whole periods).
-_LONGEST = {"day": 86400, "week": 7 * 86400, "month": 31 * 86400, "year": 366 * 86400}
-
-
 # --- streaming transformations ---------------------------------------------
 
 
-def stream_window_counts(valid: DataFrame, measure: str = "users", size="60 seconds", lateness=None) -> DataFrame:
-    """Running count per window: distinct users, or distinct (uid, second) frames.
-
-    ``count_distinct`` is not allowed on streams, so the stream is deduped on
-    (window, uid[, ts]) and then counted.  The dedup key holds the window
-    derived from the watermarked event time, so with a lateness bound Spark
-    evicts state of closed windows.
-    """
-    frames = valid if "event_time" in valid.columns else FR.with_event_time(valid)
-    frames = allow_lateness(frames, lateness)
-    windowed = frames.withColumn("window", F.window("event_time", f"{TM.seconds_of(size)} seconds"))
-    if measure == "users":
-        key = ["window", "uid"]
-    elif measure == "frames":
-        key = ["window", "uid", "ts"]
-    else:
-        raise ValueError("measure must be 'users' or 'frames'")
-    counted = windowed.dropDuplicates(key).groupBy("window").agg(F.count(F.lit(1)).alias("users"))
-    return counted.select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "users"
-    )
-
-
-def stream_period_counts(valid: DataFrame, period: str, tz: str = "UTC", late_periods: int | None = None) -> DataFrame:
-    """Running distinct users per calendar period (``period_start`` DATE).
-
-    ``late_periods=n`` keeps at least ``n`` earlier periods open: the
-    watermark sits on the period start, delayed by n times the period's
-    longest length plus one second.
-    """
-    start = TM.period_start_date(TM.local_date(F.col("ts"), tz), period)
-    frames = valid.withColumn("_period", TM.timestamp_of_date(start))
-    if late_periods is not None:
-        frames = frames.withWatermark("_period", f"{late_periods * _LONGEST[period] + 1} seconds")
-    counted = frames.dropDuplicates(["_period", "uid"]).groupBy("_period").agg(
-        F.count(F.lit(1)).alias("users")
-    )
-    return counted.select(TM.utc_date(F.unix_seconds("_period")).alias("period_start"), "users")
-
-
 def stream_reject_counts(rejected: DataFrame) -> DataFrame:
     """Running count of distinct rejected messages per reason."""
     return (
