@@ -92,3 +92,11 @@ def test_job_matches_reference_sql(spark, duck_by_folder, job, sql):
         got = sorted_rows(job(spark, folder).collect())
         want = sorted_rows(con.execute(sql).fetchall())
         assert got == want, f"{job.__name__} differs on {folder}"
+
+
+def test_quarantine_folder_holds_the_rejects(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    written = topic.write_quarantine(spark, folder, f"{scratch}/quarantine")
+    assert sorted_rows(written.collect()) == sorted_rows(topic.quarantine_rejects(spark, folder).collect())
+    with pytest.raises(Exception):
+        topic.write_quarantine(spark, folder, f"{scratch}/quarantine")

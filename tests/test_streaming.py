@@ -167,3 +167,28 @@ def test_window_count_operator_accepts_streams(spark, scratch):
     latest = J.latest_counts(spark.read.parquet(f"{scratch}/changelog"), ["window_start", "window_end"])
     got = {r.s: r.users for r in latest.select((F.unix_seconds("window_start") - T).alias("s"), "users").collect()}
     assert got == {0: 3, 60: 1, 600: 1, 660: 1}
+
+
+def test_report_reader_upserts_revisions(spark, scratch):
+    from window_uniques.sources.tables import LEGACY_REPORTS
+
+    folder = f"{scratch}/reports"
+    os.makedirs(folder)
+    rows = [
+        ("[Users@120/180]", '{"Window":"w","users":11}', 0, "1970-01-01T00:03:00Z"),
+        ("[Users@120/180]", '{"Window":"w","users":14}', 1, "1970-01-01T00:03:20Z"),
+        ("[Users@60/120]", '{"Window":"From: Thu', 2, "1970-01-01T00:03:30Z"),  # made-up cut-off value
+        ("[Users@120/180]", '{"Window":"w","users":14}', 1, "1970-01-01T00:03:20Z"),  # repeated row
+    ]
+    for i, (k, v, off, ts) in enumerate(rows):
+        with open(f"{folder}/part-{i}.json", "w") as fh:
+            fh.write(json.dumps({"key": k, "value": v, "topic": "users-count", "partition": 0,
+                                 "offset": off, "timestamp": ts}) + "\n")
+        os.utime(f"{folder}/part-{i}.json", (1_600_000_000 + i, 1_600_000_000 + i))
+    stream = read_messages(spark, "json", streaming=True, path=folder, schema=LEGACY_REPORTS, maxFilesPerTrigger="1")
+    run = J.run_report_reader(stream, f"{scratch}/job", trigger=AVAILABLE_NOW)
+    run.await_termination()
+    current = J.latest_rows(J.read_changelog(spark, run), ["window_start", "window_end"]).collect()
+    assert [(r.users, r.label, r.revisions) for r in current] == [(14, "w", 2)]
+    bad = spark.read.parquet(run.quarantine).collect()
+    assert [(r.offset, r.defect) for r in bad] == [(2, "bad_value")]

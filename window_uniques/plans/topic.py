@@ -269,3 +269,15 @@ def forecast_users_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame
     from window_uniques.operators.models import forecast_next_day
 
     return forecast_next_day(users_per_minute(spark, tables_dir))
+
+
+# --- jobs that write -----------------------------------------------------------
+
+
+def write_quarantine(spark: SparkSession, tables_dir: str, output_path: str) -> DataFrame:
+    """Write every rejected topic message, raw and with its reason, to ``output_path``.
+
+    The folder must not exist yet; returns the quarantine table as written.
+    """
+    quarantine_rejects(spark, tables_dir).write.parquet(output_path)
+    return spark.read.parquet(output_path)
