@@ -72,11 +72,14 @@ def _latest(spark, run):
 
 def test_revisions_without_lateness(spark, scratch):
     _write_all(f"{scratch}/in")
-    users = J.run_pipeline(_source(spark, f"{scratch}/in"), f"{scratch}/users", console=False, trigger=AVAILABLE_NOW)
+    users = J.run_pipeline(
+        _source(spark, f"{scratch}/in"), f"{scratch}/users", console=False, trigger=AVAILABLE_NOW, decode_once=False
+    )
     users.await_termination()
     assert _revisions(spark, users) == [{0: 2, 60: 1}, {0: 3, 600: 1}, {660: 1}, {0: 4}]
     frames = J.run_pipeline(
-        _source(spark, f"{scratch}/in"), f"{scratch}/frames", measure="frames", console=False, trigger=AVAILABLE_NOW
+        _source(spark, f"{scratch}/in"), f"{scratch}/frames", measure="frames", console=False,
+        trigger=AVAILABLE_NOW, decode_once=False,
     )
     frames.await_termination()
     assert _revisions(spark, frames) == [{0: 3, 60: 1}, {0: 4, 600: 1}, {660: 1}, {0: 5}]
@@ -192,3 +195,11 @@ def test_report_reader_upserts_revisions(spark, scratch):
     assert [(r.users, r.label, r.revisions) for r in current] == [(14, "w", 2)]
     bad = spark.read.parquet(run.quarantine).collect()
     assert [(r.offset, r.defect) for r in bad] == [(2, "bad_value")]
+
+
+def test_decoding_once_gives_the_same_final_counts(spark, scratch):
+    _write_all(f"{scratch}/in")
+    once = J.run_pipeline(_source(spark, f"{scratch}/in"), f"{scratch}/once", console=False, trigger=AVAILABLE_NOW)
+    once.await_termination()
+    assert os.path.isdir(f"{once.folder}/decoded")
+    assert _latest(spark, once) == {0: 4, 60: 1, 600: 1, 660: 1}

@@ -227,6 +227,7 @@ def run_pipeline(
     trigger=None,
     output_mode: str = "update",
     on_malformed: str = "reject",
+    decode_once: bool | None = None,
 ) -> PipelineRun:
     """Start the counting job over a stream of messages.
 
@@ -236,27 +237,61 @@ def run_pipeline(
     window.  Reports go to the console and to ``report_topic`` (a folder
     under the run folder by default), each switchable.  Rejected messages
     go to a Parquet quarantine folder with their reason.
+
+    With ``decode_once`` (the default when there is no lateness bound)
+    messages are decoded once: a first query writes them, narrowed to ids,
+    ``uid``, ``ts`` and the reason (raw text only for rejects), through the
+    exactly-once file sink to ``<run>/decoded``, and the counting and
+    quarantine queries stream from that table.  Final counts are the same
+    either way, but the counting query then sees the decoded table's
+    batches, not the source's; with a lateness bound, what is dropped
+    depends on those batches, so that case decodes in each query instead
+    and follows the source's micro-batches.  With an ``availableNow``
+    trigger the decode runs to the end before the others start.
     """
     spark = messages.sparkSession
     _use_rocksdb(spark)
     folder = run_folder(spark, root, reset)
+    trig = _trigger_kwargs(trigger)
+    if decode_once is None:
+        decode_once = lateness is None
     decoded = FR.decode_frames(messages, on_malformed=on_malformed)
-    valid, rejected = FR.validate_frames(decoded)
+    rejected = F.col("reject_reason").isNotNull()
+    narrow = decoded.select(
+        *[c for c in decoded.columns if c not in ("key", "value")],
+        *[F.when(rejected, F.col(c)).alias(c) for c in ("key", "value") if c in decoded.columns],
+    )
     queries = []
+    if decode_once:
+        decoded_path = f"{folder}/decoded"
+        decode_query = (
+            narrow.writeStream.format("parquet")
+            .option("path", decoded_path)
+            .option("checkpointLocation", f"{folder}/checkpoint-decode")
+            .trigger(**trig)
+            .start()
+        )
+        queries.append(decode_query)
+        if trig.get("availableNow") or trig.get("once"):
+            decode_query.awaitTermination()
+        stream = spark.readStream.schema(narrow.schema).parquet(decoded_path)
+    else:
+        stream = narrow
     quarantine_path = None
     if quarantine:
         quarantine_path = f"{folder}/quarantine"
-        q = (
-            rejected.select(*FR.MESSAGE_ID, "key", "value", "timestamp", "reject_reason")
-            .dropDuplicates(list(FR.MESSAGE_ID))
-            .writeStream.format("parquet")
+        ids = [c for c in FR.MESSAGE_ID if c in narrow.columns]
+        rejects = stream.filter(rejected)
+        if ids:
+            rejects = rejects.dropDuplicates(ids)
+        queries.append(
+            rejects.writeStream.format("parquet")
             .option("path", quarantine_path)
             .option("checkpointLocation", f"{folder}/checkpoint-quarantine")
-            .trigger(**_trigger_kwargs(trigger))
+            .trigger(**trig)
             .start()
         )
-        queries.append(q)
-    frames = valid.drop("reject_reason")
+    frames = stream.filter(~rejected).drop("reject_reason", "key", "value")
     if period is None:
         counts = stream_window_counts(frames, measure, size, lateness)
         render = R.render_report
