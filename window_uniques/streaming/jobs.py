@@ -211,6 +211,43 @@ def _write_report_batch(msgs: DataFrame, sink: ReportSink, batch_id: int) -> Non
         write_batch_once(kv, f"{sink.path}/batch_id={batch_id}", sink.format, **sink.options)
 
 
+def decoded_stream(
+    messages: DataFrame,
+    folder: str,
+    trigger: dict,
+    on_malformed: str = "reject",
+    decode_once: bool = True,
+) -> tuple[DataFrame, list[StreamingQuery]]:
+    """Decoded messages as a stream: ids, ``uid``, ``ts``, ``reject_reason``,
+    and the raw ``key``/``value`` for rejected messages only.
+
+    With ``decode_once`` a query writes them through the exactly-once file
+    sink to ``<folder>/decoded`` and the returned stream reads that table, so
+    several downstream queries share one JSON parse; otherwise the returned
+    stream decodes the source itself.
+    """
+    spark = messages.sparkSession
+    decoded = FR.decode_frames(messages, on_malformed=on_malformed)
+    rejected = F.col("reject_reason").isNotNull()
+    narrow = decoded.select(
+        *[c for c in decoded.columns if c not in ("key", "value")],
+        *[F.when(rejected, F.col(c)).alias(c) for c in ("key", "value") if c in decoded.columns],
+    )
+    if not decode_once:
+        return narrow, []
+    path = f"{folder}/decoded"
+    query = (
+        narrow.writeStream.format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", f"{folder}/checkpoint-decode")
+        .trigger(**trigger)
+        .start()
+    )
+    if trigger.get("availableNow") or trigger.get("once"):
+        query.awaitTermination()
+    return spark.readStream.schema(narrow.schema).parquet(path), [query]
+
+
 def run_pipeline(
     messages: DataFrame,
     root: str,
@@ -255,32 +292,12 @@ def run_pipeline(
     trig = _trigger_kwargs(trigger)
     if decode_once is None:
         decode_once = lateness is None
-    decoded = FR.decode_frames(messages, on_malformed=on_malformed)
+    stream, queries = decoded_stream(messages, folder, trig, on_malformed, decode_once)
     rejected = F.col("reject_reason").isNotNull()
-    narrow = decoded.select(
-        *[c for c in decoded.columns if c not in ("key", "value")],
-        *[F.when(rejected, F.col(c)).alias(c) for c in ("key", "value") if c in decoded.columns],
-    )
-    queries = []
-    if decode_once:
-        decoded_path = f"{folder}/decoded"
-        decode_query = (
-            narrow.writeStream.format("parquet")
-            .option("path", decoded_path)
-            .option("checkpointLocation", f"{folder}/checkpoint-decode")
-            .trigger(**trig)
-            .start()
-        )
-        queries.append(decode_query)
-        if trig.get("availableNow") or trig.get("once"):
-            decode_query.awaitTermination()
-        stream = spark.readStream.schema(narrow.schema).parquet(decoded_path)
-    else:
-        stream = narrow
     quarantine_path = None
     if quarantine:
         quarantine_path = f"{folder}/quarantine"
-        ids = [c for c in FR.MESSAGE_ID if c in narrow.columns]
+        ids = [c for c in FR.MESSAGE_ID if c in stream.columns]
         rejects = stream.filter(rejected)
         if ids:
             rejects = rejects.dropDuplicates(ids)

@@ -91,14 +91,12 @@ def count_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming count of distinct rejected messages per reason, with a quarantine sink."""
-    root = work_path(spark, "stream-reject-counts")
     J._use_rocksdb(spark)
-    folder = J.run_folder(spark, root)
-    decoded = FR.decode_frames(topic_stream(spark, tables_dir))
-    _, rejected = FR.validate_frames(decoded)
+    folder = J.run_folder(spark, work_path(spark, "stream-reject-counts"))
+    decoded, started = J.decoded_stream(topic_stream(spark, tables_dir), folder, AVAILABLE_NOW)
+    rejected = decoded.filter(F.col("reject_reason").isNotNull())
     quarantine = (
-        rejected.select(*FR.MESSAGE_ID, "key", "value", "timestamp", "reject_reason")
-        .dropDuplicates(list(FR.MESSAGE_ID))
+        rejected.dropDuplicates(list(FR.MESSAGE_ID))
         .writeStream.format("parquet")
         .option("path", f"{folder}/quarantine")
         .option("checkpointLocation", f"{folder}/checkpoint-quarantine")
@@ -112,8 +110,8 @@ def stream_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         console=False,
         trigger=AVAILABLE_NOW,
     )
-    quarantine.awaitTermination()
-    counts.awaitTermination()
+    for q in [*started, quarantine, counts]:
+        q.awaitTermination()
     changelog = spark.read.parquet(f"{folder}/changelog")
     return J.latest_counts(changelog, ["reject_reason"], "messages").select("reject_reason", "messages")
 
