@@ -43,7 +43,7 @@ def read_messages(
     if format == "kafka":
         opts = {"kafka.bootstrap.servers": "localhost:9092", "startingOffsets": "earliest"}
         opts.update(options)
-        raw = reader.format("kafka").options(**opts).load()
+        raw = _with_connector_hint(lambda: reader.format("kafka").options(**opts).load())
         return raw.select(
             F.col("key").cast("string").alias("key"),
             F.col("value").cast("string").alias("value"),
@@ -58,6 +58,18 @@ def read_messages(
     return df.select(*[c for c in MESSAGE_COLUMNS if c in df.columns])
 
 
+def _with_connector_hint(action):
+    try:
+        return action()
+    except Exception as exc:
+        if "kafka" in str(exc).lower() and "data source" in str(exc).lower():
+            raise RuntimeError(
+                "the Kafka source/sink needs the spark-sql-kafka-0-10 package on the classpath "
+                "(for example --packages org.apache.spark:spark-sql-kafka-0-10_2.13:<spark version>)"
+            ) from exc
+        raise
+
+
 def write_messages(messages: DataFrame, format: str = "kafka", path: str | None = None, mode: str = "append", **options) -> None:
     """Write ``key``/``value`` messages to a Kafka topic or to a folder (batch).
 
@@ -69,7 +81,7 @@ def write_messages(messages: DataFrame, format: str = "kafka", path: str | None
     if format == "kafka":
         opts = {"kafka.bootstrap.servers": "localhost:9092"}
         opts.update(options)
-        kv.write.format("kafka").options(**opts).save()
+        _with_connector_hint(lambda: kv.write.format("kafka").options(**opts).save())
         return
     if path is None:
         raise ValueError("a file-based message sink needs a path")
