@@ -4,7 +4,8 @@ A log frame is one JSON object; only its top-level ``uid`` (the user) and
 ``ts`` (event time in epoch seconds) are read.  Decoding uses Spark's
 VARIANT type: ``try_parse_json`` rejects malformed text, single quotes and
 repeated keys, and keeps enough type information to tell a missing field from
-a JSON null or a mistyped value.
+a JSON null or a mistyped value.  The value is parsed as the one element of
+a JSON array, so text after the first document is rejected too.
 
 The reject reason is the first rule that matches, or null for a countable
 frame:
@@ -53,18 +54,6 @@ def document_text(value: Column) -> Column:
     return F.btrim(value, F.lit(SURROUNDING_WHITESPACE))
 
 
-def has_trailing_text(value: Column) -> Column:
-    """An object or array whose text does not end where it should.
-
-    ``try_parse_json`` reads the first document and ignores what follows it;
-    a value such as ``{"uid":"a"} x`` is therefore caught here.
-    """
-    trimmed = document_text(value)
-    first = F.substring(trimmed, 1, 1)
-    last = F.substring(trimmed, -1, 1)
-    return ((first == "{") & (last != "}")) | ((first == "[") & (last != "]"))
-
-
 def parse_single_document(value: Column) -> Column:
     """The value parsed as the only element of a JSON array, as VARIANT.
 
@@ -99,12 +88,9 @@ def reject_reason_of(
     text, whether it holds one document, the uid field and the types of both
     fields, and ``ts`` as a decimal."""
     ts_numeric = ts_type.isin(*_NUMERIC_TS) | ts_type.startswith("DECIMAL")
-    first = F.substring(text, 1, 1)
-    last = F.substring(text, -1, 1)
-    trailing = ((first == "{") & (last != "}")) | ((first == "[") & (last != "]"))
     return (
         F.when(value.isNull() | (text == ""), F.lit("blank"))
-        .when(~single | trailing, F.lit("malformed"))
+        .when(~single, F.lit("malformed"))
         .when(uid_type.isNull(), F.lit("missing_uid"))
         .when(ts_type.isNull(), F.lit("missing_ts"))
         .when(
@@ -126,8 +112,3 @@ def ts_number(ts_v: Column) -> Column:
 def uid_text(uid_v: Column) -> Column:
     """``uid`` as text: a string unchanged, a number as its decimal text."""
     return F.try_variant_get(uid_v, "$", "string")
-
-
-def ts_seconds(ts_v: Column) -> Column:
-    """``ts`` truncated to whole seconds."""
-    return F.floor(ts_number(ts_v)).cast("long")

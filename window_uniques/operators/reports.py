@@ -53,7 +53,6 @@ def parse_reports(reports: DataFrame) -> DataFrame:
     )
     good_value = (
         J.is_single_document(F.col("_doc"))
-        & ~J.has_trailing_text(F.col("value"))
         & (F.schema_of_variant("_wv") == "STRING")
         & (F.schema_of_variant("_uv") == "BIGINT")
     )
