@@ -1,9 +1,12 @@
 """From raw messages to countable frames: decode, validate, stamp, dedup.
 
-``decode_frames`` parses each message value once.  The parsed document is
-produced by a generator (``explode`` of a one-element array); filters on the
-result therefore stay above it, instead of being pushed down with a copy of
-the JSON parse inside every predicate.
+``decode_frames`` parses each message value once.  The inputs of the frame
+rules (trimmed text, field types, ``ts`` as a decimal) are computed once, in
+projections where Spark shares common subexpressions.  The parsed document
+and the reject reason are each produced by a generator (``explode`` of a
+one-element array): a later filter on the reason stays above them instead of
+being pushed down with copies of the JSON parse inside every predicate, which
+measured six times slower.
 """
 
 from __future__ import annotations

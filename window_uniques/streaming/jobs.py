@@ -2,22 +2,28 @@
 
 Pipeline (``run_pipeline``)::
 
-    messages stream -> decode -> valid frames --> dedup (window, uid) -> count
-                                 rejected ------> quarantine (file sink)
+    messages stream -> decode (once) -> decoded table --> valid: dedup (window, uid) -> count
+                                                      --> rejected: quarantine (file sink)
+
+Without a lateness bound the messages are decoded by one query into a
+narrow table (file sink, exactly once) that the counting and quarantine
+queries read, so the JSON parse is paid once; with a bound, each query
+decodes the source itself so that counting follows the source's micro-batches.
 
 The counts query runs in ``update`` mode: every micro-batch emits the
 windows whose count changed.  One ``foreachBatch`` writes each batch once to
 every enabled sink -- a changelog partitioned by batch id (a retried batch
 that already committed its partition is not written again), report messages
-to a topic or folder, and the console.  ``latest_counts`` turns the changelog back into the
-current table.
-
-State lives in the checkpoint folder.  A restart on the same folder resumes
-without double counting; ``reset=True`` starts a new run folder (new
-checkpoint and new changelog) and replays the source from the start.
-Without a lateness bound, every late frame revises its window and dedup state
-grows with the distinct (window, uid) pairs; a bound (``lateness``) lets
-Spark drop state of closed windows.
+to a topic or folder, and the console.  ``latest_counts`` turns the
+changelog back into the current table.
+
+State lives in the checkpoint folders (RocksDB state store unless another
+provider is configured).  A restart on the same folder resumes without
+double counting; ``reset=True`` starts a new run folder (new checkpoints and
+changelog) and replays the source from the start.  Without a lateness bound,
+every late frame revises its window and dedup state grows with the distinct
+(window, uid) pairs; a bound (``lateness``) lets Spark drop state of closed
+windows.
 """
 
 from __future__ import annotations
