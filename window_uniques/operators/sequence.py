@@ -86,13 +86,14 @@ def positions_within(
 def with_line_numbers(lines: DataFrame) -> DataFrame:
     """Line numbers (from 1) for lines read by ``read_lines``, from split positions.
 
-    Lines keep their read order inside a file split; the row id gives the
-    order within a split and earlier splits of the same file contribute
-    their line counts.  Call directly on the output of ``read_lines``,
-    before any shuffle.
+    Lines keep their read order inside a file split; the row id, taken right
+    after the scan, gives the order within a split, and earlier splits of the
+    same file contribute their line counts.  The row id is only compared
+    within its own split and a retried task re-reads the split in the same
+    order, so no snapshot of the lines is needed.  Call directly on the
+    output of ``read_lines``, before any shuffle.
     """
     ordered = lines.withColumn("_rid", F.monotonically_increasing_id())
-    ordered = reliable_checkpoint(ordered)
     splits = ordered.groupBy("file_path", "_block_start").agg(F.count(F.lit(1)).alias("_n"))
     split_base = splits.select(
         "file_path",
