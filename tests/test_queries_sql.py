@@ -100,3 +100,22 @@ def test_quarantine_folder_holds_the_rejects(spark, data_root, scratch):
     assert sorted_rows(written.collect()) == sorted_rows(topic.quarantine_rejects(spark, folder).collect())
     with pytest.raises(Exception):
         topic.write_quarantine(spark, folder, f"{scratch}/quarantine")
+
+
+def test_frames_table_feeds_the_counts(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from window_uniques.operators import counts as C
+
+    folder = os.path.join(data_root, "sf0.001")
+    table = topic.write_frames_table(spark, folder, f"{scratch}/frames")
+    valid = table.filter(F.col("reject_reason").isNull())
+    assert sorted_rows(C.distinct_users_per_window(valid).collect()) == sorted_rows(
+        topic.users_per_minute(spark, folder).collect()
+    )
+    rejects = table.filter(F.col("reject_reason").isNotNull()).select(
+        "topic", "partition", "offset", "key", "value", "timestamp", "reject_reason"
+    )
+    assert sorted_rows(rejects.collect()) == sorted_rows(topic.quarantine_rejects(spark, folder).collect())
+    one_day = table.filter(F.col("day") == F.lit("2024-10-01").cast("date"))
+    assert "PartitionFilters: [isnotnull(day" in one_day._jdf.queryExecution().executedPlan().toString()

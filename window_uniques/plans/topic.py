@@ -281,3 +281,32 @@ def write_quarantine(spark: SparkSession, tables_dir: str, output_path: str) ->
     """
     quarantine_rejects(spark, tables_dir).write.parquet(output_path)
     return spark.read.parquet(output_path)
+
+
+def write_frames_table(spark: SparkSession, tables_dir: str, output_path: str) -> DataFrame:
+    """Decode the topic once into a narrow table that many reports can share.
+
+    One row per distinct message: ids, arrival ``timestamp``, ``uid``, ``ts``
+    and ``reject_reason`` (raw key and value only for rejected messages),
+    partitioned by ``day``, the UTC date of ``ts`` (null for rejects), so a
+    report over a date range reads only its days.  Each task writes the days
+    it holds; no day is funnelled into one task.  The folder must not exist
+    yet; returns the table as written.  The count operators take its valid
+    rows (``reject_reason IS NULL``) directly.
+    """
+    msgs = spread(_messages(spark, tables_dir).select("key", "value", *ID, "timestamp"))
+    decoded = FR.decode_frames(msgs)
+    rejected = F.col("reject_reason").isNotNull()
+    narrow = FR.distinct_messages(
+        decoded.select(
+            *ID,
+            "timestamp",
+            "uid",
+            "ts",
+            "reject_reason",
+            F.when(rejected, F.col("key")).alias("key"),
+            F.when(rejected, F.col("value")).alias("value"),
+        )
+    ).withColumn("day", TM.utc_date(F.col("ts")))
+    narrow.sortWithinPartitions("day").write.partitionBy("day").parquet(output_path)
+    return spark.read.parquet(output_path)
