@@ -17,18 +17,23 @@ def _counts(spark, rows):
     )
 
 
-def _synthetic(days=35, seed=3):
+BASE = int(dt.datetime(2024, 10, 7, tzinfo=dt.timezone.utc).timestamp())
+
+
+def _synthetic(days=35, seed=3, outage=None):
+    """Made-up per-minute counts with daily and weekly cycles, one burst and an optional outage."""
     rnd = random.Random(seed)
-    base = int(dt.datetime(2024, 10, 7, tzinfo=dt.timezone.utc).timestamp())
-    rows = []
+    counts = {}
     for d in range(days):
         for m in range(1440):
             level = 5 + (m // 60) % 6 + (3 if d % 7 < 5 else 0)
             n = max(0, level + rnd.randint(-2, 2))
             if n:
-                rows.append((base + d * 86400 + m * 60, n))
-    rows.append((base + 10 * 86400 + 600 * 60, 400))  # a burst
-    return rows
+                counts[BASE + d * 86400 + m * 60] = n
+    counts[BASE + 10 * 86400 + 600 * 60] = 400  # a burst
+    for s in outage or ():
+        counts.pop(s, None)
+    return sorted(counts.items())
 
 
 def test_forecast_matches_brute_force(spark):
@@ -58,3 +63,33 @@ def test_anomalies_flag_the_burst_and_silence(spark):
     assert all(r.kind in ("spike", "drop") for r in flagged)
     # most ordinary minutes are not flagged
     assert len(flagged) < 0.05 * 35 * 1440
+
+
+def test_anomalies_match_brute_force(spark):
+    silent = [BASE + 3 * 86400 + (13 * 60 + k) * 60 for k in range(10)]  # ten silent minutes
+    rows = _synthetic(days=21, seed=11, outage=silent)
+    got = {(r.window_start, r.kind, round(r.score, 6)) for r in detect_anomalous_minutes(_counts(spark, rows)).collect()}
+    df = pd.DataFrame(rows, columns=["s", "users"])
+    df["day"] = df.s // 86400
+    grid = pd.DataFrame([(d, m) for d in sorted(df.day.unique()) for m in range(1440)], columns=["day", "minute"])
+    df["minute"] = (df.s % 86400) // 60
+    dense = grid.merge(df[["day", "minute", "users"]], on=["day", "minute"], how="left").fillna({"users": 0})
+    dense["weekday"] = pd.to_datetime(dense.day * 86400, unit="s").dt.dayofweek
+    dense["hour"] = dense.minute // 60
+    dense["expected"] = dense.groupby(["weekday", "hour"]).users.transform("median")
+    dense["absdev"] = (dense.users - dense.expected).abs()
+    dense["mad"] = dense.groupby(["weekday", "hour"]).absdev.transform("median")
+    dense["scale"] = (dense.mad * 1.4826).clip(lower=1.0)
+    dense["score"] = (dense.users - dense.expected) / dense.scale
+    flagged = dense[dense.score.abs() > 5.0]
+    want = {
+        (
+            dt.datetime.fromtimestamp(int(r.day * 86400 + r.minute * 60), dt.timezone.utc).replace(tzinfo=None),
+            "spike" if r.score > 0 else "drop",
+            round(float(r.score), 6),
+        )
+        for r in flagged.itertuples()
+    }
+    assert got == want
+    kinds = {k for _, k, _ in got}
+    assert kinds == {"spike", "drop"}

@@ -59,14 +59,13 @@ def dense_minutes(counts: DataFrame) -> DataFrame:
 def detect_anomalous_minutes(counts: DataFrame, threshold: float = 5.0, min_scale: float = 1.0) -> DataFrame:
     """Minutes whose users depart from their (weekday, hour) baseline."""
     dense = reliable_checkpoint(dense_minutes(counts))
-    median = F.percentile_approx("users", 0.5, 1000)
-    stats = dense.groupBy("weekday", "hour").agg(median.alias("expected"))
+    # Exact medians: Spark keeps a count per distinct value, and per-minute
+    # user counts take few distinct values, so the state per slot stays small.
+    stats = dense.groupBy("weekday", "hour").agg(F.percentile("users", 0.5).alias("expected"))
     with_dev = dense.join(F.broadcast(stats), ["weekday", "hour"]).withColumn(
         "_absdev", F.abs(F.col("users") - F.col("expected"))
     )
-    mad = with_dev.groupBy("weekday", "hour").agg(
-        F.percentile_approx("_absdev", 0.5, 1000).alias("_mad")
-    )
+    mad = with_dev.groupBy("weekday", "hour").agg(F.percentile("_absdev", 0.5).alias("_mad"))
     scored = with_dev.join(F.broadcast(mad), ["weekday", "hour"]).withColumn(
         "scale", F.greatest(F.col("_mad") * F.lit(1.4826), F.lit(min_scale))
     ).withColumn("score", (F.col("users") - F.col("expected")) / F.col("scale"))
