@@ -139,6 +139,18 @@ def _measures(df):
     )
 
 
+def test_approx_users_ignore_partitioning_and_repeats(spark):
+    rows = [(f"u{i}", 0) for i in range(40000)]
+    results = set()
+    for parts in (1, 5, 16):
+        shuffled = rows + rows[:7000]
+        random.Random(parts).shuffle(shuffled)
+        df = tumble(spark.createDataFrame(shuffled, "uid string, ts long").repartition(parts))
+        results.add(C.approx_users(df, C.WINDOW).first().users)
+    assert len(results) == 1
+    assert abs(results.pop() - 40000) / 40000 < 0.05
+
+
 def test_approx_users_exact_when_small_and_close_when_large(spark):
     rnd = random.Random(7)
     rows = [(f"u{i}", 0) for i in range(5000)] + [("", 60), ("x", 60), ("y", 120)]

@@ -151,26 +151,29 @@ def users_at_all_granularities(frames: DataFrame, tz: str = "UTC") -> DataFrame:
     return distinct_count(tagged, ["period", "period_start"], ["uid"], "users")
 
 
-def approx_users(df: DataFrame, keys, lg_config_k: int = 14) -> DataFrame:
-    """Approximate distinct users per group with a fixed-size HLL sketch.
-
-    Memory per group is bounded by ``2**lg_config_k`` registers whatever the
-    number of users; small groups are kept as an exact coupon list, so counts
-    up to a few hundred are exact.  Relative standard error at ``lg_config_k``
-    14 is about 0.8%.
+def approx_users(df: DataFrame, keys, lg_nom_entries: int = 14) -> DataFrame:
+    """Approximate distinct users per group with a fixed-size Theta sketch.
+
+    A Theta sketch keeps at most ``2**lg_nom_entries`` hash values per group
+    (the smallest ones), so memory per group is bounded whatever the number
+    of users.  Groups with fewer distinct users than that are counted
+    exactly; above it the relative standard error is about
+    ``1 / sqrt(2**lg_nom_entries)`` (0.8% at 14).  The result depends only
+    on the set of users -- not on order, partitioning or repeated messages --
+    because the sketch keeps a set of hashes.
     """
     keys = list(keys)
-    agg = df.groupBy(*keys).agg(sketch_users(lg_config_k).alias("_sk"))
-    return agg.select(*keys, F.hll_sketch_estimate("_sk").cast("double").alias("users"))
+    agg = df.groupBy(*keys).agg(sketch_users(lg_nom_entries).alias("_sk"))
+    return agg.select(*keys, F.theta_sketch_estimate("_sk").cast("double").alias("users"))
 
 
-def sketch_users(lg_config_k: int = 14) -> F.Column:
-    """HLL sketch of ``uid``.
+def sketch_users(lg_nom_entries: int = 14) -> F.Column:
+    """Theta sketch of ``uid``.
 
     The sketch ignores empty strings, while ``""`` is a user of its own; a
     fixed prefix keeps the mapping one-to-one and every input non-empty.
     """
-    return F.hll_sketch_agg(F.concat(F.lit("u:"), F.col("uid")), lg_config_k)
+    return F.theta_sketch_agg(F.concat(F.lit("u:"), F.col("uid")), lg_nom_entries)
 
 
 def stream_window_counts(valid: DataFrame, measure: str = "users", size="60 seconds", lateness=None) -> DataFrame:

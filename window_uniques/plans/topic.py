@@ -185,7 +185,7 @@ def approx_users_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_total_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     frames = _valid(spark, tables_dir)
-    return frames.agg(F.hll_sketch_estimate(C.sketch_users(14)).cast("double").alias("users"))
+    return frames.agg(F.theta_sketch_estimate(C.sketch_users(14)).cast("double").alias("users"))
 
 
 # --- activity ---------------------------------------------------------------
