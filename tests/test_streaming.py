@@ -92,6 +92,7 @@ def test_lateness_drops_the_late_frame(spark, scratch):
     )
     run.await_termination()
     assert _latest(spark, run) == {0: 3, 60: 1, 600: 1, 660: 1}
+    assert J.dropped_by_watermark(run) >= 1
 
 
 def test_append_mode_emits_closed_windows_once(spark, scratch):

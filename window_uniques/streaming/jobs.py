@@ -462,3 +462,19 @@ def run_report_reader(
         current, f"{folder}/checkpoint-counts", changelog=changelog, console=False, trigger=trigger
     )
     return PipelineRun(folder, changelog, f"{folder}/quarantine", None, [quarantine, counts])
+
+
+def dropped_by_watermark(run: PipelineRun) -> int:
+    """Rows the lateness bound dropped, summed over the recorded progress of a run.
+
+    With a lateness bound, one frame with a far-future ``ts`` (valid up to
+    the year 9999) moves the watermark forward and later on-time frames are
+    dropped; this count is how that shows up.
+    """
+    total = 0
+    for q in run.queries:
+        for progress in q.recentProgress:
+            for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
+                n = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
+                total += int(n or 0)
+    return total
