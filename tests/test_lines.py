@@ -96,3 +96,22 @@ def test_drop_blank_lines_keeps_repeats(spark):
     df = spark.createDataFrame(rows, "file_path string, line_no long, value string")
     got = sorted(r.line_no for r in FR.drop_blank_lines(df).collect())
     assert got == [1, 2, 5]
+
+
+def test_raw_files_numbered_across_files_in_path_order(spark, scratch):
+    files = {
+        "b/2.txt": [f"b2-{i}" for i in range(1, 3001)],
+        "a/9.jsonl.gz": [f"a9-{i}" for i in range(1, 401)],
+        "a/10.txt": ["", "a10-2", "", "a10-4"],
+        "b/1.txt": [f"b1-{i}" for i in range(1, 2001)],
+    }
+    for rel, lines in files.items():
+        _write(f"{scratch}/in/{rel}", "\n".join(lines).encode(), gz=rel.endswith(".gz"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+        keyed = SQ.number_lines(SQ.with_line_numbers(read_lines(spark, f"{scratch}/in"))).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    brute = [v for rel in sorted(files, key=lambda p: p.encode()) for v in files[rel]]
+    assert sorted((int(r.key), r.value) for r in keyed) == list(enumerate(brute, start=1))

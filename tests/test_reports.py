@@ -78,3 +78,8 @@ def test_latest_revision_wins(spark):
     rows = R.latest_report_counts(R.parse_reports(_reports(spark))).collect()
     assert len(rows) == 1
     assert (rows[0].users, rows[0].label, rows[0].revisions) == (14, "From: y", 3)
+
+
+def test_labels_in_a_local_zone(spark):
+    label = R.label_windows(_counts(spark), millis_of_day=False, tz="Europe/Belgrade").orderBy("window_start").first().label
+    assert label == "From: Tuesday,November 13,2018 11:40:00, To: Tuesday,November 13,2018 11:41:00"
