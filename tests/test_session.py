@@ -18,3 +18,13 @@ def test_reliable_checkpoint_cuts_lineage(spark):
     plan = frozen._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" not in plan
     assert sorted(r["count"] for r in frozen.collect()) == sorted(r["count"] for r in df.collect())
+
+
+def test_spread_only_helps_scans_with_few_partitions(spark):
+    from window_uniques.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(1000).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == min(cores, 512)
+    wide = spark.range(1000).repartition(cores)
+    assert spread(wide) is wide
