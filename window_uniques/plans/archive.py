@@ -23,6 +23,7 @@ from window_uniques.sources.tables import read_table, spread
 
 
 def archive_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived lines (file_path, line_no, value) with line ends removed."""
     return lines_from_table(spread(read_table(spark, tables_dir, "log_lines")))
 
 
@@ -108,14 +109,17 @@ def number_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per loader run and line of its file: copies landed, status and first position."""
     return LD.delivery_report(*_load_inputs(spark, tables_dir))
 
 
 def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per loader run: file lines, delivered, duplicated, missing and landed messages."""
     return LD.load_summary(*_load_inputs(spark, tables_dir))
 
 
 def resend_missing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines no run delivered, as messages for each run's topic."""
     return LD.resend_missing_lines(*_load_inputs(spark, tables_dir))
 
 

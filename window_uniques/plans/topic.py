@@ -124,18 +124,22 @@ def users_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def users_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct users per UTC calendar day."""
     return C.distinct_users_per_period(_valid(spark, tables_dir), "day")
 
 
 def users_per_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct users per UTC week starting Monday."""
     return C.distinct_users_per_period(_valid(spark, tables_dir), "week")
 
 
 def users_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct users per UTC calendar month."""
     return C.distinct_users_per_period(_valid(spark, tables_dir), "month")
 
 
 def users_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct users per UTC calendar year."""
     return C.distinct_users_per_period(_valid(spark, tables_dir), "year")
 
 
@@ -168,15 +172,18 @@ def total_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_users_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct users per one-minute window (bounded memory)."""
     return C.approx_users(tumble(_valid(spark, tables_dir), 60), C.WINDOW)
 
 
 def approx_users_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct users per UTC day (bounded memory)."""
     frames = _valid(spark, tables_dir).withColumn("period_start", TM.utc_date(F.col("ts")))
     return C.approx_users(frames, ["period_start"])
 
 
 def approx_users_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct users per UTC month (bounded memory)."""
     frames = _valid(spark, tables_dir).withColumn(
         "period_start", F.trunc(TM.utc_date(F.col("ts")), "month")
     )
@@ -184,6 +191,7 @@ def approx_users_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_total_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct users over the whole topic, one row."""
     frames = _valid(spark, tables_dir)
     return frames.agg(F.theta_sketch_estimate(C.sketch_users(14)).cast("double").alias("users"))
 
@@ -192,10 +200,12 @@ def approx_total_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def peak_minute_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day, the minute with the most distinct users (earliest on ties)."""
     return A.peak_window_per_day(users_per_minute(spark, tables_dir))
 
 
 def top_uids_by_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 uids with the most distinct seconds, with the minutes they appear in."""
     return A.top_uids_by_frames(_valid(spark, tables_dir), 20)
 
 
@@ -205,34 +215,42 @@ def uid_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def new_users_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users whose first valid frame falls on each UTC day."""
     return A.new_users_per_day(_valid(spark, tables_dir))
 
 
 def cumulative_users_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users seen up to and including each UTC day with frames."""
     return A.cumulative_users_per_day(_valid(spark, tables_dir))
 
 
 def quiet_minutes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day from the first to the last, minutes with and without frames."""
     return A.quiet_minutes_per_day(users_per_minute(spark, tables_dir))
 
 
 def arrival_delay_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event day: messages, those over two minutes and over a day late, largest delay."""
     return A.arrival_delay_per_day(_valid_messages(spark, tables_dir, "timestamp"))
 
 
 def duplicate_frames_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event day: distinct valid messages, distinct frames and repeats."""
     return A.duplicate_frames_per_day(_valid_messages(spark, tables_dir))
 
 
 def export_repeats_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: stored rows, distinct offsets, repeats and offset gaps."""
     return A.export_repeats_per_partition(_messages(spark, tables_dir).select(*ID))
 
 
 def late_frames_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per minute: messages and users that arrived over two minutes after the window closed."""
     return A.late_frames_per_window(_valid_messages(spark, tables_dir, "timestamp"), 60, 120)
 
 
 def users_per_minute_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users per minute among frames that arrived by window end + two minutes."""
     return A.users_on_time_per_window(_valid(spark, tables_dir, "timestamp"), 60, 120)
 
 

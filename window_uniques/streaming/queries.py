@@ -64,21 +64,25 @@ def stream_frames_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_users_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming exact distinct users per UTC day; the final table of revisions."""
     run = _run_to_end(spark, tables_dir, "stream-users-per-day", period="day")
     return J.latest_counts(J.read_changelog(spark, run), ["period_start"]).select("period_start", "users")
 
 
 def stream_users_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming exact distinct users per UTC month; the final table of revisions."""
     run = _run_to_end(spark, tables_dir, "stream-users-per-month", period="month")
     return J.latest_counts(J.read_changelog(spark, run), ["period_start"]).select("period_start", "users")
 
 
 def stream_users_per_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming exact distinct users per UTC Monday week; the final table of revisions."""
     run = _run_to_end(spark, tables_dir, "stream-users-per-week", period="week")
     return J.latest_counts(J.read_changelog(spark, run), ["period_start"]).select("period_start", "users")
 
 
 def stream_users_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming exact distinct users per UTC year; the final table of revisions."""
     run = _run_to_end(spark, tables_dir, "stream-users-per-year", period="year")
     return J.latest_counts(J.read_changelog(spark, run), ["period_start"]).select("period_start", "users")
 
