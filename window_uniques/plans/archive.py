@@ -141,23 +141,31 @@ def backfill(
     """Backfill job over raw log files: counts, report messages and quarantine.
 
     Reads plain or gzip JSON-lines files under ``input_path`` (failing on a
-    missing or empty input), decodes every line, writes rejected lines with
-    file, line number and reason to ``<output_path>/quarantine``, the counts
-    to ``<output_path>/counts`` and the report messages to
-    ``<output_path>/reports``, and returns the counts table as written.
-    The three output folders must not exist yet.
+    missing or empty input) and decodes every line once into
+    ``<output_path>/decoded`` (file, line number, ``uid``, ``ts``, reason;
+    the raw line only for rejects).  From that table it writes the rejected
+    lines to ``<output_path>/quarantine``, the counts to
+    ``<output_path>/counts`` and the report messages to
+    ``<output_path>/reports``, and returns the counts table as written.  The
+    output folders must not exist yet.
     """
+    if measure not in ("users", "frames"):
+        raise ValueError("measure must be 'users' or 'frames'")
     lines = SQ.with_line_numbers(read_lines(spark, input_path))
     decoded = FR.decode_frames(lines)
-    valid, rejected = FR.validate_frames(decoded)
-    rejected.select("file_path", "line_no", "value", "reject_reason").write.parquet(f"{output_path}/quarantine")
-    frames = valid.drop("reject_reason")
+    rejected = F.col("reject_reason").isNotNull()
+    decoded.select(
+        "file_path", "line_no", "uid", "ts", "reject_reason", F.when(rejected, F.col("value")).alias("value")
+    ).write.parquet(f"{output_path}/decoded")
+    table = spark.read.parquet(f"{output_path}/decoded")
+    table.filter(rejected).select("file_path", "line_no", "value", "reject_reason").write.parquet(
+        f"{output_path}/quarantine"
+    )
+    frames = table.filter(~rejected).select("uid", "ts")
     if measure == "users":
         counts = C.distinct_users_per_window(frames, size)
-    elif measure == "frames":
-        counts = C.distinct_frames_per_window(frames, size)
     else:
-        raise ValueError("measure must be 'users' or 'frames'")
+        counts = C.distinct_frames_per_window(frames, size)
     counts.write.parquet(f"{output_path}/counts")
     written = spark.read.parquet(f"{output_path}/counts")
     R.render_report(written).write.parquet(f"{output_path}/reports")
