@@ -376,38 +376,58 @@ def run_log_folder(
     """Count distinct users per window over a folder of JSON-lines files as they appear.
 
     Each new file (plain or gzip) is read once, also across restarts (the
-    file source records processed files in the checkpoint).  Rejected lines
-    go to ``<run>/quarantine`` with file, line number and reason; the line
-    numbers are assigned per micro-batch, where every file is read whole.
+    file source records processed files in the checkpoint).  A first query
+    numbers and decodes each micro-batch of lines once -- every file is read
+    whole within one batch -- and writes the batch's decoded frames to
+    ``<run>/decoded/batch-N`` and its rejected lines, with file, line number
+    and reason, to ``<run>/quarantine/batch_id=N``.  The counting query
+    streams from the decoded folder.
     """
     from window_uniques.operators.sequence import with_line_numbers
     from window_uniques.sources.lines import read_lines
 
     _use_rocksdb(spark)
     run = run_folder(spark, root, reset)
+    trig = _trigger_kwargs(trigger)
     options = {}
     if max_files_per_trigger:
         options["maxFilesPerTrigger"] = str(max_files_per_trigger)
     lines = read_lines(spark, folder, streaming=True, **options)
-    decoded = FR.decode_frames(lines)
+    decoded_path = f"{run}/decoded"
     quarantine_path = f"{run}/quarantine"
+    frame_schema = "file_path STRING, line_no BIGINT, uid STRING, ts BIGINT"
 
-    def quarantine_batch(batch: DataFrame, batch_id: int) -> None:
-        numbered = FR.decode_frames(with_line_numbers(batch))
-        rejected = numbered.filter(F.col("reject_reason").isNotNull())
-        write_batch_once(
-            rejected.select("file_path", "line_no", "value", "reject_reason"),
-            f"{quarantine_path}/batch_id={batch_id}",
-        )
+    def decode_batch(batch: DataFrame, batch_id: int) -> None:
+        decoded = FR.decode_frames(with_line_numbers(batch)).persist()
+        try:
+            write_batch_once(
+                decoded.filter(F.col("reject_reason").isNotNull()).select(
+                    "file_path", "line_no", "value", "reject_reason"
+                ),
+                f"{quarantine_path}/batch_id={batch_id}",
+            )
+            write_batch_once(
+                decoded.filter(F.col("reject_reason").isNull()).select("file_path", "line_no", "uid", "ts"),
+                f"{decoded_path}/batch-{batch_id}",
+            )
+        finally:
+            decoded.unpersist()
 
-    q_quarantine = (
-        lines.writeStream.option("checkpointLocation", f"{run}/checkpoint-quarantine")
-        .foreachBatch(quarantine_batch)
-        .trigger(**_trigger_kwargs(trigger))
+    q_decode = (
+        lines.writeStream.option("checkpointLocation", f"{run}/checkpoint-decode")
+        .foreachBatch(decode_batch)
+        .trigger(**trig)
         .start()
     )
-    valid, _ = FR.validate_frames(decoded)
-    counts = stream_window_counts(valid.drop("reject_reason"), measure, size, lateness)
+    if trig.get("availableNow") or trig.get("once"):
+        q_decode.awaitTermination()
+    frames = (
+        spark.readStream.schema(frame_schema)
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .parquet(decoded_path)
+    )
+    counts = stream_window_counts(frames, measure, size, lateness)
     if topic_enabled and report_topic is None:
         report_topic = ReportSink("parquet", f"{run}/reports")
     if not topic_enabled:
@@ -422,46 +442,7 @@ def run_log_folder(
         render=R.render_report,
         trigger=trigger,
     )
-    return PipelineRun(run, changelog, quarantine_path, report_topic, [q_quarantine, q_counts])
-
-
-def run_report_reader(
-    reports: DataFrame,
-    root: str,
-    reset: bool = False,
-    trigger=None,
-) -> PipelineRun:
-    """Read a report topic (earlier counting system) and keep its current counts.
-
-    Each usable report revision is upserted into the running state of its
-    window -- the revision with the highest (timestamp, offset) wins -- and
-    every changed window is written to the changelog; ``latest_rows`` on
-    the changelog gives the current table (users, label, revisions).  Unusable messages (bad key or
-    value) go to ``<run>/quarantine`` with their defect.
-    """
-    spark = reports.sparkSession
-    _use_rocksdb(spark)
-    folder = run_folder(spark, root, reset)
-    parsed = R.parse_reports(reports)
-    quarantine = (
-        parsed.filter(F.col("defect").isNotNull())
-        .select("topic", "partition", "offset", "key", "value", "timestamp", "defect")
-        .writeStream.format("parquet")
-        .option("path", f"{folder}/quarantine")
-        .option("checkpointLocation", f"{folder}/checkpoint-quarantine")
-        .trigger(**_trigger_kwargs(trigger))
-        .start()
-    )
-    usable = parsed.filter(F.col("defect").isNull()).dropDuplicates(["topic", "partition", "offset"])
-    current = usable.groupBy("window_start", "window_end").agg(
-        F.max(F.struct("timestamp", "offset", "users", "label")).alias("_l"),
-        F.count(F.lit(1)).alias("revisions"),
-    ).select("window_start", "window_end", "_l.users", "_l.label", "revisions")
-    changelog = f"{folder}/changelog"
-    counts = fan_out(
-        current, f"{folder}/checkpoint-counts", changelog=changelog, console=False, trigger=trigger
-    )
-    return PipelineRun(folder, changelog, f"{folder}/quarantine", None, [quarantine, counts])
+    return PipelineRun(run, changelog, quarantine_path, report_topic, [q_decode, q_counts])
 
 
 def dropped_by_watermark(run: PipelineRun) -> int:
