@@ -160,3 +160,20 @@ def test_approx_users_exact_when_small_and_close_when_large(spark):
         F.unix_seconds("window_start").alias("s"), "users").collect()}
     assert got[60] == 2.0 and got[120] == 1.0
     assert abs(got[0] - 5000) / 5000 < 0.05
+
+
+def _exchanges_fed_by_partial_aggregation(df):
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    return shuffles and all("HashAggregate" in lines[i + 1] for i in shuffles)
+
+
+def test_distinct_counts_pre_aggregate_before_every_shuffle(spark):
+    # one made-up uid holds a third of the rows, all in one minute
+    rows = [("hot", 5)] * 3000 + [(f"u{i}", i % 600) for i in range(6000)]
+    frames = spark.createDataFrame(rows, "uid string, ts long")
+    assert _exchanges_fed_by_partial_aggregation(C.distinct_users_per_window(frames))
+    assert _exchanges_fed_by_partial_aggregation(C.distinct_users_per_period(frames, "day"))
+    got = {r.s: r.users for r in C.distinct_users_per_window(frames).select(
+        F.unix_seconds("window_start").alias("s"), "users").collect()}
+    assert got[0] == 1 + len({i for i in range(6000) if i % 600 < 60})
