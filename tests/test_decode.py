@@ -93,3 +93,22 @@ def test_dedup_keeps_earliest_arrival(spark):
     )
     got = sorted(tuple(r) for r in FR.dedup_frames(df).select("uid", "ts", "partition", "offset").collect())
     assert got == [("a", 10, 0, 9), ("b", 10, 0, 1)]
+
+
+def test_other_field_names(spark):
+    df = spark.createDataFrame([('{"user id":"a","t.s":7,"uid":"x"}',), ('{"uid":"a","ts":7}',)], "value string")
+    got = sorted(
+        (r.reject_reason or "", r.uid or "", r.ts or 0)
+        for r in FR.decode_frames(df, id_field="user id", time_field="t.s").collect()
+    )
+    assert got == [("", "a", 7), ("missing_uid", "", 0)]
+    with pytest.raises(ValueError):
+        FR.decode_frames(df, id_field="it's")
+
+
+def test_dedup_without_arrival_order(spark):
+    df = spark.createDataFrame([("a", 1, "f2", 3), ("a", 1, "f1", 9), ("b", 1, "f1", 1)], "uid string, ts long, file_path string, line_no long")
+    got = sorted(tuple(r) for r in FR.dedup_frames(df, order_by=None).select("uid", "ts", "file_path", "line_no").collect())
+    assert got == [("a", 1, "f1", 9), ("b", 1, "f1", 1)]
+    plain = spark.createDataFrame([("a", 1), ("a", 1)], "uid string, ts long")
+    assert FR.dedup_frames(plain, order_by=None).count() == 1

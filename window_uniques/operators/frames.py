@@ -23,12 +23,19 @@ def decode_frames(
     messages: DataFrame,
     value: str = "value",
     on_malformed: str = "reject",
+    id_field: str = "uid",
+    time_field: str = "ts",
 ) -> DataFrame:
     """Add ``uid``, ``ts`` and ``reject_reason`` to every message.
 
-    ``on_malformed="fail"`` stops the job at the first malformed value instead
-    of rejecting it.
+    ``id_field`` and ``time_field`` name the top-level JSON fields that hold
+    the user and the event second (exact, case-sensitive names); the output
+    columns are always ``uid`` and ``ts``.  ``on_malformed="fail"`` stops the
+    job at the first malformed value instead of rejecting it.
     """
+    for name in (id_field, time_field):
+        if not name or "'" in name:
+            raise ValueError(f"unsupported field name: {name!r}")
     if on_malformed not in ("reject", "fail"):
         raise ValueError("on_malformed must be 'reject' or 'fail'")
     keep = [c for c in messages.columns if c not in ("uid", "ts", "reject_reason")]
@@ -40,8 +47,8 @@ def decode_frames(
         *keep,
         "_text",
         J.is_single_document(F.col("_doc")).alias("_single"),
-        F.try_variant_get("_doc", "$[0].uid", "variant").alias("_uid_v"),
-        F.try_variant_get("_doc", "$[0].ts", "variant").alias("_ts_v"),
+        F.try_variant_get("_doc", f"$[0]['{id_field}']", "variant").alias("_uid_v"),
+        F.try_variant_get("_doc", f"$[0]['{time_field}']", "variant").alias("_ts_v"),
     )
     typed = fields.select(
         *keep,
@@ -101,12 +108,17 @@ def distinct_messages(messages: DataFrame, id_columns=MESSAGE_ID) -> DataFrame:
 def dedup_frames(frames: DataFrame, order_by=("timestamp", "partition", "offset")) -> DataFrame:
     """One row per (uid, ts): the first frame by ``order_by`` survives.
 
-    Batch only.  The survivor is picked with ``min`` over a struct, which
-    Spark aggregates partially before the shuffle, so a uid that sends many
-    frames in one second collapses map-side instead of landing in one task.
-    For streams use ``drop_repeated_frames``.
+    With ``order_by=None`` the survivor is the smallest row by its other
+    columns (a fixed choice, for frames without arrival positions).  Batch
+    only.  The survivor is picked with ``min`` over a struct, which Spark
+    aggregates partially before the shuffle, so a uid that sends many frames
+    in one second collapses map-side instead of landing in one task.  For
+    streams use ``drop_repeated_frames``.
     """
+    order_by = tuple(order_by or ())
     carried = [c for c in frames.columns if c not in ("uid", "ts") and c not in order_by]
+    if not order_by and not carried:
+        return frames.select("uid", "ts").dropDuplicates()
     first = F.min(F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in carried]))
     return (
         frames.groupBy("uid", "ts")
