@@ -459,3 +459,42 @@ def dropped_by_watermark(run: PipelineRun) -> int:
                 n = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
                 total += int(n or 0)
     return total
+
+
+def run_report_reader(
+    reports: DataFrame,
+    root: str,
+    reset: bool = False,
+    trigger=None,
+) -> PipelineRun:
+    """Read a report topic (earlier counting system) and keep its current counts.
+
+    Each usable report revision is upserted into the running state of its
+    window -- the revision with the highest (timestamp, offset) wins -- and
+    every changed window is written to the changelog; ``latest_rows`` on
+    the changelog gives the current table (users, label, revisions).  Unusable messages (bad key or
+    value) go to ``<run>/quarantine`` with their defect.
+    """
+    spark = reports.sparkSession
+    _use_rocksdb(spark)
+    folder = run_folder(spark, root, reset)
+    parsed = R.parse_reports(reports)
+    quarantine = (
+        parsed.filter(F.col("defect").isNotNull())
+        .select("topic", "partition", "offset", "key", "value", "timestamp", "defect")
+        .writeStream.format("parquet")
+        .option("path", f"{folder}/quarantine")
+        .option("checkpointLocation", f"{folder}/checkpoint-quarantine")
+        .trigger(**_trigger_kwargs(trigger))
+        .start()
+    )
+    usable = parsed.filter(F.col("defect").isNull()).dropDuplicates(["topic", "partition", "offset"])
+    current = usable.groupBy("window_start", "window_end").agg(
+        F.max(F.struct("timestamp", "offset", "users", "label")).alias("_l"),
+        F.count(F.lit(1)).alias("revisions"),
+    ).select("window_start", "window_end", "_l.users", "_l.label", "revisions")
+    changelog = f"{folder}/changelog"
+    counts = fan_out(
+        current, f"{folder}/checkpoint-counts", changelog=changelog, console=False, trigger=trigger
+    )
+    return PipelineRun(folder, changelog, f"{folder}/quarantine", None, [quarantine, counts])
