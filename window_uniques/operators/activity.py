@@ -2,9 +2,9 @@
 
 Every per-user or per-window measure is computed by nested
 pre-aggregations (message -> frame -> user -> group), so hot users and
-busy windows are collapsed map-side before each shuffle.  Tables ordered by
-calendar day (cumulative counts, gap filling) hold one row per day, which
-the event-time span bounds no matter how much data there is.
+busy windows are collapsed map-side before each shuffle.  Running totals
+over days use a distributed prefix sum, and calendars come from a
+distributed ``range``, so no step gathers rows into a single task.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from window_uniques.functions import time as TM
 from window_uniques.operators.counts import WINDOW, distinct_count
+from window_uniques.operators.sequence import running_offsets
 from window_uniques.operators.windows import tumble
+from window_uniques.session import reliable_checkpoint
 
 MINUTES_PER_DAY = 1440
 
@@ -70,11 +72,12 @@ def new_users_per_day(frames: DataFrame) -> DataFrame:
 def cumulative_users_per_day(frames: DataFrame) -> DataFrame:
     """Distinct users seen up to and including each UTC day with frames.
 
-    One pass: frames are reduced to distinct (uid, day) pairs, each pair
-    learns its user's first day from a window over that user's days (at most
-    one row per day, whatever the user's volume), and each day counts the
-    users it introduces.  The running sum over days runs on the per-day
-    table, whose size is bounded by the calendar span.
+    One pass over the frames: they are reduced to distinct (uid, day) pairs,
+    each pair learns its user's first day from a window over that user's days
+    (at most one row per day, whatever the user's volume), and each day
+    counts the users it introduces.  The running total over days is a
+    distributed prefix sum (``running_offsets``), so no step gathers the
+    days into one task.
     """
     per_user_day = frames.select("uid", TM.utc_date(F.col("ts")).alias("day")).dropDuplicates()
     first = F.min("day").over(Window.partitionBy("uid"))
@@ -83,37 +86,38 @@ def cumulative_users_per_day(frames: DataFrame) -> DataFrame:
         .groupBy("day")
         .agg(F.count(F.when(F.col("day") == F.col("_first"), True)).alias("new_users"))
     )
-    running = F.sum("new_users").over(
-        Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return per_day.select("day", running.cast("long").alias("users_to_date"))
+    before = running_offsets(per_day, "day", "new_users", "_before")
+    return before.select("day", (F.col("_before") + F.col("new_users")).cast("long").alias("users_to_date"))
 
 
 def quiet_minutes_per_day(counts: DataFrame) -> DataFrame:
     """Per UTC day from the first to the last window, minutes with and without frames.
 
-    Days without any window are filled in from each active day up to the
-    next one, over the per-day table (bounded by the calendar span).
+    The per-day table is frozen with a reliable checkpoint, its first and last
+    day are read, and the calendar between them comes from a distributed
+    ``range``; days without any window get 0 active minutes.
     """
-    active = (
+    spark = counts.sparkSession
+    active = reliable_checkpoint(
         counts.withColumn("day", utc_day_of_timestamp("window_start"))
         .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("_active"))
-    )
-    nxt = F.lead("day").over(Window.orderBy("day"))
-    spans = active.withColumn("_next", nxt)
-    days = spans.select(
-        "_active",
-        F.col("day").alias("_day"),
-        F.explode(
-            F.sequence("day", F.coalesce(F.date_sub("_next", 1), F.col("day")))
-        ).alias("day"),
+        .agg(F.count(F.lit(1)).alias("active_minutes"))
     )
-    filled = days.select(
-        "day",
-        F.when(F.col("day") == F.col("_day"), F.col("_active")).otherwise(F.lit(0)).cast("long").alias("active_minutes"),
+    span = active.agg(F.min(F.unix_date("day")).alias("lo"), F.max(F.unix_date("day")).alias("hi")).first()
+    if span is None or span.lo is None:
+        return active.select(
+            "day", F.col("active_minutes").cast("long"), F.lit(0).cast("long").alias("quiet_minutes")
+        ).limit(0)
+    calendar = spark.range(span.lo, span.hi + 1).select(F.date_from_unix_date(F.col("id").cast("int")).alias("day"))
+    return (
+        calendar.join(active, "day", "left")
+        .fillna(0, ["active_minutes"])
+        .select(
+            "day",
+            F.col("active_minutes").cast("long").alias("active_minutes"),
+            (F.lit(MINUTES_PER_DAY) - F.col("active_minutes")).cast("long").alias("quiet_minutes"),
+        )
     )
-    return filled.withColumn("quiet_minutes", (F.lit(MINUTES_PER_DAY) - F.col("active_minutes")).cast("long"))
 
 
 def arrival_delay_seconds() -> F.Column:
