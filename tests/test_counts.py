@@ -177,3 +177,13 @@ def test_distinct_counts_pre_aggregate_before_every_shuffle(spark):
     got = {r.s: r.users for r in C.distinct_users_per_window(frames).select(
         F.unix_seconds("window_start").alias("s"), "users").collect()}
     assert got[0] == 1 + len({i for i in range(6000) if i % 600 < 60})
+
+
+def test_calendar_jobs_on_no_frames(spark):
+    from window_uniques.operators import activity as A
+
+    empty = spark.createDataFrame([], "uid string, ts long")
+    counts = C.distinct_users_per_window(empty)
+    assert A.quiet_minutes_per_day(counts).columns == ["day", "active_minutes", "quiet_minutes"]
+    assert A.quiet_minutes_per_day(counts).count() == 0
+    assert A.cumulative_users_per_day(empty).count() == 0

@@ -106,7 +106,9 @@ def quiet_minutes_per_day(counts: DataFrame) -> DataFrame:
     span = active.agg(F.min(F.unix_date("day")).alias("lo"), F.max(F.unix_date("day")).alias("hi")).first()
     if span is None or span.lo is None:
         return active.select(
-            "day", F.col("active_minutes").cast("long"), F.lit(0).cast("long").alias("quiet_minutes")
+            "day",
+            F.col("active_minutes").cast("long").alias("active_minutes"),
+            F.lit(0).cast("long").alias("quiet_minutes"),
         ).limit(0)
     calendar = spark.range(span.lo, span.hi + 1).select(F.date_from_unix_date(F.col("id").cast("int")).alias("day"))
     return (
