@@ -93,3 +93,9 @@ def test_anomalies_match_brute_force(spark):
     assert got == want
     kinds = {k for _, k, _ in got}
     assert kinds == {"spike", "drop"}
+
+
+def test_models_on_no_history(spark):
+    empty = _counts(spark, [])
+    assert forecast_next_day(empty).count() == 0
+    assert detect_anomalous_minutes(empty).count() == 0

@@ -84,7 +84,7 @@ def forecast_next_day(counts: DataFrame, weeks: int = 4) -> DataFrame:
     """Per-minute forecast of distinct users for the day after the last active day."""
     dense = reliable_checkpoint(dense_minutes(counts))
     last = dense.agg(F.max("day").alias("_last"))
-    target = last.select(F.date_add("_last", 1).alias("day"))
+    target = last.filter(F.col("_last").isNotNull()).select(F.date_add("_last", 1).alias("day"))
     history_days = target.select(
         "day",
         F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("_k"),
