@@ -23,6 +23,9 @@ _VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, np.uint64) * n
 _VALUES[list(SPACES)] = 0
 _FOLDED = _VALUES.copy()
 _FOLDED[65:91] = _VALUES[97:123]
+#: Closing punctuation counts for nothing: "word", "word." and "word)," hash alike.
+_PLAIN = _FOLDED.copy()
+_PLAIN[list(b".,;:!?\"')]}")] = 0
 _BASE = 0x9E3779B97F4A7C1B
 _UNBASE = pow(_BASE, -1, 2**64)
 
@@ -89,8 +92,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
-def find_words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Split every text into words; ``fold_case`` hashes A-Z as a-z."""
+def find_words(texts: pa.Array, fold_case: bool = False, plain: bool = False) -> Words:
+    """Split every text into words.
+
+    ``fold_case`` hashes A-Z as a-z; ``plain`` does so too and ignores punctuation
+    at the end of a word.
+    """
     global _up, _down
     data, offsets = text_bytes(texts)
     if not len(data):
@@ -108,12 +115,23 @@ def find_words(texts: pa.Array, fold_case: bool = False) -> Words:
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
     if len(data) > len(_up):
         _up, _down = _powers(_BASE, len(data) * 5 // 4), _powers(_UNBASE, len(data) * 5 // 4)
-    values = (_FOLDED if fold_case else _VALUES)[data]
+    values = (_PLAIN if plain else _FOLDED if fold_case else _VALUES)[data]
     values *= _up[: len(data)]
     hashes = np.add.reduceat(values, starts) * _down[starts] if len(starts) else np.zeros(0, np.uint64)
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets), mix(hashes))
 
 
+def beginnings(words: Words, lengths: tuple[int, ...]) -> list[np.ndarray]:
+    """Hashes of each word's first bytes, for several lengths; 0 where the word is not longer."""
+    out, total = [], np.zeros(len(words.starts), np.uint64)
+    for k in range(max(lengths)):
+        at = words.starts + k
+        total = total * np.uint64(_BASE) + _PLAIN[words.data[np.minimum(at, len(words.data) - 1)]]
+        if k + 1 in lengths:
+            out.append(np.where(words.ends > at + 1, mix(total + np.uint64(k)), np.uint64(0)))
+    return out
+
+
 def runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash every run of ``length`` consecutive words inside one text.
 
