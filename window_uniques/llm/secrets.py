@@ -51,6 +51,8 @@ for _i, _members in enumerate(["0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "
     _CLASSES[[ord(c) for c in _members]] = _i + 2
 N_CLASSES = 19
 
+#: What is known of a run of key characters: part of a finding, open, or a plain long word to learn from.
+_KNOWN, _OPEN, _WORD = 1, 0, -1
 _FOUND = "doc_id long, kinds array<string>, begins array<int>, ends array<int>, contexts array<binary>, labels array<int>"
 
 
@@ -83,9 +85,9 @@ def _scan(batches):
             base = base_findings(text)
             places = [(b, e, PATTERNS[k][0], None, None) for b, k, e in base]
             for m in _CANDIDATE.finditer(text):
-                if _DIGIT.search(text, m.start(), m.end()):
-                    known = any(b < m.end() and m.start() < e for b, _, e in base)
-                    places.append((m.start(), m.end(), LEARNED, surroundings(text, m.start(), m.end()), int(known)))
+                known = any(b < m.end() and m.start() < e for b, _, e in base)
+                label = _KNOWN if known else _OPEN if _DIGIT.search(text, m.start(), m.end()) else _WORD
+                places.append((m.start(), m.end(), LEARNED, surroundings(text, m.start(), m.end()), label))
             for k, name in ((2, "kinds"), (0, "begins"), (1, "ends"), (3, "contexts"), (4, "labels")):
                 rows[name].append([p[k] for p in places])
         kinds = [pa.string(), pa.int32(), pa.int32(), pa.binary(), pa.int32()]
@@ -184,7 +186,7 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, recall: flo
     found = spark.read.schema(_FOUND).parquet(path)
     if findings is None:
         each = found.select(F.explode(F.arrays_zip("contexts", "labels")).alias("x")).where("x.labels is not null")
-        findings = each.select(F.col("x.contexts").alias("context"), F.col("x.labels").alias("label"))
+        findings = each.select(F.col("x.contexts").alias("context"), F.greatest("x.labels", F.lit(0)).alias("label"))
     sample = findings.distinct().orderBy(F.xxhash64("context"), "context", "label").limit(SAMPLE_FINDINGS).toPandas()
     contexts = np.frombuffer(b"".join(map(bytes, sample["context"])), np.uint8).reshape(-1, 2 * AROUND + INSIDE)
     network = fit(contexts, sample["label"].to_numpy(np.int64), recall)
@@ -193,14 +195,14 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, recall: flo
     def decide(batches):
         for batch in batches:
             rows = batch.to_pylist()
-            new = [c for r in rows for c, known in zip(r["contexts"], r["labels"], strict=True) if known == 0]
+            new = [c for r in rows for c, known in zip(r["contexts"], r["labels"], strict=True) if known == _OPEN]
             chances = iter(network.chances(np.frombuffer(b"".join(new), np.uint8).reshape(-1, 2 * AROUND + INSIDE)).tolist())
             out = []
             for r in rows:
                 places = []
                 for kind, begin, end, known in zip(r["kinds"], r["begins"], r["ends"], r["labels"], strict=True):
-                    chance = next(chances) if known == 0 else None
-                    if known is None or (known == 0 and chance >= network.threshold):
+                    chance = next(chances) if known == _OPEN else None
+                    if known is None or (known == _OPEN and chance >= network.threshold):
                         places.append({"begin": begin, "kind": kind, "end": end, "score": chance})
                 out.append(sorted(places, key=lambda p: p["begin"]))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(out, result)], ["doc_id", "secrets"])
