@@ -22,9 +22,11 @@ from window_uniques.llm.mixing import layout_topic, mix_texts
 from window_uniques.llm.packing import TOKENIZER_FILE, pack_texts
 from window_uniques.llm.quality_rules import judge_texts
 from window_uniques.llm.secrets import find_secrets
-from window_uniques.session import work_path
+from window_uniques.session import reliable_checkpoint, work_path
 
 MASK = "[secret]"
+#: Row keys (8 bytes each) that may be sent to all executors; more are joined by a shuffle.
+MOST_SENT_KEYS = 1_000_000
 
 
 def _row_key() -> Column:
@@ -32,28 +34,38 @@ def _row_key() -> Column:
     return F.xxhash64(*(F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in ("doc_id", "text", "lang", "source")))
 
 
+def _keys(rows: DataFrame) -> DataFrame:
+    """Materialised keys, to be sent whole to every task only while they are few."""
+    rows = reliable_checkpoint(rows.distinct())
+    return F.broadcast(rows) if rows.count() <= MOST_SENT_KEYS else rows
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     keyed = docs.withColumn("_row", _row_key())
-    kept = judge_texts(keyed.select(F.col("_row").alias("doc_id"), "text", "lang", "source")).where("kept")
-    return keyed.join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi").drop("_row")
+    judged = judge_texts(keyed.select(F.col("_row").alias("doc_id"), "text", "lang", "source"))
+    rejected = _keys(judged.where("not kept").select(F.col("doc_id").alias("_row")))
+    return keyed.join(rejected, "_row", "left_anti").drop("_row")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies; those without an id come last."""
     late = F.lit(1 << 62) + F.pmod(_row_key(), F.lit(1 << 61))
     keyed = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), late))
-    groups = similar_groups(keyed.select(F.col("_id").alias("doc_id"), "text"))
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_id"))
+    groups = reliable_checkpoint(similar_groups(keyed.select(F.col("_id").alias("doc_id"), "text")))
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_id"))
+    repeated = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_id")).count().where("count > 1").select("_id")
     once = F.row_number().over(Window.partitionBy("_id").orderBy("n_chars"))
-    return keyed.join(first, "_id", "left_semi").withColumn("_n", once).where("_n = 1").drop("_id", "_n")
+    one_each = keyed.join(_keys(repeated), "_id", "left_semi").withColumn("_n", once).where("_n = 1").drop("_n")
+    return keyed.join(_keys(copies.union(repeated)), "_id", "left_anti").unionByName(one_each).drop("_id")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with every secret replaced by a mask."""
     keyed = docs.withColumn("_row", _row_key())
     found = find_secrets(keyed.select(F.col("_row").alias("doc_id"), "text")).where("size(secrets) > 0")
-    found = found.select(F.col("doc_id").alias("_row"), "secrets").dropDuplicates(["_row"])
+    found = reliable_checkpoint(found.select(F.col("doc_id").alias("_row"), "secrets").dropDuplicates(["_row"]))
+    touched = _keys(found.select("_row"))
 
     def step(done: Column, s: Column) -> Column:
         between = F.col("text").substr(done["at"] + 1, F.greatest(s["begin"] - done["at"], F.lit(0)))
@@ -62,16 +74,17 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     masked = F.aggregate("secrets", start, step, lambda done: F.concat(done["out"], F.col("text").substr(done["at"] + 1, F.length("text"))))
-    joined = keyed.join(found, "_row", "left").withColumn("text", F.when(F.col("secrets").isNull(), F.col("text")).otherwise(masked))
-    size = F.when(F.col("secrets").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))
-    return joined.withColumn("n_chars", size).select(*docs.columns)
+    changed = keyed.join(touched, "_row", "left_semi").join(found, "_row").withColumn("text", masked)
+    changed = changed.withColumn("n_chars", F.length("text").cast("long"))
+    return keyed.join(touched, "_row", "left_anti").select(*docs.columns).unionByName(changed.select(*docs.columns))
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn towards flatter shares of source, language and topic."""
     keyed = docs.withColumn("_row", _row_key())
     drawn = mix_texts(keyed.select(F.col("_row").alias("doc_id"), "text", "lang", "source", layout_topic(F.col("text")).alias("topic")))
-    return keyed.join(drawn.where("sampled").select(F.col("doc_id").alias("_row")), "_row", "left_semi").drop("_row")
+    left_out = _keys(drawn.where("not sampled").select(F.col("doc_id").alias("_row")))
+    return keyed.join(left_out, "_row", "left_anti").drop("_row")
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from window_uniques.llm.words import Words, find_words, pieces
 
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 12 << 20
 #: Low bits of a key that do not travel: 52 bits tell keys apart but for about one pair in 10^15.
 SPARE_BITS = 12
 
