@@ -22,12 +22,29 @@ from pyspark.sql import functions as F
 
 from window_uniques.llm.words import Words, find_words, pieces
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 #: Low bits of a key that do not travel: 52 bits tell keys apart but for about one pair in 10^15.
 SPARE_BITS = 12
 
+BATCH_ROWS = 1_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, in a session that hands texts to Python by the thousand.
+
+    Spark's default of 10,000 rows a batch is made for numbers; with texts it takes
+    tens of megabytes a task on both sides.  A value that the user has set stays.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(_BATCH_SETTING) == "10000":
+        conf.set(_BATCH_SETTING, str(BATCH_ROWS))
+    return rows
+
+
 def deal(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add ``block``: texts dealt by the hash of id and text into blocks of about ``block_bytes``."""
+    small_batches(docs)
     size = docs.agg(F.sum(F.octet_length(text_col).cast("long"))).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n = max(1, math.ceil(size / block_bytes), min(cores, size >> 20))

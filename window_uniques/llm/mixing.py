@@ -24,7 +24,7 @@ EVENNESS = 0.7
 #: Share of all tokens that the sample should have.
 KEPT_SHARE = 0.8
 MOST_ROUNDS = 20
-TOLERANCE = 0.002
+TOLERANCE = 0.005
 #: Cells are binned by this many steps per doubling of their chance to find the common factor.
 STEPS_PER_OCTAVE = 64
 

@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from window_uniques.llm.blocks import small_batches
 from window_uniques.llm.words import find_words, pieces
 from window_uniques.operators.sequence import running_offsets
 from window_uniques.session import reliable_checkpoint, work_path
@@ -164,7 +165,7 @@ def pack_texts(docs: DataFrame, tokenizer_path: str, shares: DataFrame | None =
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"))
     path = work_path(spark, "token-ids")
-    texts.mapInArrow(_tokenise(tokenizer_path, end_id), _TOKENISED).write.parquet(path)
+    small_batches(texts).mapInArrow(_tokenise(tokenizer_path, end_id), _TOKENISED).write.parquet(path)
     tokens = spark.read.schema(_TOKENISED).parquet(path)
 
     parts = tokens.groupBy("source", "task").agg(F.sum("n").alias("part"))

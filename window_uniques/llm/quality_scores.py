@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from window_uniques.llm.blocks import small_batches
 from window_uniques.llm.labelled import FollowTheLeader, labelled_sample
 from window_uniques.llm.words import find_words, pieces, runs
 
@@ -77,7 +78,8 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
                 scores.append(1 / (1 + np.exp(-np.clip(total, -30, 30))))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.concatenate(scores), pa.float64())], ["doc_id", "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(score, "doc_id long, score double")
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    return small_batches(texts).mapInArrow(score, "doc_id long, score double")
 
 
 def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

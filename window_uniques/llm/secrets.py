@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from window_uniques.llm.blocks import small_batches
 from window_uniques.session import work_path
 
 #: Kind, pattern, group whose length counts, and its least length.
@@ -182,7 +183,7 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, recall: flo
     spark = docs.sparkSession
     path = work_path(spark, "candidates")
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    texts.mapInArrow(_scan, _FOUND).write.parquet(path)
+    small_batches(texts).mapInArrow(_scan, _FOUND).write.parquet(path)
     found = spark.read.schema(_FOUND).parquet(path)
     if findings is None:
         each = found.select(F.explode(F.arrays_zip("contexts", "labels")).alias("x")).where("x.labels is not null")

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from window_uniques.llm.blocks import small_batches
 from window_uniques.llm.labelled import FollowTheLeader, labelled_sample
 from window_uniques.llm.words import Words, beginnings, find_words, pieces
 
@@ -110,7 +111,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], total, pa.array(places, found_type)], ["doc_id", "score", "sentences"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(score, "doc_id long, score double, sentences array<struct<begin:int,end:int,score:double>>")
+    return small_batches(texts).mapInArrow(score, "doc_id long, score double, sentences array<struct<begin:int,end:int,score:double>>")
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:

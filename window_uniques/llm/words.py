@@ -149,7 +149,7 @@ def runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(total[at]), at
 
 
-def pieces(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, pa.Array]]:
+def pieces(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:
     """Cut an array into slices of about ``most_bytes``; a longer text stands alone."""
     _, bounds = text_bytes(texts)
     at = 0
