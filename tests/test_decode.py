@@ -112,3 +112,16 @@ def test_dedup_without_arrival_order(spark):
     assert got == [("a", 1, "f1", 9), ("b", 1, "f1", 1)]
     plain = spark.createDataFrame([("a", 1), ("a", 1)], "uid string, ts long")
     assert FR.dedup_frames(plain, order_by=None).count() == 1
+
+
+def test_text_after_the_document_is_malformed(spark):
+    frame = '{"uid":"a","ts":1542105600}'
+    values = [frame + "] garbage", frame + "],[1", frame + "]", frame + "," + frame, frame + "]]", frame]
+    decoded = FR.decode_frames(spark.createDataFrame([(v,) for v in values], "value string"))
+    got = {r.value: r.reject_reason for r in decoded.collect()}
+    assert got == {v: None if v == frame else "malformed" for v in values}
+
+
+def test_only_six_characters_are_blank(spark):
+    rows = spark.createDataFrame([("\u2028",), (" \u0085",), (" \t\x0b",), ("",), (None,), ("x",)], "value string")
+    assert {r.value for r in FR.drop_blank_lines(rows).collect()} == {"\u2028", " \u0085", "x"}

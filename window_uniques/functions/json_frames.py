@@ -4,8 +4,8 @@ A log frame is one JSON object; only its top-level ``uid`` (the user) and
 ``ts`` (event time in epoch seconds) are read.  Decoding uses Spark's
 VARIANT type: ``try_parse_json`` rejects malformed text, single quotes and
 repeated keys, and keeps enough type information to tell a missing field from
-a JSON null or a mistyped value.  The value is parsed as the one element of
-a JSON array, so text after the first document is rejected too.
+a JSON null or a mistyped value.  The value is parsed inside a JSON array that
+its own hash closes, so text after the first document is rejected too.
 
 The reject reason is the first rule that matches, or null for a countable
 frame:
@@ -38,15 +38,15 @@ TS_UPPER_BOUND = 253402300800
 
 _NUMERIC_TS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
-# White space as Java's \s: space, tab, \n, \x0B, \f, \r.
-BLANK_PATTERN = r"^\s*$"
+# Any character other than space, tab, \n, \r, \f and \x0B.
+VISIBLE_PATTERN = r"[^ \t\n\r\f\x0b]"
 
 # White space ignored around a JSON document (as Java's \s).
 SURROUNDING_WHITESPACE = " \t\n\r\f\x0b"
 
 
 def is_blank(value: Column) -> Column:
-    return value.isNull() | value.rlike(BLANK_PATTERN)
+    return value.isNull() | ~value.rlike(VISIBLE_PATTERN)
 
 
 def document_text(value: Column) -> Column:
@@ -54,25 +54,21 @@ def document_text(value: Column) -> Column:
     return F.btrim(value, F.lit(SURROUNDING_WHITESPACE))
 
 
-def parse_single_document(value: Column) -> Column:
-    """The value parsed as the only element of a JSON array, as VARIANT.
+def parse_wrapped(text: Column) -> Column:
+    """Parse already-trimmed text as ``[<text>,<hash of the text>]``, as VARIANT.
 
-    The parser reads one document and ignores whatever follows it, so the
-    value is parsed as ``[<value>]``: text after the first document either
-    breaks the array (``{..} x``, ``{..}{..}``) or adds a second element
-    (``{..},{..}``), and both are caught by ``is_single_document``.  Fields
-    are read from element 0.
+    The parser reads one document and ignores whatever follows it.  Text after
+    the value's own document breaks the array, adds an element, or closes the array
+    before the hash; ``is_single_document`` notices each.  Fields are read from
+    element 0.
     """
-    return parse_wrapped(document_text(value))
-
-
-def parse_wrapped(text: Column) -> Column:
-    """Parse already-trimmed text as ``[<text>]``."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
-def is_single_document(wrapped: Column) -> Column:
-    return wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+def is_single_document(wrapped: Column, text: Column) -> Column:
+    """Whether ``parse_wrapped(text)`` found exactly one document before the hash."""
+    closed = F.try_variant_get(wrapped, "$[1]", "long").eqNullSafe(F.xxhash64(text))
+    return wrapped.isNotNull() & closed & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
 
 
 def reject_reason_of(

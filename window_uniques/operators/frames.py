@@ -46,7 +46,7 @@ def decode_frames(
     fields = parsed.select(
         *keep,
         "_text",
-        J.is_single_document(F.col("_doc")).alias("_single"),
+        J.is_single_document(F.col("_doc"), F.col("_text")).alias("_single"),
         F.try_variant_get("_doc", f"$[0]['{id_field}']", "variant").alias("_uid_v"),
         F.try_variant_get("_doc", f"$[0]['{time_field}']", "variant").alias("_ts_v"),
     )
@@ -134,4 +134,4 @@ def drop_repeated_frames(frames: DataFrame) -> DataFrame:
 
 def drop_blank_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Keep lines holding at least one character other than white space."""
-    return lines.filter(F.col(value).isNotNull() & ~F.col(value).rlike(J.BLANK_PATTERN))
+    return lines.filter(~J.is_blank(F.col(value)))

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from window_uniques.functions import json_frames as J
 from window_uniques.functions import labels as L
 
-KEY_PATTERN = r"^\[Users@([0-9]+)/([0-9]+)\]$"
+KEY_PATTERN = r"^\[Users@([0-9]+)/([0-9]+)\]\z"
+# Last second that a timestamp can hold.
+LAST_SECOND = 9_223_372_036_854
 
 
 def label_windows(counts: DataFrame, pattern=None, millis_of_day: bool = True, tz: str = "UTC") -> DataFrame:
@@ -39,20 +41,20 @@ def parse_reports(reports: DataFrame) -> DataFrame:
     """
     m = F.regexp_extract("key", KEY_PATTERN, 1)
     n = F.regexp_extract("key", KEY_PATTERN, 2)
-    start = F.when(m != "", m.try_cast("long"))
-    end = F.when(n != "", n.try_cast("long"))
+    seconds = lambda digits: F.when(digits.try_cast("long") <= LAST_SECOND, digits.try_cast("long"))
+    start, end = seconds(m), seconds(n)
     parsed = reports.select(
         "*",
         start.alias("_s"),
         end.alias("_e"),
-        F.explode(F.array(J.parse_single_document(F.col("value")))).alias("_doc"),
+        F.explode(F.array(J.parse_wrapped(J.document_text(F.col("value"))))).alias("_doc"),
     ).select(
         "*",
         F.try_variant_get("_doc", "$[0].Window", "variant").alias("_wv"),
         F.try_variant_get("_doc", "$[0].users", "variant").alias("_uv"),
     )
     good_value = (
-        J.is_single_document(F.col("_doc"))
+        J.is_single_document(F.col("_doc"), J.document_text(F.col("value")))
         & (F.schema_of_variant("_wv") == "STRING")
         & (F.schema_of_variant("_uv") == "BIGINT")
     )
