@@ -31,10 +31,30 @@ def test_report_values_with_and_without_millis(spark):
     assert full[0].key == "[Users@1542105600/1542105660]"
 
 
-def test_custom_pattern(spark):
-    df = spark.createDataFrame([(1542058299,)], "s long")
-    got = df.select(L.bound_text(F.col("s"), pattern="d-M-yy HH:mm:ss", millis_of_day=False).alias("t")).first().t
-    assert got == "12-11-18 21:31:39"
+def test_custom_pattern_at_midnight_of_a_one_digit_day(spark):
+    df = spark.createDataFrame([(1709596800,)], "s long")
+    got = df.select(L.bound_text(F.col("s"), pattern="yyyy-MM-d 'at' H:mm:ss", millis_of_day=False).alias("t")).first().t
+    assert got == "2024-03-5 at 0:00:00"
+
+
+def test_labels_keep_hours_that_the_session_zone_skips(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    df = spark.createDataFrame([(1520735400,)], "s long")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = df.select(L.bound_text(F.col("s")).alias("t")).first().t
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == "Sunday,March 11,2018 02:30:00:9000000"
+
+
+def test_odd_report_keys_are_flagged(spark):
+    keys = ["[Users@9223372036855/9223372036856]", "[Users@60/120]\n", "[Users@60/120]"]
+    value = '{"Window":"w","users":1}'
+    rows = [(k, value, "t", 0, i, None) for i, k in enumerate(keys)]
+    reports = spark.createDataFrame(rows, "key string, value string, topic string, partition int, offset long, timestamp timestamp")
+    got = {r.offset: r.defect for r in R.parse_reports(reports).select("offset", "defect").collect()}
+    assert got == {0: "bad_key", 1: "bad_key", 2: None}
 
 
 def test_labels_do_not_depend_on_session_zone(spark):
