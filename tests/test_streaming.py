@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import glob
 import json
 import os
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from window_uniques.sources.messages import read_messages
@@ -204,3 +207,52 @@ def test_decoding_once_gives_the_same_final_counts(spark, scratch):
     once.await_termination()
     assert os.path.isdir(f"{once.folder}/decoded")
     assert _latest(spark, once) == {0: 4, 60: 1, 600: 1, 660: 1}
+
+
+def test_an_interrupted_batch_is_written_once(spark, scratch):
+    rows = spark.range(2)
+    path = f"{scratch}/log/batch_id=0"
+    rows.write.parquet(path)
+    os.remove(f"{path}/_SUCCESS")
+    assert J.write_batch_once(rows, path)
+    assert not J.write_batch_once(rows, path)
+    assert spark.read.parquet(f"{scratch}/log").count() == 2
+
+
+def test_a_compacted_changelog_gives_the_same_counts(spark, scratch):
+    log = spark.createDataFrame([(1, 5, 0), (1, 7, 1), (2, 3, 0)], "w long, users long, batch_id long")
+    J.compact_changelog(log, ["w"], f"{scratch}/short")
+    short = spark.read.parquet(f"{scratch}/short")
+    want = {(r.w, r.users, r.batch_id) for r in J.latest_counts(log, ["w"]).collect()}
+    assert {(r.w, r.users, r.batch_id) for r in J.latest_counts(short, ["w"]).collect()} == want
+    assert short.count() == 2
+
+
+def _until(check, seconds=90):
+    end = time.time() + seconds
+    while not check() and time.time() < end:
+        time.sleep(1)
+    return check()
+
+
+def test_a_log_folder_is_watched_while_files_arrive(spark, scratch):
+    os.makedirs(f"{scratch}/logs")
+    run = J.run_log_folder(spark, f"{scratch}/logs", f"{scratch}/run", console=False, topic_enabled=False)
+    try:
+        assert run.reports is None
+        with open(f"{scratch}/logs/a.log", "w") as out:
+            out.write(json.dumps({"uid": "a", "ts": T}) + "\n")
+        assert _until(lambda: glob.glob(f"{run.changelog}/batch_id=*/*.parquet") and _latest(spark, run) == {0: 1})
+    finally:
+        run.stop()
+
+
+def test_periods_take_late_periods(spark, scratch):
+    _write_all(f"{scratch}/in")
+    source = _source(spark, f"{scratch}/in")
+    with pytest.raises(ValueError):
+        J.run_pipeline(source, f"{scratch}/run", period="day", lateness="1 day")
+    run = J.run_pipeline(source, f"{scratch}/run", period="day", late_periods=1, console=False, quarantine=False, trigger=AVAILABLE_NOW)
+    run.await_termination()
+    counts = J.latest_counts(J.read_changelog(spark, run), ["period_start"]).collect()
+    assert run.quarantine is None and [r.users for r in counts] == [5]

@@ -28,6 +28,7 @@ windows.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,7 @@ from window_uniques.sources.messages import print_values
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
-DEFAULT_TRIGGER = {"processingTime": "200 milliseconds"}
+DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
 # --- streaming transformations ---------------------------------------------
 
@@ -112,6 +113,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that a stream will read before its first file arrives."""
+    p, fs = _hadoop_fs(spark, path)
+    fs.mkdirs(p)
+
+
 def run_folder(spark: SparkSession, root: str, reset: bool = False) -> str:
     """The run folder under ``root``: the latest ``run-NNNN``, or a new one on reset."""
     p, fs = _hadoop_fs(spark, root)
@@ -150,7 +157,7 @@ def fan_out(
     """Write each micro-batch once to every enabled sink.
 
     The batch is persisted, written to the changelog (partition
-    ``batch_id=N``, skipped when a retried batch already committed it),
+    ``batch_id=N``, which appears whole or not at all),
     rendered to report messages for the report sink and the console, then
     unpersisted.
     """
@@ -193,20 +200,49 @@ def count_updates(
 
 
 def write_batch_once(df: DataFrame, path: str, format: str = "parquet", **options) -> bool:
-    """Write one micro-batch's rows to ``path`` unless that batch already committed there.
+    """Write one micro-batch's rows so that ``path`` holds them exactly once.
 
-    A re-executed batch id carries the same rows, so a committed folder (one
-    with ``_SUCCESS``) is left as it is; nothing is ever deleted.  Returns
-    whether rows were written.
+    The rows are written beside ``path``, under a name that readers skip, and take
+    its place when they are complete.  What an interrupted attempt left there is set
+    aside under such a name too; nothing is deleted.  A batch that already committed
+    is left as it is.  Returns whether rows were written.
     """
-    p, fs = _hadoop_fs(df.sparkSession, path)
-    marker = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")
-    if fs.exists(marker):
+    spark = df.sparkSession
+    target, fs = _hadoop_fs(spark, path)
+    of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    if fs.exists(of(target, "_SUCCESS")):
         return False
-    df.write.mode("append").format(format).options(**options).save(path)
+    fresh = of(target.getParent(), f"_attempt-{uuid.uuid4().hex}")
+    df.write.format(format).options(**options).save(fresh.toString())
+    if fs.exists(target):
+        fs.rename(target, of(target.getParent(), f"_partial-{uuid.uuid4().hex}"))
+    if not fs.rename(fresh, target):
+        raise OSError(f"could not commit batch to {path}")
     return True
 
 
+def append_batch(df: DataFrame, path: str) -> None:
+    """Add a micro-batch to a folder that a running stream may be reading.
+
+    A repeated batch adds its frames again, which changes no distinct count.
+    """
+    target, fs = _hadoop_fs(df.sparkSession, path)
+    if not fs.exists(df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS")):
+        df.write.mode("append").parquet(path)
+
+
+def compact_changelog(changelog: DataFrame, keys, path: str) -> None:
+    """Write the current rows of a long changelog to the new folder ``path``.
+
+    Each key keeps its latest revision with its batch id, in few files, so
+    ``latest_counts`` over the result and later batches gives the same values.
+    """
+    keys = list(keys)
+    others = [c for c in changelog.columns if c not in keys]
+    last = changelog.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("_row"))
+    last.select(*keys, "_row.*").write.mode("errorifexists").parquet(path)
+
+
 def _write_report_batch(msgs: DataFrame, sink: ReportSink, batch_id: int) -> None:
     kv = msgs.select("key", "value")
     if sink.format == "kafka":
@@ -242,6 +278,7 @@ def decoded_stream(
     if not decode_once:
         return narrow, []
     path = f"{folder}/decoded"
+    _make_folder(spark, path)
     query = (
         narrow.writeStream.format("parquet")
         .option("path", path)
@@ -271,9 +308,13 @@ def run_pipeline(
     output_mode: str = "update",
     on_malformed: str = "reject",
     decode_once: bool | None = None,
+    late_periods: int | None = None,
 ) -> PipelineRun:
     """Start the counting job over a stream of messages.
 
+    ``lateness`` (a duration) bounds how late frames of a window may come; with
+    ``period``, ``late_periods`` keeps that many earlier periods open instead.
+
     ``measure`` is ``"users"`` (distinct users, the default) or ``"frames"``
     (distinct (uid, second) pairs).  With ``period`` set ('day', 'week',
     'month', 'year') users are counted per calendar period instead of per
@@ -292,12 +333,16 @@ def run_pipeline(
     and follows the source's micro-batches.  With an ``availableNow``
     trigger the decode runs to the end before the others start.
     """
+    if period is not None and lateness is not None:
+        raise ValueError("a period takes late_periods, not lateness")
+    if period is None and late_periods is not None:
+        raise ValueError("late_periods needs a period")
     spark = messages.sparkSession
     _use_rocksdb(spark)
     folder = run_folder(spark, root, reset)
     trig = _trigger_kwargs(trigger)
     if decode_once is None:
-        decode_once = lateness is None
+        decode_once = lateness is None and late_periods is None
     stream, queries = decoded_stream(messages, folder, trig, on_malformed, decode_once)
     rejected = F.col("reject_reason").isNotNull()
     quarantine_path = None
@@ -319,7 +364,7 @@ def run_pipeline(
         counts = stream_window_counts(frames, measure, size, lateness)
         render = R.render_report
     else:
-        counts = stream_period_counts(frames, period, tz, lateness)
+        counts = stream_period_counts(frames, period, tz, late_periods)
         render = _render_period
     if topic_enabled and report_topic is None:
         report_topic = ReportSink("parquet", f"{folder}/reports")
@@ -394,6 +439,7 @@ def run_log_folder(
         options["maxFilesPerTrigger"] = str(max_files_per_trigger)
     lines = read_lines(spark, folder, streaming=True, **options)
     decoded_path = f"{run}/decoded"
+    _make_folder(spark, decoded_path)
     quarantine_path = f"{run}/quarantine"
     frame_schema = "file_path STRING, line_no BIGINT, uid STRING, ts BIGINT"
 
@@ -406,7 +452,7 @@ def run_log_folder(
                 ),
                 f"{quarantine_path}/batch_id={batch_id}",
             )
-            write_batch_once(
+            append_batch(
                 decoded.filter(F.col("reject_reason").isNull()).select("file_path", "line_no", "uid", "ts"),
                 f"{decoded_path}/batch-{batch_id}",
             )
