@@ -99,3 +99,24 @@ def test_models_on_no_history(spark):
     empty = _counts(spark, [])
     assert forecast_next_day(empty).count() == 0
     assert detect_anomalous_minutes(empty).count() == 0
+
+
+def test_forecast_divides_by_the_weeks_that_exist(spark):
+    rows = [(BASE + d * 86400 + m * 60, 100) for d in range(7) for m in (0, 700)]
+    got = {r.forecast_users for r in forecast_next_day(_counts(spark, rows)).collect()}
+    assert got == {0.0, 100.0}
+
+
+def test_a_silent_day_and_an_outage_in_thin_traffic_are_drops(spark):
+    rnd = random.Random(5)
+    rows = [(1000, 1)]  # a stray frame of 1970
+    for d in range(35):
+        for m in range(1440):
+            silent = d == 24 or (d == 30 and 600 <= m < 720)
+            if not silent and (n := rnd.choice([0, 1, 1, 2])):
+                rows.append((BASE + d * 86400 + m * 60, n))
+    drops = {r.window_start for r in detect_anomalous_minutes(_counts(spark, rows)).collect() if r.kind == "drop"}
+    start = dt.datetime(2024, 10, 7)
+    wanted = {start + dt.timedelta(days=24, minutes=m) for m in range(1440)}
+    wanted |= {start + dt.timedelta(days=30, minutes=m) for m in range(600, 720)}
+    assert drops == wanted
