@@ -115,3 +115,23 @@ def test_raw_files_numbered_across_files_in_path_order(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     brute = [v for rel in sorted(files, key=lambda p: p.encode()) for v in files[rel]]
     assert sorted((int(r.key), r.value) for r in keyed) == list(enumerate(brute, start=1))
+
+
+def test_file_names_survive_spaces_and_nested_copies_of_the_root(spark, tmp_path):
+    root = tmp_path / "log files"
+    nested = root / "x" / str(root).lstrip("/")
+    nested.mkdir(parents=True)
+    names = ["y.log", "a b+c%20ü.log"]
+    for folder in (root, nested):
+        for name in names:
+            (folder / name).write_text("1\n2\n3\n")
+    rows = SQ.with_line_numbers(read_lines(spark, str(root))).collect()
+    inner = str(nested.relative_to(root))
+    assert {r.file_path for r in rows} == {*names, *(f"{inner}/{name}" for name in names)}
+    assert all(str(r.line_no) == r.value for r in rows)
+
+
+def test_numbering_does_not_shuffle_lines(spark, tmp_path):
+    (tmp_path / "y.log").write_text("1\n2\n")
+    plan = SQ.with_line_numbers(read_lines(spark, str(tmp_path)))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

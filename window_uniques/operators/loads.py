@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from window_uniques.operators.joins import broadcast_if_small
 
 BUCKET_SECONDS = 3600
 
@@ -44,7 +43,7 @@ def landed_messages(loads: DataFrame, messages: DataFrame) -> DataFrame:
     )
     matched = (
         keyed.withColumn("_bucket", _bucket("timestamp"))
-        .join(broadcast_if_small(runs), ["topic", "_bucket"])
+        .join(runs, ["topic", "_bucket"])
         .filter(F.col("timestamp").between(F.col("started_at"), F.col("finished_at")))
         .select("load_id", "topic", "key", "value", "partition", "offset", "timestamp")
     )
@@ -53,7 +52,7 @@ def landed_messages(loads: DataFrame, messages: DataFrame) -> DataFrame:
 
 def sent_lines(loads: DataFrame, lines: DataFrame) -> DataFrame:
     """What each run sent: every line of its file, key = line number as text."""
-    runs = broadcast_if_small(loads.select("load_id", "file_path", "topic"))
+    runs = loads.select("load_id", "file_path", "topic")
     return lines.join(runs, "file_path").select(
         "load_id", "topic", F.col("line_no").cast("string").alias("key"), "value"
     )

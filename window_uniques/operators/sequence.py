@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from window_uniques.operators.joins import broadcast_if_small
 from window_uniques.session import reliable_checkpoint
 
 
@@ -86,33 +85,22 @@ def positions_within(
 def with_line_numbers(lines: DataFrame) -> DataFrame:
     """Line numbers (from 1) for lines read by ``read_lines``, from split positions.
 
-    Lines keep their read order inside a file split; the row id, taken right
-    after the scan, gives the order within a split, and earlier splits of the
-    same file contribute their line counts.  The row id is only compared
-    within its own split and a retried task re-reads the split in the same
-    order, so no snapshot of the lines is needed.  Call directly on the
-    output of ``read_lines``, before any shuffle.
+    The row id taken right after the scan rises by one from line to line of a
+    file split, so a line's place is its id less the split's first one, plus the
+    lines of the file's earlier splits.  Those come from a table with one row for
+    each split, which every task gets whole; the lines themselves are never
+    shuffled.  Call directly on the output of ``read_lines``.
     """
     ordered = lines.withColumn("_rid", F.monotonically_increasing_id())
-    splits = ordered.groupBy("file_path", "_block_start").agg(F.count(F.lit(1)).alias("_n"))
-    split_base = splits.select(
-        "file_path",
-        "_block_start",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.partitionBy("file_path").orderBy("_block_start").rowsBetween(
-                    Window.unboundedPreceding, -1
-                )
-            ),
-            F.lit(0),
-        ).alias("_base"),
+    splits = ordered.groupBy("file_path", "_block_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
+    earlier = Window.partitionBy("file_path").orderBy("_block_start").rowsBetween(Window.unboundedPreceding, -1)
+    bases = splits.select(
+        "file_path", "_block_start", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_base")
     )
-    in_split = Window.partitionBy("file_path", "_block_start").orderBy("_rid")
     return (
-        ordered.withColumn("_pos", F.row_number().over(in_split))
-        .join(split_base, ["file_path", "_block_start"])
-        .withColumn("line_no", (F.col("_base") + F.col("_pos")).cast("long"))
-        .drop("_rid", "_pos", "_base", "_block_start")
+        ordered.join(F.broadcast(bases), ["file_path", "_block_start"])
+        .withColumn("line_no", (F.col("_base") + F.col("_rid")).cast("long"))
+        .drop("_rid", "_base", "_block_start")
     )
 
 
@@ -125,6 +113,6 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """
     sizes = lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("_lines"))
     offsets = running_offsets(sizes, "file_path", "_lines", "_offset").drop("_lines")
-    return lines.join(broadcast_if_small(offsets), "file_path").select(
+    return lines.join(offsets, "file_path").select(
         (F.col("_offset") + F.col("line_no")).cast("string").alias("key"), "value"
     )

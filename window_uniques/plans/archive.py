@@ -198,7 +198,7 @@ def resend(spark: SparkSession, tables_dir: str, format: str = "kafka", path: st
     """Send again every line that no run delivered, to the run's topic; returns what was sent.
 
     With Kafka the destination topic comes from each row (``topic``
-    column); with a folder the messages land under ``path``.
+    column); with a folder they land in ``<path>/topic=<topic>``.
     """
     missing = resend_missing_lines(spark, tables_dir)
     if format == "kafka":
@@ -206,5 +206,6 @@ def resend(spark: SparkSession, tables_dir: str, format: str = "kafka", path: st
         opts.update(options)
         missing.select("topic", "key", "value").write.format("kafka").options(**opts).save()
     else:
-        write_messages(missing, format, path, mode="errorifexists", **options)
+        sent = missing.select("topic", "key", "value").write.mode("errorifexists").partitionBy("topic")
+        sent.format(format).options(**options).save(path)
     return missing

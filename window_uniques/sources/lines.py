@@ -22,13 +22,13 @@ def strip_line_end(value) -> Column:
     return F.regexp_replace(v, "\r\\z", "")
 
 
-def _relative(path_col: Column, root_path: str) -> Column:
-    """The part of a file URI after the root folder's path."""
-    prefix = root_path.rstrip("/") + "/"
-    return F.when(
-        F.instr(path_col, prefix) > 0,
-        F.substring_index(path_col, prefix, -1),
-    ).otherwise(path_col)
+def _relative(uri: Column, root_path: str) -> Column:
+    """The part of a file's URI after the root folder, or the name of a file that is the root."""
+    root = root_path.rstrip("/")
+    encoded = F.regexp_replace(uri, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    inside = F.substr(path, F.lit(len(root) + 2))
+    return F.when(path.startswith(root + "/"), inside).when(path == root, F.substring_index(path, "/", -1)).otherwise(path)
 
 
 def read_lines(spark: SparkSession, path: str, streaming: bool = False, **options) -> DataFrame:

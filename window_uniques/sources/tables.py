@@ -71,14 +71,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame, max_partitions: int = 512) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that would keep only a few cores busy.
 
     Parquet is split by row group, so a small table written as one row group
     is read by one task, and every expensive per-row step after it (the
     JSON parse) would run on one core.  Only when the scan has fewer than a
     quarter as many partitions as the cluster has cores are its rows dealt
-    round-robin into at most ``max_partitions`` partitions; larger inputs
+    round-robin into one partition a core; larger inputs
     already have enough splits and are returned unchanged, without a
     shuffle.
     """
@@ -89,4 +89,4 @@ def spread(df: DataFrame, max_partitions: int = 512) -> DataFrame:
         return df  # no access to the physical partitioning (e.g. a remote session)
     if partitions * 4 > parallelism:
         return df
-    return df.repartition(min(parallelism, max_partitions))
+    return df.repartition(parallelism)
