@@ -117,7 +117,7 @@ class KeyNetwork:
         return np.maximum(np.concatenate([inside.max(1), around.max(1)], 1), 0), at
 
     def odds(self, x: np.ndarray) -> np.ndarray:
-        parts = [self._pool(x[i : i + 2048])[0] @ self.out + self.shift for i in range(0, len(x), 2048)]
+        parts = [self._pool(x[i : i + 256])[0] @ self.out + self.shift for i in range(0, len(x), 256)]
         return np.concatenate([np.zeros(0), *parts])
 
     def learn(self, x: np.ndarray, y: np.ndarray, passes: int = 12, rate: float = 0.01) -> None:
