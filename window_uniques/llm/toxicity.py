@@ -56,7 +56,7 @@ def fit(labels: np.ndarray, texts: pa.Array) -> np.ndarray:
         buckets, stops = _buckets(words), _sentence_ends(words)
         for a, b in zip(words.first[:-1], words.first[1:], strict=True):
             sentence = np.concatenate([[0], np.cumsum(stops[a:b])[:-1]]).astype(np.int64)[: b - a]
-            encoded.append((buckets[a:b].ravel(), np.repeat(sentence, buckets.shape[1])))
+            encoded.append((buckets[a:b].ravel().astype(np.int32), np.repeat(sentence.astype(np.int32), buckets.shape[1])))
             spread[np.unique(encoded[-1][0])] += 1
     known = spread >= LEAST_TEXTS
     known[0] = False
