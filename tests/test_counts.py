@@ -179,6 +179,33 @@ def test_distinct_counts_pre_aggregate_before_every_shuffle(spark):
     assert got[0] == 1 + len({i for i in range(6000) if i % 600 < 60})
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_window_measures_shuffle_three_times(spark):
+    rows = [("a", 5, "t", 0, 1), ("a", 5, "t", 0, 1), ("a", 5, "t", 0, 2), ("b", 6, "t", 1, 1), ("b", 61, "t", 1, 2)]
+    measures = C.window_measures(spark.createDataFrame(rows, "uid string, ts long, topic string, partition int, offset long"))
+    assert _plan(measures).count("Exchange hashpartitioning") == 3
+    assert sorted((r.rows, r.frames, r.users) for r in measures.collect()) == [(1, 1, 1), (3, 2, 2)]
+
+
+def test_periods_reduce_frames_before_copying_them(spark):
+    frames = spark.createDataFrame([("a", 5), ("a", 6), ("b", 90_000)], "uid string, ts long")
+    for df in (C.distinct_users_per_periods(frames), C.users_at_all_granularities(frames)):
+        plan = _plan(df)
+        assert "HashAggregate" in plan[plan.index("Generate explode"):]
+
+
+def test_repeated_messages_are_dropped_without_a_sort(spark):
+    from window_uniques.operators.frames import distinct_messages
+
+    rows = [("k", "v", "t", 0, 1), ("k", "v", "t", 0, 1), (None, None, "t", 0, 2), (None, None, "t", 0, 2), ("k", "v", "t", 1, 1)]
+    once = distinct_messages(spark.createDataFrame(rows, "key string, value string, topic string, partition int, offset long"))
+    assert "Sort" not in _plan(once)
+    assert once.count() == 3
+
+
 def test_calendar_jobs_on_no_frames(spark):
     from window_uniques.operators import activity as A
 

@@ -83,10 +83,15 @@ def window_measures(frames: DataFrame, size="60 seconds") -> DataFrame:
 
     Three nested pre-aggregations instead of three distinct aggregates: the
     message level collapses export repeats, the frame level counts messages
-    per (uid, second), the user level counts frames per uid.
+    per (uid, second), the user level counts frames per uid.  Rows are
+    partitioned by frame from the start, so the first two levels share a shuffle.
     """
     w = tumble(frames, size)
-    per_message = w.select("window_start", "uid", "ts", "topic", "partition", "offset").dropDuplicates()
+    per_message = (
+        w.select("window_start", "uid", "ts", "topic", "partition", "offset")
+        .repartition("window_start", "uid", "ts")
+        .dropDuplicates()
+    )
     per_frame = per_message.groupBy("window_start", "uid", "ts").agg(F.count(F.lit(1)).alias("_m"))
     per_user = per_frame.groupBy("window_start", "uid").agg(
         F.sum("_m").alias("_m"), F.count(F.lit(1)).alias("_f")
@@ -115,12 +120,11 @@ def distinct_users_per_period(
 def distinct_users_per_periods(frames: DataFrame, periods=TM.PERIODS, tz: str = "UTC") -> DataFrame:
     """Distinct users for several period kinds in one pass over the frames.
 
-    Each frame is tagged with its start in every period kind; the dedup on
-    (period, period_start, uid) is aggregated partially, so the fan-out is
-    collapsed map-side before the shuffle.
+    Frames are reduced to distinct (uid, day) pairs first; only those are
+    tagged with their start in every period kind.
     """
-    day = TM.local_date(F.col("ts"), tz)
-    tagged = frames.select(
+    day = F.col("_day")
+    tagged = frames.select("uid", TM.local_date(F.col("ts"), tz).alias("_day")).dropDuplicates().select(
         "uid",
         F.explode(
             F.array(
@@ -135,9 +139,13 @@ def distinct_users_per_periods(frames: DataFrame, periods=TM.PERIODS, tz: str =
 
 
 def users_at_all_granularities(frames: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Minute, day, week, month and year counts, with TIMESTAMP period starts."""
-    day = TM.local_date(F.col("ts"), tz)
-    minute = F.timestamp_seconds(TM.window_start_seconds(F.col("ts"), 60))
+    """Minute, day, week, month and year counts, with TIMESTAMP period starts.
+
+    Frames are reduced to distinct (uid, minute, day) rows before they are copied
+    for every period kind; the day is kept because a zone's midnight may fall
+    inside a minute.
+    """
+    day, minute = F.col("_day"), F.timestamp_seconds("_minute")
     kinds = [F.struct(F.lit("minute").alias("period"), minute.alias("period_start"))] + [
         F.struct(
             F.lit(p).alias("period"),
@@ -145,7 +153,12 @@ def users_at_all_granularities(frames: DataFrame, tz: str = "UTC") -> DataFrame:
         )
         for p in TM.PERIODS
     ]
-    tagged = frames.select("uid", F.explode(F.array(*kinds)).alias("_p")).select(
+    seen = frames.select(
+        "uid",
+        TM.window_start_seconds(F.col("ts"), 60).alias("_minute"),
+        TM.local_date(F.col("ts"), tz).alias("_day"),
+    ).dropDuplicates()
+    tagged = seen.select("uid", F.explode(F.array(*kinds)).alias("_p")).select(
         "_p.period", "_p.period_start", "uid"
     )
     return distinct_count(tagged, ["period", "period_start"], ["uid"], "users")

@@ -100,9 +100,13 @@ def valid_frames(messages: DataFrame, value: str = "value") -> DataFrame:
     return with_event_time(valid.drop("reject_reason"))
 
 
-def distinct_messages(messages: DataFrame, id_columns=MESSAGE_ID) -> DataFrame:
-    """One row per message id; a topic export may deliver a message twice."""
-    return messages.dropDuplicates(list(id_columns))
+def distinct_messages(messages: DataFrame) -> DataFrame:
+    """One row per message; a topic export may deliver a message twice.
+
+    Rows with the same message id are copies, equal in every column.  Comparing all
+    columns lets Spark aggregate by hashing instead of sorting the topic.
+    """
+    return messages.dropDuplicates()
 
 
 def dedup_frames(frames: DataFrame, order_by=("timestamp", "partition", "offset")) -> DataFrame:
