@@ -9,6 +9,7 @@ import pytest
 
 from tests.conftest import sorted_rows
 from window_uniques.plans import archive, archive_sql, legacy, topic, topic_sql
+from window_uniques.streaming import topic_archive
 
 PAIRS = [
     (topic.read_topic_messages, topic_sql.READ_TOPIC_MESSAGES),
@@ -59,6 +60,9 @@ PAIRS = [
     (legacy.reconcile_legacy_counts, archive_sql.RECONCILE_LEGACY_COUNTS),
     (legacy.legacy_drift_per_day, archive_sql.LEGACY_DRIFT_PER_DAY),
     (topic.uid_variants, topic_sql.UID_VARIANTS),
+    (topic.user_retention_by_week, topic_sql.USER_RETENTION_BY_WEEK),
+    (archive.load_impact_per_day, archive_sql.LOAD_IMPACT_PER_DAY),
+    (topic_archive.archive_topic_by_day, topic_sql.ARCHIVE_TOPIC_BY_DAY),
 ]
 
 TABLES = ("frame_messages", "log_lines", "loads", "legacy_reports")

@@ -226,3 +226,22 @@ def uid_variants(frames: DataFrame) -> DataFrame:
     )
     spellings = F.count(F.lit(1)).over(Window.partitionBy("canonical"))
     return per_spelling.withColumn("_n", spellings).filter(F.col("_n") > 1).drop("_n")
+
+
+def user_retention_by_week(frames: DataFrame) -> DataFrame:
+    """Per cohort (users first seen in one Monday week) and week, how many were active.
+
+    Frames are reduced to the weeks of each user first; a user's list of weeks is as
+    long as the calendar at most, however many frames they sent.
+    """
+    week = TM.period_start_date(TM.utc_date(F.col("ts")), "week")
+    per_user = frames.select("uid", week.alias("week")).groupBy("uid").agg(F.collect_set("week").alias("_weeks"))
+    active = (
+        per_user.select(F.array_min("_weeks").alias("cohort_week"), F.explode("_weeks").alias("week"))
+        .groupBy("cohort_week", "week")
+        .agg(F.count(F.lit(1)).alias("active_users"))
+    )
+    first = F.max(F.when(F.col("week") == F.col("cohort_week"), F.col("active_users")))
+    return active.select(
+        "cohort_week", "week", first.over(Window.partitionBy("cohort_week")).alias("cohort_users"), "active_users"
+    )

@@ -16,9 +16,11 @@ buckets, which a shuffle join would send to a few tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from window_uniques.functions import time as TM
+from window_uniques.session import reliable_checkpoint
 
 BUCKET_SECONDS = 3600
 
@@ -122,3 +124,52 @@ def resend_missing_lines(loads: DataFrame, lines: DataFrame, messages: DataFrame
     return report.join(loads.select("load_id", "topic"), "load_id").select(
         "load_id", "topic", "key", "value"
     )
+
+
+def load_impact_per_day(loads: DataFrame, frames: DataFrame) -> DataFrame:
+    """Distinct users per run and event day before the run and with its frames, where it added any.
+
+    ``frames(topic, key, timestamp, uid, ts)`` are valid frames; those with a key came
+    from the loader.  Each (topic, day, user) is reduced to the first arrival of any
+    frame and of a loaded one.  A run added a user to a day exactly if the first arrival
+    lies within the run and a loaded one came before the run ended.
+
+    The users before a run are a running total over hours of arrival, plus those that
+    arrived earlier in the hour in which the run started.
+    """
+    loaded = F.when(F.col("key").isNotNull(), F.col("timestamp"))
+    arrivals = reliable_checkpoint(
+        frames.select("topic", "uid", "timestamp", loaded.alias("_loaded"), TM.utc_date(F.col("ts")).alias("day"))
+        .groupBy("topic", "day", "uid")
+        .agg(F.min("timestamp").alias("first_at"), F.min("_loaded").alias("loaded_at"))
+        .select("topic", "day", "first_at", "loaded_at", _bucket("first_at").alias("_bucket"))
+    )
+    runs = loads.select("load_id", "topic", "started_at", "finished_at").distinct()
+    hours = F.explode(F.sequence(_bucket("started_at"), _bucket("finished_at")))
+    added = (
+        arrivals.filter(F.col("loaded_at").isNotNull())
+        .join(runs.withColumn("_bucket", hours), ["topic", "_bucket"])
+        .filter(F.col("first_at").between(F.col("started_at"), F.col("finished_at")))
+        .filter(F.col("loaded_at") <= F.col("finished_at"))
+        .groupBy("load_id", "topic", "day", "started_at")
+        .agg(F.count(F.lit(1)).alias("_added"))
+        .withColumn("_bucket", _bucket("started_at"))
+    )
+    added = reliable_checkpoint(added)
+    per_hour = arrivals.groupBy("topic", "day", "_bucket").agg(F.count(F.lit(1)).alias("_users"))
+    earlier = Window.partitionBy("topic", "day").orderBy("_bucket").rangeBetween(Window.unboundedPreceding, -1)
+    totals = (
+        added.unionByName(per_hour, allowMissingColumns=True)
+        .withColumn("_before", F.coalesce(F.sum("_users").over(earlier), F.lit(0)))
+        .filter(F.col("load_id").isNotNull())
+    )
+    same_hour = (
+        arrivals.join(added.select("load_id", "topic", "day", "started_at", "_bucket"), ["topic", "day", "_bucket"])
+        .filter(F.col("first_at") < F.col("started_at"))
+        .groupBy("load_id", "day")
+        .agg(F.count(F.lit(1)).alias("_same_hour"))
+    )
+    before = F.col("_before") + F.coalesce(F.col("_same_hour"), F.lit(0))
+    return totals.join(same_hour, ["load_id", "day"], "left").select(
+        "load_id", "day", before.alias("users_before"), (before + F.col("_added")).alias("users_after")
+    )

@@ -123,6 +123,12 @@ def resend_missing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LD.resend_missing_lines(*_load_inputs(spark, tables_dir))
 
 
+def load_impact_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per loader run and event day whose distinct users it raised: the counts before and after."""
+    messages = read_table(spark, tables_dir, "frame_messages").select("topic", "key", "value", "timestamp")
+    return LD.load_impact_per_day(read_table(spark, tables_dir, "loads"), _line_frames(spread(messages)))
+
+
 def _load_inputs(spark: SparkSession, tables_dir: str):
     return (
         read_table(spark, tables_dir, "loads"),

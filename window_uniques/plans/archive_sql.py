@@ -152,3 +152,15 @@ SELECT CAST(window_start AS DATE) AS day, count(*) AS windows, count(*) FILTER (
        max(abs(legacy_users - recount_users)) AS max_abs_diff, sum(abs(legacy_users - recount_users)) AS total_abs_diff
 FROM ({RECONCILE_LEGACY_COUNTS}) GROUP BY 1
 """
+
+LOAD_IMPACT_PER_DAY = f"""
+WITH frames AS (SELECT *, CAST(make_timestamp(ts * 1000000) AS DATE) AS day
+                FROM ({DECODED_MESSAGES}) WHERE reject_reason IS NULL),
+runs AS (SELECT DISTINCT load_id, topic, started_at, finished_at FROM loads)
+SELECT load_id, day,
+       count(DISTINCT uid) FILTER (WHERE timestamp < started_at) AS users_before,
+       count(DISTINCT uid) AS users_after
+FROM runs JOIN frames USING (topic)
+WHERE timestamp < started_at OR (key IS NOT NULL AND timestamp <= finished_at)
+GROUP BY 1, 2 HAVING users_after > users_before
+"""

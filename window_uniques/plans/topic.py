@@ -34,6 +34,11 @@ def _valid(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
     return valid.drop("reject_reason", "value")
 
 
+def topic_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``uid`` and ``ts`` of every valid frame; repeated messages are kept."""
+    return _valid(spark, tables_dir).select("uid", "ts")
+
+
 def _valid_messages(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
     """Valid frames, one row per distinct message."""
     return FR.distinct_messages(_valid(spark, tables_dir, *ID, *extra))
@@ -224,6 +229,11 @@ def cumulative_users_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.cumulative_users_per_day(_valid(spark, tables_dir))
 
 
+def user_retention_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each week's first-time users are active in that week and every later one."""
+    return A.user_retention_by_week(_valid(spark, tables_dir))
+
+
 def quiet_minutes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day from the first to the last, minutes with and without frames."""
     return A.quiet_minutes_per_day(users_per_minute(spark, tables_dir))

@@ -145,6 +145,14 @@ first AS (SELECT uid, min({_DAY}) AS day FROM v GROUP BY uid)
 SELECT days.day, (SELECT count(*) FROM first WHERE first.day <= days.day) AS users_to_date FROM days
 """
 
+USER_RETENTION_BY_WEEK = _D + f"""
+, seen AS (SELECT DISTINCT uid, CAST(date_trunc('week', {_DAY}) AS DATE) AS week FROM v),
+cohorts AS (SELECT uid, min(week) AS cohort_week FROM seen GROUP BY uid),
+sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM cohorts GROUP BY 1)
+SELECT cohort_week, week, any_value(cohort_users) AS cohort_users, count(*) AS active_users
+FROM seen JOIN cohorts USING (uid) JOIN sizes USING (cohort_week) GROUP BY 1, 2
+"""
+
 QUIET_MINUTES_PER_DAY = _UPM + """
 , act AS (SELECT CAST(window_start AS DATE) AS day, count(*) AS active_minutes FROM upm GROUP BY 1),
 cal AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM act)
@@ -160,6 +168,11 @@ SELECT {_DAY} AS day, count(*) AS messages,
 FROM (SELECT *, epoch_us(timestamp) / 1e6 - ts AS delay FROM v) GROUP BY 1
 """
 
+ARCHIVE_TOPIC_BY_DAY = _D + f"""
+SELECT {_DAY} AS day, count(*) AS lines, count(DISTINCT uid) AS users, min(ts) AS first_ts, max(ts) AS last_ts
+FROM v GROUP BY 1
+"""
+
 DUPLICATE_FRAMES_PER_DAY = _D + f"""
 SELECT {_DAY} AS day, count(*) AS messages, count(DISTINCT (uid, ts)) AS frames,
        count(*) - count(DISTINCT (uid, ts)) AS repeats

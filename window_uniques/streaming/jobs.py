@@ -199,7 +199,7 @@ def count_updates(
     )
 
 
-def write_batch_once(df: DataFrame, path: str, format: str = "parquet", **options) -> bool:
+def write_batch_once(df: DataFrame, path: str, format: str = "parquet", partition_by=(), **options) -> bool:
     """Write one micro-batch's rows so that ``path`` holds them exactly once.
 
     The rows are written beside ``path``, under a name that readers skip, and take
@@ -213,7 +213,7 @@ def write_batch_once(df: DataFrame, path: str, format: str = "parquet", **option
     if fs.exists(of(target, "_SUCCESS")):
         return False
     fresh = of(target.getParent(), f"_attempt-{uuid.uuid4().hex}")
-    df.write.format(format).options(**options).save(fresh.toString())
+    df.write.format(format).partitionBy(*partition_by).options(**options).save(fresh.toString())
     if fs.exists(target):
         fs.rename(target, of(target.getParent(), f"_partial-{uuid.uuid4().hex}"))
     if not fs.rename(fresh, target):
