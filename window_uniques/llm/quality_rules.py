@@ -41,6 +41,8 @@ MOST_DISTANCE = 30.9
 #: Groups with fewer texts are judged together.
 LEAST_GROUP = 200
 STEPS = 3
+#: Parts that each group's rows are dealt into where they meet the group's figures.
+SPREAD = 64
 
 
 def _let(value: Column, body) -> Column:
@@ -112,10 +114,17 @@ def _factored(moments: DataFrame) -> DataFrame:
     return moments.drop(*(f"v_{a}_{b}" for i, a in enumerate(names) for b in names[: i + 1]))
 
 
+def _join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Add the columns of ``groups``, one row for each ``key``, with a large group's rows spread over many tasks."""
+    spread = rows.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD)).cast("int"))
+    copies = groups.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return spread.join(copies, [key, "_part"]).drop("_part")
+
+
 def _distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     """Add each row's squared Mahalanobis distance from its group's estimate."""
     names = list(FEATURES)
-    joined = rows.join(estimates, "peers")
+    joined = _join_groups(rows, estimates, "peers")
     for i, a in enumerate(names):
         ahead = sum((F.col(f"l_{a}_{b}") * F.col(f"z_{b}") for b in names[:i]), F.lit(0.0))
         joined = joined.withColumn(f"z_{a}", (F.col(a) - F.col(f"m_{a}") - ahead) / F.col(f"l_{a}_{a}"))
@@ -135,7 +144,7 @@ def _robust_estimates(rows: DataFrame) -> DataFrame:
     for _ in range(STEPS):
         placed = _distances(rows, reliable_checkpoint(_factored(estimates)))
         edge = placed.groupBy("peers").agg(F.percentile_approx("distance", F.lit(CORE), F.lit(1000)).alias("edge"))
-        core = placed.join(edge, "peers").where("distance <= edge")
+        core = _join_groups(placed, edge, "peers").where("distance <= edge")
         estimates = core.groupBy("peers").agg(
             *(F.avg(a).alias(f"m_{a}") for a in names), *(F.covar_pop(a, b).alias(f"v_{a}_{b}") for a, b in pairs)
         )
@@ -161,7 +170,7 @@ def judge_texts(docs: DataFrame) -> DataFrame:
     named = F.xxhash64(F.to_json(F.struct("lang", "source")))
     candidates = rows.where("not base_failed").withColumn("own", named)
     sizes = candidates.groupBy("own").agg(F.when(F.count("*") >= LEAST_GROUP, F.col("own")).otherwise(F.lit(0)).alias("peers"))
-    candidates = candidates.join(sizes, "own").drop("own").withColumns(_features())
+    candidates = _join_groups(candidates, sizes, "own").drop("own").withColumns(_features())
     judged = _distances(candidates, _robust_estimates(candidates))
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     out = judged.select(*columns, "distance", (F.col("distance") <= MOST_DISTANCE).alias("kept"))
