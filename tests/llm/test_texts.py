@@ -105,8 +105,8 @@ def test_similar_groups_match_all_pairs(spark, chunk):
     assert _sorted(map(tuple, got)) == _sorted(want)
 
 
-def test_repeated_windows_match_brute_force(spark):
-    rows = _texts() + [(200, "a b c " * 14), (201, " ".join(map(str, range(35)))), (202, "x " + " ".join(map(str, range(35))))]
+def _without_repeats(rows):
+    """What ``remove_repeats`` should return, by counting every window."""
     texts = [(i, WORD.findall(t or "")) for i, t in rows]
     seen = Counter(tuple(w[k : k + 35]) for _, w in texts for k in range(len(w) - 34))
     want = []
@@ -116,8 +116,21 @@ def test_repeated_windows_match_brute_force(spark):
             if seen[tuple(w[k : k + 35])] > 1:
                 keep[k : k + 35] = [False] * 35
         want.append((i, len(w), len(w) - sum(keep), " ".join(x for x, k in zip(w, keep, strict=True) if k)))
-    got = remove_repeats(_frame(spark, rows)).select("doc_id", "n_words", "n_removed", "text").collect()
-    assert _sorted(map(tuple, got)) == _sorted(want)
+    return _sorted(want)
+
+
+def test_repeated_windows_match_brute_force(spark):
+    rows = _texts() + [(200, "a b c " * 14), (201, " ".join(map(str, range(35)))), (202, "x " + " ".join(map(str, range(35))))]
+    assert _sorted(map(tuple, remove_repeats(_frame(spark, rows)).collect())) == _without_repeats(rows)
+
+
+def test_texts_with_swapped_inner_words_are_no_repeats(spark):
+    rnd, rows = random.Random(6), []
+    for i in range(0, 400, 2):
+        own = [f"w{rnd.randrange(10**6)}" for _ in range(rnd.choice([35, 36, 50]))]
+        at = rnd.randrange(1, len(own) - 2)
+        rows += [(i, " ".join(own)), (i + 1, " ".join([*own[:at], own[at + 1], own[at], *own[at + 2 :]]))]
+    assert _sorted(map(tuple, remove_repeats(_frame(spark, rows)).collect())) == _without_repeats(rows)
 
 
 def test_quality_statistics_and_outliers(spark):

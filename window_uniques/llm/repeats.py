@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from window_uniques.llm.blocks import block_words, count_by_key, deal, distinct, key_totals, pack, unpack, with_totals
-from window_uniques.llm.words import Words, mix, runs, text_bytes
+from window_uniques.llm.words import Words, mix, runs, spans, text_bytes
 
 WINDOW = 35
 ANCHOR = 8
@@ -96,9 +96,7 @@ def _fragments(window: int):
             often = (named > 0) & (totals[at, 0] > 1)
         starts = np.flatnonzero(often & ~(np.concatenate([[False], often[:-1]]) & (named == np.concatenate([named[:1], named[:-1]]))))
         stops = np.flatnonzero(often & ~(np.concatenate([often[1:], [False]]) & (named == np.concatenate([named[1:], named[-1:]])))) + window
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(words.hashes + np.uint64(7)), dtype=np.uint64)])
-        order = words.hashes[starts] * np.uint64(3) + words.hashes[stops - 1] * np.uint64(5) + (stops - starts).astype(np.uint64)
-        same = mix(mix(sums[stops] - sums[starts]) + order) if len(starts) else np.zeros(0, np.uint64)
+        same = spans(words.hashes, starts, stops)
         _, pick, weight = np.unique(same, return_index=True, return_counts=True) if len(same) else (None, np.zeros(0, np.int64), np.zeros(0, np.int64))
         starts, stops, owner = starts[pick], stops[pick], (named[starts[pick]] >> np.uint64(12)).astype(np.int64) % n
         out = []

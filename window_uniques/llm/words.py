@@ -149,6 +149,13 @@ def runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(total[at]), at
 
 
+def spans(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hash the word runs ``starts[i]:stops[i]`` of any length, by their words and the words' order."""
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(mix(hashes + np.uint64(7)) * _powers(_BASE, len(hashes)), dtype=np.uint64, out=total[1:])
+    return mix((total[stops] - total[starts]) * _powers(_UNBASE, len(hashes) + 1)[starts] + (stops - starts).astype(np.uint64))
+
+
 def pieces(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:
     """Cut an array into slices of about ``most_bytes``; a longer text stands alone."""
     _, bounds = text_bytes(texts)
