@@ -11,11 +11,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from window_uniques.llm.blocks import deal
 from window_uniques.llm.jaccard_join import similar_groups
 from window_uniques.llm.lm_scores import COUNTED, HELD_OUT, SCORED, score_texts
 from window_uniques.llm.quality_rules import judge_texts
 from window_uniques.llm.quality_scores import document_quality_scores, score_quality
-from window_uniques.llm.repeats import remove_repeats
+from window_uniques.llm.repeats import GROUP_BYTES, fragment_groups, remove_repeats
 from window_uniques.llm.secrets import LEARNED, find_secrets, surroundings
 from window_uniques.llm.toxicity import score_toxicity
 
@@ -119,9 +120,21 @@ def _without_repeats(rows):
     return _sorted(want)
 
 
-def test_repeated_windows_match_brute_force(spark):
+@pytest.mark.parametrize("group_bytes", [GROUP_BYTES, 2_000])
+def test_repeated_windows_match_brute_force(spark, group_bytes):
     rows = _texts() + [(200, "a b c " * 14), (201, " ".join(map(str, range(35)))), (202, "x " + " ".join(map(str, range(35))))]
-    assert _sorted(map(tuple, remove_repeats(_frame(spark, rows)).collect())) == _without_repeats(rows)
+    assert _sorted(map(tuple, remove_repeats(_frame(spark, rows), group_bytes=group_bytes).collect())) == _without_repeats(rows)
+
+
+def test_surroundings_of_a_common_phrase_are_dealt_to_many_tasks(spark):
+    rnd = random.Random(7)
+    phrase = " ".join(f"common{i}" for i in range(12))
+    own = lambda: " ".join(f"w{rnd.randrange(10**6)}" for _ in range(40))
+    texts = _frame(spark, [(i, f"{own()} {phrase} {own()}") for i in range(2_000)])
+    blocks = deal(texts.select("doc_id", "text"), block_bytes=100_000)
+    held = F.sum(F.length("words") + F.length("leaves")).alias("held")
+    sizes = [r.held for r in fragment_groups(blocks, group_bytes=20_000).groupBy("owner").agg(held).collect()]
+    assert len(sizes) > 5 and max(sizes) < 3 * sum(sizes) / len(sizes)
 
 
 def test_texts_with_swapped_inner_words_are_no_repeats(spark):

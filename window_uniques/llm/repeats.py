@@ -11,6 +11,10 @@ corpus's suffix tree, which is built in parts:
 2. Neighbouring windows with the same repeated anchor travel as one fragment of
    text to the task that owns the anchor.  A block sends equal fragments once, with
    their number, so a passage found in a third of all texts stays small.
+   An anchor whose fragments could exceed ``GROUP_BYTES`` is split further: there the
+   prefix that names a group grows from the anchor to all words of the window, so
+   each of its windows is a leaf by itself.  Leaves travel as hashes, once a block,
+   to the tasks that own them, so no task holds all that surrounds a common phrase.
 3. Each task builds the subtree of its fragments' suffixes by doubling prefixes:
    nodes at depth 1, 2, 4, ... 32 and 35 words.  Suffixes that are alone below a
    prefix drop out, and the rest splits further, so memory follows what still repeats.
@@ -29,6 +33,8 @@ from window_uniques.llm.words import Words, mix, runs, spans, text_bytes
 
 WINDOW = 35
 ANCHOR = 8
+#: Fragments that one anchor may bring to a task; the windows of larger groups are dealt one by one.
+GROUP_BYTES = 2 << 20
 
 
 def _slide(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -84,32 +90,43 @@ def repeated_windows(hashes: np.ndarray, first: np.ndarray, weights: np.ndarray,
     return live
 
 
-def _fragments(window: int):
+def _fragments(window: int, group_bytes: int):
+    most = max(1, group_bytes // (8 * (2 * window - ANCHOR)))
+
     def cut(rows: pa.Table, totals: np.ndarray, _) -> pa.Table:
         """Distinct runs of windows that name the same repeated anchor, by the task that owns it."""
         words, n = block_words(rows["text"]), rows["blocks"][0].as_py()
         named, hashes, chosen = _anchors(words, window)
         keys = distinct(hashes[chosen] >> np.uint64(12))
-        often = np.zeros(len(named), bool)
+        often, crowded = np.zeros(len(named), bool), np.zeros(len(named), bool)
         if len(keys):
             at = np.minimum(np.searchsorted(keys, named >> np.uint64(12)), len(keys) - 1)
-            often = (named > 0) & (totals[at, 0] > 1)
+            crowded = (named > 0) & (totals[at, 0] > most)
+            often = (named > 0) & (totals[at, 0] > 1) & ~crowded
         starts = np.flatnonzero(often & ~(np.concatenate([[False], often[:-1]]) & (named == np.concatenate([named[:1], named[:-1]]))))
         stops = np.flatnonzero(often & ~(np.concatenate([often[1:], [False]]) & (named == np.concatenate([named[1:], named[-1:]])))) + window
         same = spans(words.hashes, starts, stops)
         _, pick, weight = np.unique(same, return_index=True, return_counts=True) if len(same) else (None, np.zeros(0, np.int64), np.zeros(0, np.int64))
         starts, stops, owner = starts[pick], stops[pick], (named[starts[pick]] >> np.uint64(12)).astype(np.int64) % n
+        leaves, leaf_owner = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        if crowded.any():
+            at = np.flatnonzero(crowded)
+            found, times = count_by_key(runs(words, window)[0][np.searchsorted(np.flatnonzero(named), at)])
+            leaves = np.repeat(found, np.minimum(times, 2))
+            leaf_owner = (leaves >> np.uint64(12)).astype(np.int64) % n
+            order = np.argsort(leaf_owner, kind="stable")
+            leaves, leaf_owner = leaves[order], leaf_owner[order]
         out = []
-        for task in np.unique(owner).tolist():
+        for task in np.union1d(owner, leaf_owner).tolist():
             own = owner == task
             sizes = (stops - starts)[own]
             offset = np.repeat(starts[own] - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes)
             text = words.hashes[np.arange(sizes.sum()) + offset]
-            out.append((task, len(sizes), pack(sizes.astype(np.uint32)), pack(weight[own].astype(np.uint32)), text.tobytes()))
+            out.append((task, len(sizes), pack(sizes.astype(np.uint32)), pack(weight[own].astype(np.uint32)), text.tobytes(), leaves[slice(*np.searchsorted(leaf_owner, [task, task + 1]))].tobytes()))
         block = rows["block"][0].as_py()
-        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
         columns = [pa.array([r[k] for r in out], kind) for k, kind in enumerate(kinds)]
-        return pa.table([pa.array([block] * len(out), pa.int64()), *columns], names=["block", "owner", "n", "sizes", "weights", "words"])
+        return pa.table([pa.array([block] * len(out), pa.int64()), *columns], names=["block", "owner", "n", "sizes", "weights", "words", "leaves"])
 
     return cut
 
@@ -122,12 +139,15 @@ def _subtree(window: int):
         weights = np.concatenate([unpack(x.as_py(), n, np.uint32) for x, n in zip(table["weights"], counts, strict=True)])
         hashes = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in table["words"]])
         first = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+        leaves = [np.frombuffer(x.as_py(), np.uint64) for x in table["leaves"]]
+        known, times = count_by_key(np.concatenate(leaves))
+        again = known[times > 1]
         found = repeated_windows(hashes, first, weights.astype(np.int64), window)
         none = np.zeros(0, np.int64)
         keys, at = runs(Words(none, none, none, none, first, hashes), window)
         keys = keys[np.searchsorted(at, found)]
         cuts = np.searchsorted(found, np.concatenate([[0], np.cumsum([s.sum() for s in sizes])]))
-        sent = [distinct(keys[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        sent = [distinct(np.concatenate([keys[a:b], np.intersect1d(own, again)])) for a, b, own in zip(cuts[:-1], cuts[1:], leaves, strict=True)]
         return pa.table({"block": table["block"], "n": pa.array([len(s) for s in sent], pa.int64()), "windows": pa.array([s.tobytes() for s in sent], pa.binary())})
 
     return grow
@@ -159,7 +179,18 @@ def _strip(window: int):
     return strip
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def fragment_groups(blocks: DataFrame, window: int = WINDOW, group_bytes: int = GROUP_BYTES) -> DataFrame:
+    """What each block sends to each ``owner``: fragments of text, and leaves of the anchors too common for one task."""
+
+    def emit(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        _, hashes, chosen = _anchors(block_words(table["text"]), window)
+        return count_by_key(hashes[chosen] >> np.uint64(12) << np.uint64(12))
+
+    cut = "block long, owner long, n long, sizes binary, weights binary, words binary, leaves binary"
+    return with_totals(blocks, key_totals(blocks, emit), _fragments(window, group_bytes), cut)
+
+
+def remove_repeats(docs: DataFrame, window: int = WINDOW, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Drop all words of ``docs(doc_id, text)`` that lie in a repeated window.
 
     Returns ``doc_id, n_words, n_removed, text`` for every row; ``text`` has the
@@ -170,13 +201,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     if window < ANCHOR:
         raise ValueError(f"a window needs at least {ANCHOR} words")
     blocks = deal(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")))
-
-    def emit(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        _, hashes, chosen = _anchors(block_words(table["text"]), window)
-        return count_by_key(hashes[chosen] >> np.uint64(12) << np.uint64(12))
-
-    cut = "block long, owner long, n long, sizes binary, weights binary, words binary"
-    fragments = with_totals(blocks, key_totals(blocks, emit), _fragments(window), cut)
+    fragments = fragment_groups(blocks, window, group_bytes)
     found = fragments.groupBy("owner").applyInArrow(_subtree(window), "block long, n long, windows binary")
     done = blocks.groupBy("block").cogroup(found.where("n > 0").groupBy("block"))
     return done.applyInArrow(_strip(window), "doc_id long, n_words long, n_removed long, text string")
