@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from window_uniques.llm.jaccard_join import similar_groups
@@ -50,14 +50,18 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies; those without an id come last."""
-    late = F.lit(1 << 62) + F.pmod(_row_key(), F.lit(1 << 61))
-    keyed = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), late))
-    groups = reliable_checkpoint(similar_groups(keyed.select(F.col("_id").alias("doc_id"), "text")))
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_id"))
-    repeated = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_id")).count().where("count > 1").select("_id")
-    once = F.row_number().over(Window.partitionBy("_id").orderBy("n_chars"))
-    one_each = keyed.join(_keys(repeated), "_id", "left_semi").withColumn("_n", once).where("_n = 1").drop("_n")
-    return keyed.join(_keys(copies.union(repeated)), "_id", "left_anti").unionByName(one_each).drop("_id")
+    keyed = docs.withColumn("_row", _row_key())
+    groups = reliable_checkpoint(similar_groups(keyed.select(F.col("_row").alias("doc_id"), "text")))
+    several = groups.groupBy("component_id").count().where("count > 1").select("component_id")
+    members = groups.join(_keys(several), "component_id", "left_semi").select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    named = reliable_checkpoint(keyed.select("_row", "doc_id").distinct().join(members, "_row"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = reliable_checkpoint(named.groupBy("component_id").agg(F.min(order)["_row"].alias("_row")).select("_row"))
+    repeated = groups.groupBy(F.col("doc_id").alias("_row")).count().where("count > 1").select("_row")
+    again = reliable_checkpoint(repeated.join(first, "_row", "left_semi"))
+    left_out = named.select("_row").join(first, "_row", "left_anti").union(again)
+    one_each = keyed.join(_keys(again), "_row", "left_semi").dropDuplicates(["_row"])
+    return keyed.join(_keys(left_out), "_row", "left_anti").unionByName(one_each).drop("_row")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -87,6 +87,15 @@ def test_packing_keeps_every_token_and_the_mixture(spark):
     assert (abs(each - share) < 0.15).all()
 
 
+def test_different_texts_under_one_id_both_stay(spark):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abcd"]
+    rows = [(1, texts[0]), (1, texts[1] + " longer"), (2, texts[1] + " longer"), (3, texts[2]), (3, texts[2]), (4, texts[2] + " more"), (None, texts[3]), (5, texts[3])]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text[0]) for r in kept) == [(1, "a"), (1, "b"), (3, "c"), (5, "d")]
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/documents.parquet")
