@@ -183,6 +183,19 @@ def test_secrets_are_found_by_pattern_and_by_look(spark):
     assert len(hits & set(range(50))) >= 45 and len(hits - set(range(50))) <= 5
 
 
+def test_keys_without_digits_are_scored(spark):
+    """All keys here are made up."""
+    rnd = random.Random(8)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    key = lambda: "".join(rnd.choices(letters, k=24))
+    name = lambda: "-".join(rnd.choices(["report", "final", "draft", "page", "notes"], k=5))
+    rows = [(i, f"see {name()} now") for i in range(400)] + [(400 + i, f"see token={key()} now") for i in range(400)]
+    rows += [(1000 + i, f"see {key()} now") for i in range(50)]
+    found = find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    hits = {r.doc_id for r in found if any(s.kind == LEARNED for s in r.secrets)}
+    assert len([i for i in hits if i >= 1000]) >= 45 and len([i for i in hits if i < 400]) <= 8
+
+
 def test_classifiers_learn_from_texts_and_place_the_offence(spark):
     """Labels and the offending word are made up."""
     rnd = random.Random(3)

@@ -1,12 +1,13 @@
 """Secrets in texts: fixed patterns, and a character network over everything that looks like a key.
 
 Three patterns always count: assignments to a password-like name, access key ids and
-long hexadecimal strings.  A *candidate* is any other unbroken run of key characters
-with a digit.  A small convolutional network reads each candidate with the
+long hexadecimal strings.  A *candidate* is any other long unbroken run of key
+characters, with digits or without.  A small convolutional network reads each candidate with the
 characters around it and adds those it takes for secrets.
 
 The network learns from labelled findings.  Without any given, the patterns label a
-bounded sample of the corpus's own candidates; half of these lose their
+bounded sample of the corpus's own candidates: pattern matches are secrets, and runs
+made of words that are common in the corpus are none.  Half of these lose their
 surroundings, so that the network also knows a key by its looks.  A part of the
 labels is held back to calibrate the scores and to set the threshold, the
 highest one that keeps the demanded recall.
@@ -35,11 +36,13 @@ LEARNED = "learned"
 #: Texts without a match of this cannot hold any finding or candidate.
 _WORTH_READING = (
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12}"""
-    r"|AKIA[A-Z0-9]{14}|[0-9a-f]{16}|[0-9][A-Za-z0-9+/_=-]{8}|[A-Za-z0-9+/_=-]{8}[0-9]"
+    r"|AKIA[A-Z0-9]{14}|[A-Za-z0-9+/_=-]{16}"
 )
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-_DIGIT = re.compile(r"[0-9]")
+_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+#: Words in this many places are common; so many of the most frequent ones are known.
+COMMON_PLACES, COMMON_WORDS = 5, 50_000
 
 #: Characters read before and after a candidate, and of its head and tail.
 AROUND, INSIDE = 24, 48
@@ -52,7 +55,7 @@ for _i, _members in enumerate(["0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "
     _CLASSES[[ord(c) for c in _members]] = _i + 2
 N_CLASSES = 19
 
-#: What is known of a run of key characters: part of a finding, open, or a plain long word to learn from.
+#: What is known of a run of key characters: part of a finding, open, or made of common words.
 _KNOWN, _OPEN, _WORD = 1, 0, -1
 _FOUND = "doc_id long, kinds array<string>, begins array<int>, ends array<int>, contexts array<binary>, labels array<int>"
 
@@ -76,7 +79,20 @@ def surroundings(text: str, begin: int, end: int) -> bytes:
     return np.where(codes == 0, 0, _CLASSES[codes]).astype(np.uint8).tobytes()
 
 
-def _scan(batches):
+def common_words(texts: DataFrame) -> frozenset[str]:
+    """The most frequent words of ``texts(text)``, in lower case."""
+    words = texts.select(F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("word")).where("word <> ''")
+    often = words.groupBy("word").count().where(F.col("count") >= COMMON_PLACES)
+    return frozenset(r.word for r in often.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).collect())
+
+
+def made_of_words(run: str, common: frozenset[str]) -> bool:
+    """Whether a run is common words and short numbers; a random key falls into parts too short for that."""
+    parts = _PART.findall(run)
+    return len(run) >= 3 * len(parts) > 0 and all(len(x) <= 4 if x.isdigit() else x.lower() in common for x in parts)
+
+
+def _scan(batches, common: frozenset[str] = frozenset()):
     """Pattern findings of every text, then its candidates with their surroundings."""
     for batch in batches:
         worth = pc.match_substring_regex(batch["text"], _WORTH_READING).to_pylist()
@@ -87,7 +103,7 @@ def _scan(batches):
             places = [(b, e, PATTERNS[k][0], None, None) for b, k, e in base]
             for m in _CANDIDATE.finditer(text):
                 known = any(b < m.end() and m.start() < e for b, _, e in base)
-                label = _KNOWN if known else _OPEN if _DIGIT.search(text, m.start(), m.end()) else _WORD
+                label = _KNOWN if known else _WORD if made_of_words(m[0], common) else _OPEN
                 places.append((m.start(), m.end(), LEARNED, surroundings(text, m.start(), m.end()), label))
             for k, name in ((2, "kinds"), (0, "begins"), (1, "ends"), (3, "contexts"), (4, "labels")):
                 rows[name].append([p[k] for p in places])
@@ -176,17 +192,19 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, recall: flo
     Returns ``doc_id, secrets`` for every row, ``secrets`` being an array of
     ``(begin, kind, end, score)`` by position, in code points with the end
     exclusive; pattern findings have no score.  ``findings(context, label)`` may
-    give labels for ``surroundings`` of known candidates.  Null and empty texts
+    give labels for ``surroundings`` of known candidates; without examples of both
+    labels nothing can be learned, and only patterns count.  Null and empty texts
     have no secrets, repeated rows the same ones.  Columns besides the two are
     ignored; an empty table gives no rows.
     """
     spark = docs.sparkSession
     path = work_path(spark, "candidates")
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    small_batches(texts).mapInArrow(_scan, _FOUND).write.parquet(path)
+    common = common_words(texts) if findings is None else frozenset()
+    small_batches(texts).mapInArrow(lambda batches: _scan(batches, common), _FOUND).write.parquet(path)
     found = spark.read.schema(_FOUND).parquet(path)
     if findings is None:
-        each = found.select(F.explode(F.arrays_zip("contexts", "labels")).alias("x")).where("x.labels is not null")
+        each = found.select(F.explode(F.arrays_zip("contexts", "labels")).alias("x")).where(F.col("x.labels").isin(_KNOWN, _WORD))
         findings = each.select(F.col("x.contexts").alias("context"), F.greatest("x.labels", F.lit(0)).alias("label"))
     sample = findings.distinct().orderBy(F.xxhash64("context"), "context", "label").limit(SAMPLE_FINDINGS).toPandas()
     contexts = np.frombuffer(b"".join(map(bytes, sample["context"])), np.uint8).reshape(-1, 2 * AROUND + INSIDE)
@@ -196,14 +214,14 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, recall: flo
     def decide(batches):
         for batch in batches:
             rows = batch.to_pylist()
-            new = [c for r in rows for c, known in zip(r["contexts"], r["labels"], strict=True) if known == _OPEN]
+            new = [c for r in rows for c, known in zip(r["contexts"], r["labels"], strict=True) if known in (_OPEN, _WORD)]
             chances = iter(network.chances(np.frombuffer(b"".join(new), np.uint8).reshape(-1, 2 * AROUND + INSIDE)).tolist())
             out = []
             for r in rows:
                 places = []
                 for kind, begin, end, known in zip(r["kinds"], r["begins"], r["ends"], r["labels"], strict=True):
-                    chance = next(chances) if known == _OPEN else None
-                    if known is None or (known == _OPEN and chance >= network.threshold):
+                    chance = next(chances) if known in (_OPEN, _WORD) else None
+                    if known is None or (chance is not None and chance >= network.threshold):
                         places.append({"begin": begin, "kind": kind, "end": end, "score": chance})
                 out.append(sorted(places, key=lambda p: p["begin"]))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(out, result)], ["doc_id", "secrets"])
