@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from window_uniques.llm.lm_scores import COUNTED, HELD_OUT, SCORED, score_texts
 from window_uniques.llm.quality_rules import judge_texts
 from window_uniques.llm.quality_scores import document_quality_scores, score_quality
 from window_uniques.llm.repeats import GROUP_BYTES, fragment_groups, remove_repeats
-from window_uniques.llm.secrets import LEARNED, find_secrets, surroundings
+from window_uniques.llm.secrets import LEARNED, KeyNetwork, find_secrets, surroundings, training_sample
 from window_uniques.llm.toxicity import score_toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -196,6 +197,21 @@ def test_keys_without_digits_are_scored(spark):
     assert len([i for i in hits if i >= 1000]) >= 45 and len([i for i in hits if i < 400]) <= 8
 
 
+def test_threshold_keeps_the_recall_when_secrets_are_rare():
+    make = np.random.default_rng(9)
+    x = make.integers(1, 19, (4000, 96)).astype(np.uint8)
+    y = (np.arange(4000) % 100 == 0).astype(np.int64)
+    network = KeyNetwork()
+    network.calibrate(x, y, 0.98)
+    assert (network.chances(x)[y == 1] >= network.threshold).mean() >= 0.98
+
+
+def test_training_sample_holds_rare_labels(spark):
+    rows = spark.range(5_000).select(F.encode(F.lpad(F.col("id").cast("string"), 96, "x"), "utf-8").alias("context"), (F.col("id") < 3).cast("int").alias("label"))
+    contexts, labels = training_sample(rows, most=100)
+    assert len(contexts) == len(labels) == 53 and labels.sum() == 3
+
+
 def test_classifiers_learn_from_texts_and_place_the_offence(spark):
     """Labels and the offending word are made up."""
     rnd = random.Random(3)

@@ -166,7 +166,7 @@ class KeyNetwork:
             self.scale -= 0.05 * float((miss * odds).mean())
             self.offset -= 0.05 * float(miss.mean())
         found = np.sort(self.chances(x)[y == 1])
-        self.threshold = max(0.5, float(found[int((1 - recall) * len(found))])) if len(found) else 2.0
+        self.threshold = float(found[int((1 - recall) * len(found))]) if len(found) else 2.0
 
     def chances(self, x: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.scale * self.odds(x) + self.offset, -30, 30)))
@@ -177,15 +177,26 @@ def fit(contexts: np.ndarray, labels: np.ndarray, recall: float = LEAST_RECALL)
     network = KeyNetwork()
     if len(np.unique(labels)) < 2:
         return network
-    contexts, held = contexts.copy(), np.arange(len(labels)) % 4 == 3
+    order = np.argsort(labels, kind="stable")
+    contexts, labels = contexts[order], labels[order]
+    held = np.arange(len(labels)) % 4 == 3
     blank = np.arange(len(labels)) % 2 == 0
     contexts[blank, :AROUND] = 0
     contexts[blank, AROUND + INSIDE :] = 0
     network.learn(contexts[~held], labels[~held])
+    if len(np.unique(labels[held])) < 2:
+        held[:] = True
     network.calibrate(contexts[held], labels[held], recall)
     return network
 
 
+def training_sample(findings: DataFrame, most: int = SAMPLE_FINDINGS) -> tuple[np.ndarray, np.ndarray]:
+    """Contexts and labels of at most ``most`` distinct findings, half of them for each label."""
+    each = [findings.where(F.col("label") == k).distinct().orderBy(F.xxhash64("context"), "context").limit(most // 2) for k in (0, 1)]
+    sample = each[0].unionByName(each[1]).toPandas()
+    return np.frombuffer(b"".join(map(bytes, sample["context"])), np.uint8).reshape(-1, 2 * AROUND + INSIDE), sample["label"].to_numpy(np.int64)
+
+
 def find_secrets(docs: DataFrame, findings: DataFrame | None = None, recall: float = LEAST_RECALL) -> DataFrame:
     """Secrets in every text of ``docs(doc_id, text)``.
 
@@ -206,9 +217,7 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, recall: flo
     if findings is None:
         each = found.select(F.explode(F.arrays_zip("contexts", "labels")).alias("x")).where(F.col("x.labels").isin(_KNOWN, _WORD))
         findings = each.select(F.col("x.contexts").alias("context"), F.greatest("x.labels", F.lit(0)).alias("label"))
-    sample = findings.distinct().orderBy(F.xxhash64("context"), "context", "label").limit(SAMPLE_FINDINGS).toPandas()
-    contexts = np.frombuffer(b"".join(map(bytes, sample["context"])), np.uint8).reshape(-1, 2 * AROUND + INSIDE)
-    network = fit(contexts, sample["label"].to_numpy(np.int64), recall)
+    network = fit(*training_sample(findings), recall)
     result = pa.list_(pa.struct([("begin", pa.int32()), ("kind", pa.string()), ("end", pa.int32()), ("score", pa.float64())]))
 
     def decide(batches):
