@@ -168,6 +168,16 @@ def test_quality_statistics_and_outliers(spark):
     assert {i for i, _ in plain} <= kept and not kept & {i for i, _ in noisy}
 
 
+def test_one_more_text_hardly_changes_a_groups_distances(spark):
+    rnd = random.Random(10)
+    words = [f"word{k}" for k in range(500)]
+    text = lambda end: " ".join(w + end for w in rnd.choices(words, k=rnd.randint(80, 200)))
+    rows = [(i, text(""), "en", "plain") for i in range(200)] + [(1000 + i, text("#" * 9), "en", "marked") for i in range(150)]
+    judge = lambda some: {r.doc_id: r.distance for r in judge_texts(spark.createDataFrame(some, "doc_id long, text string, lang string, source string")).collect()}
+    fewer, more = judge(rows[1:]), judge(rows)
+    assert all(abs(fewer[i] - more[i]) < 0.5 for i in fewer)
+
+
 def test_secrets_are_found_by_pattern_and_by_look(spark):
     """All keys here are made up."""
     rows = [(1, 'x PassWord = "abcdefghijkl" y'), (2, "token: short"), (3, "AKIA" + "A1" * 8), (4, "é " + "0a" * 9), (5, None), (6, "")]

@@ -8,7 +8,9 @@ distance are rejected.  Everything is built-in column functions and aggregates.
 
 The estimate starts from medians and quartile ranges and takes concentration
 steps: keep the three quarters of a group that lie closest, refit mean and
-covariance on them, repeat.  Only sums and quantile sketches of a group are
+covariance on them, repeat.  Every language and source has its own estimate.  One of
+few texts is uncertain, so it is drawn towards its language's, and that towards the
+whole table's, the more the fewer texts there are.  Only sums and quantile sketches of a group are
 shuffled, so a source may hold any share of the rows.
 """
 
@@ -38,8 +40,8 @@ CORE = 0.75
 CORE_FACTOR = 1.42
 #: Squared distance beyond which a text is rejected: one normal text in 100,000 lies farther off.
 MOST_DISTANCE = 30.9
-#: Groups with fewer texts are judged together.
-LEAST_GROUP = 200
+#: Texts at which a group's own estimate weighs as much as the wider group's.
+EVEN_WEIGHT = 200
 STEPS = 3
 #: Parts that each group's rows are dealt into where they meet the group's figures.
 SPREAD = 64
@@ -132,7 +134,7 @@ def _distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
 
 
 def _robust_estimates(rows: DataFrame) -> DataFrame:
-    """Location and scatter of every group of ``peers`` from its most concentrated rows."""
+    """Location, scatter and ``n`` texts of every group of ``peers`` from its most concentrated rows."""
     names = list(FEATURES)
     pairs = [(a, b) for i, a in enumerate(names) for b in names[: i + 1]]
     quarters = {a: F.percentile_approx(a, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000) for a in names}
@@ -146,9 +148,20 @@ def _robust_estimates(rows: DataFrame) -> DataFrame:
         edge = placed.groupBy("peers").agg(F.percentile_approx("distance", F.lit(CORE), F.lit(1000)).alias("edge"))
         core = _join_groups(placed, edge, "peers").where("distance <= edge")
         estimates = core.groupBy("peers").agg(
-            *(F.avg(a).alias(f"m_{a}") for a in names), *(F.covar_pop(a, b).alias(f"v_{a}_{b}") for a, b in pairs)
+            *(F.avg(a).alias(f"m_{a}") for a in names), *(F.covar_pop(a, b).alias(f"v_{a}_{b}") for a, b in pairs), (F.count("*") / CORE).alias("n")
         )
-    return reliable_checkpoint(_factored(estimates))
+    return reliable_checkpoint(estimates)
+
+
+def _drawn_to(estimates: DataFrame, wider: DataFrame) -> DataFrame:
+    """Mix each estimate with that of its group in ``wider``, by its number of texts."""
+    names = list(FEATURES)
+    around = wider.select(F.col("peers").alias("within"), *(F.col(c).alias(f"w_{c}") for c in wider.columns if c[:2] in ("m_", "v_")))
+    own = F.col("n") / (F.col("n") + EVEN_WEIGHT)
+    mixed = lambda c: own * F.col(c) + (1 - own) * F.col(f"w_{c}")
+    apart = lambda a: F.col(f"m_{a}") - F.col(f"w_m_{a}")
+    scatter = ((mixed(f"v_{a}_{b}") + own * (1 - own) * apart(a) * apart(b)).alias(f"v_{a}_{b}") for i, a in enumerate(names) for b in names[: i + 1])
+    return estimates.join(around, "within").select("peers", *(mixed(f"m_{a}").alias(f"m_{a}") for a in names), *scatter)
 
 
 def judge_texts(docs: DataFrame) -> DataFrame:
@@ -158,8 +171,8 @@ def judge_texts(docs: DataFrame) -> DataFrame:
     n_repeat_words, base_failed, distance, kept``.  ``base_failed`` marks texts
     under 50 words (null and empty ones too) or with over half their words in
     repeated triples; ``kept`` is false for these and for outliers.  Null languages
-    and sources form groups of their own; groups of fewer than ``LEAST_GROUP`` texts
-    are judged together.  Repeated rows are judged alike; an empty table gives none.
+    and sources form groups of their own; small groups
+    lean on their language's estimate.  Repeated rows are judged alike; an empty table gives none.
     """
     docs = docs.select("doc_id", "text", "lang", "source")
     rows = text_statistics(docs).select(
@@ -167,11 +180,15 @@ def judge_texts(docs: DataFrame) -> DataFrame:
     )
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     rows = reliable_checkpoint(rows.withColumn("base_failed", failed))
-    named = F.xxhash64(F.to_json(F.struct("lang", "source")))
-    candidates = rows.where("not base_failed").withColumn("own", named)
-    sizes = candidates.groupBy("own").agg(F.when(F.count("*") >= LEAST_GROUP, F.col("own")).otherwise(F.lit(0)).alias("peers"))
-    candidates = _join_groups(candidates, sizes, "own").drop("own").withColumns(_features())
-    judged = _distances(candidates, _robust_estimates(candidates))
+    language = F.xxhash64(F.lit("language"), F.to_json(F.struct("lang")))
+    own = F.xxhash64(F.lit("source"), F.to_json(F.struct("lang", "source")))
+    candidates = rows.where("not base_failed").withColumns({"peers": own, "language": language, **_features()})
+    each = candidates.withColumn("peers", F.explode(F.array("peers", "language", F.lit(0).cast("long")))).select("doc_id", "peers", *FEATURES)
+    estimates = _robust_estimates(each)
+    families = reliable_checkpoint(candidates.select("peers", F.col("language").alias("within")).distinct())
+    languages = families.select(F.col("within").alias("peers"), F.lit(0).cast("long").alias("within")).distinct()
+    languages = _drawn_to(estimates.join(languages, "peers"), estimates)
+    judged = _distances(candidates, reliable_checkpoint(_factored(_drawn_to(estimates.join(families, "peers"), languages))))
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     out = judged.select(*columns, "distance", (F.col("distance") <= MOST_DISTANCE).alias("kept"))
     return out.unionByName(rows.where("base_failed").select(*columns, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept")))
