@@ -187,7 +187,8 @@ def judge_texts(docs: DataFrame) -> DataFrame:
     estimates = _robust_estimates(each)
     families = reliable_checkpoint(candidates.select("peers", F.col("language").alias("within")).distinct())
     languages = families.select(F.col("within").alias("peers"), F.lit(0).cast("long").alias("within")).distinct()
-    languages = _drawn_to(estimates.join(languages, "peers"), estimates)
+    whole = F.broadcast(estimates.where("peers = 0"))  # one row
+    languages = _drawn_to(estimates.join(languages, "peers"), whole)
     judged = _distances(candidates, reliable_checkpoint(_factored(_drawn_to(estimates.join(families, "peers"), languages))))
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     out = judged.select(*columns, "distance", (F.col("distance") <= MOST_DISTANCE).alias("kept"))
