@@ -25,9 +25,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="wu-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(root)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wu-tests-"))
     yield session
 
 

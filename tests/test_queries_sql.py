@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from tests.conftest import sorted_rows
-from window_uniques.plans import archive, archive_sql, legacy, topic, topic_sql
+from window_uniques.plans import archive, archive_sql, legacy, period_store, topic, topic_sql
 from window_uniques.streaming import topic_archive
 
 PAIRS = [
@@ -62,6 +62,11 @@ PAIRS = [
     (topic.uid_variants, topic_sql.UID_VARIANTS),
     (topic.user_retention_by_week, topic_sql.USER_RETENTION_BY_WEEK),
     (archive.load_impact_per_day, archive_sql.LOAD_IMPACT_PER_DAY),
+    (topic.users_last_24_hours, topic_sql.USERS_LAST_24_HOURS),
+    (topic.lateness_needed, topic_sql.LATENESS_NEEDED),
+    (topic.heavy_senders_per_day, topic_sql.HEAVY_SENDERS_PER_DAY),
+    (period_store.stored_period_counts, topic_sql.STORED_PERIOD_COUNTS),
+    (archive.archive_gaps_per_day, archive_sql.ARCHIVE_GAPS_PER_DAY),
     (topic_archive.archive_topic_by_day, topic_sql.ARCHIVE_TOPIC_BY_DAY),
 ]
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from window_uniques.functions import json_frames as J
+from window_uniques.functions import time as TM
 from window_uniques.operators import counts as C
 from window_uniques.operators import frames as FR
 from window_uniques.operators import loads as LD
@@ -87,6 +88,18 @@ def users_per_day_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame
     return C.distinct_users_per_period(both, "day")
 
 
+def archive_gaps_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file and UTC day: its distinct users, and those that the topic does not have on that day.
+
+    Loading the whole file would raise the day's users by ``missing_users``.
+    """
+    day = TM.utc_date(F.col("ts")).alias("day")
+    topic = _line_frames(spread(read_table(spark, tables_dir, "frame_messages").select("value"))).select("uid", day).dropDuplicates()
+    files = _line_frames(archive_lines(spark, tables_dir)).select("file_path", "uid", day).dropDuplicates()
+    met = files.join(topic.withColumn("landed", F.lit(True)), ["uid", "day"], "left")
+    return met.groupBy("file_path", "day").agg(F.count("*").alias("users"), F.count(F.when(F.col("landed").isNull(), 1)).alias("missing_users"))
+
+
 def load_messages(lines: DataFrame, drop_blank: bool = False) -> DataFrame:
     """Loader messages: per file, key = position among the lines sent, value = the line."""
     if not drop_blank:

@@ -164,3 +164,12 @@ FROM runs JOIN frames USING (topic)
 WHERE timestamp < started_at OR (key IS NOT NULL AND timestamp <= finished_at)
 GROUP BY 1, 2 HAVING users_after > users_before
 """
+
+ARCHIVE_GAPS_PER_DAY = (
+    _L
+    + f", t AS (SELECT DISTINCT uid, {_DAY} AS day FROM ({DECODED_MESSAGES}) WHERE reject_reason IS NULL), "
+    + f"""f AS (SELECT DISTINCT file_path, uid, {_DAY} AS day FROM v)
+SELECT file_path, f.day, count(*) AS users, count(*) FILTER (WHERE t.uid IS NULL) AS missing_users
+FROM f LEFT JOIN t ON t.uid = f.uid AND t.day = f.day GROUP BY 1, 2
+"""
+)

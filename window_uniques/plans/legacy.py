@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from window_uniques.operators import activity as A
 from window_uniques.operators import frames as FR
 from window_uniques.operators import reports as R
+from window_uniques.operators.breaks import level_stretches
 from window_uniques.plans import topic
 from window_uniques.sources.tables import read_table
 
@@ -65,3 +66,10 @@ def legacy_drift_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.sum(diff).cast("long").alias("total_abs_diff"),
         )
     )
+
+
+def legacy_drift_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of days over which the earlier counts are off from the recount by a steady mean."""
+    rec = reconcile_legacy_counts(spark, tables_dir)
+    daily = rec.groupBy(A.utc_day_of_timestamp("window_start").alias("day")).agg(F.avg(F.col("legacy_users") - F.col("recount_users")).alias("drift"))
+    return level_stretches(daily)

@@ -16,7 +16,10 @@ from window_uniques.functions import time as TM
 from window_uniques.operators import activity as A
 from window_uniques.operators import counts as C
 from window_uniques.operators import frames as FR
+from window_uniques.operators import heavy as H
+from window_uniques.operators import lateness as L
 from window_uniques.operators import reports as R
+from window_uniques.operators.trailing import distinct_users_trailing
 from window_uniques.operators.windows import tumble
 from window_uniques.sources.tables import read_table, spread
 
@@ -39,6 +42,11 @@ def topic_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _valid(spark, tables_dir).select("uid", "ts")
 
 
+def arrived_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``uid``, ``ts`` and arrival ``timestamp`` of every valid frame; repeated messages are kept."""
+    return _valid(spark, tables_dir, "timestamp").select("uid", "ts", "timestamp")
+
+
 def _valid_messages(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
     """Valid frames, one row per distinct message."""
     return FR.distinct_messages(_valid(spark, tables_dir, *ID, *extra))
@@ -234,6 +242,16 @@ def user_retention_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.user_retention_by_week(_valid(spark, tables_dir))
 
 
+def users_last_24_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every minute, the distinct users of the 24 hours before it."""
+    return distinct_users_trailing(topic_frames(spark, tables_dir))
+
+
+def heavy_senders_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users with over 1 % of a day's frames, from one bounded summary for each day and topic partition."""
+    return H.heavy_senders(H.merge_senders(H.summarise_senders(_valid_messages(spark, tables_dir), "partition")))
+
+
 def quiet_minutes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day from the first to the last, minutes with and without frames."""
     return A.quiet_minutes_per_day(users_per_minute(spark, tables_dir))
@@ -244,6 +262,12 @@ def arrival_delay_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.arrival_delay_per_day(_valid_messages(spark, tables_dir, "timestamp"))
 
 
+def lateness_needed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The smallest lateness bounds that keep 90, 99, 99.9 and 100 % of live and of loaded frames."""
+    frames = _valid_messages(spark, tables_dir, "timestamp", "key")
+    return L.lateness_needed(frames.select("ts", "timestamp", F.col("key").isNotNull().alias("loaded")), "loaded")
+
+
 def duplicate_frames_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event day: distinct valid messages, distinct frames and repeats."""
     return A.duplicate_frames_per_day(_valid_messages(spark, tables_dir))

@@ -237,3 +237,44 @@ UID_VARIANTS = _D + r"""
 SELECT canonical, uid, frames FROM per
 WHERE canonical IN (SELECT canonical FROM per GROUP BY 1 HAVING count(*) > 1)
 """
+
+USERS_LAST_24_HOURS = _D + """
+SELECT make_timestamp(minute * 60000000) AS as_of, count(DISTINCT uid) AS users
+FROM (SELECT uid, unnest(range(slot + 1, slot + 1441)) AS minute FROM (SELECT DISTINCT uid, ts // 60 AS slot FROM v))
+GROUP BY minute
+"""
+
+STORED_PERIOD_COUNTS = _D + ", f AS (SELECT uid, ts, min(CAST(timestamp AS DATE)) AS arrived FROM v GROUP BY ALL) " + " UNION ALL ".join(
+    f"""
+SELECT '{p}' AS period, period_start, count(*) AS users, max(arrived) AS last_changed
+FROM (SELECT CAST(date_trunc('{p}', {_DAY}) AS TIMESTAMP) AS period_start, uid, min(arrived) AS arrived FROM f GROUP BY 1, 2)
+GROUP BY 2
+"""
+    for p in ("day", "week", "month", "year")
+)
+
+#: Exact counts; the job's estimates equal them while a day has fewer users than its summary tracks.
+HEAVY_SENDERS_PER_DAY = _D + f"""
+, n AS (SELECT {_DAY} AS day, uid, count(*) AS frames FROM v GROUP BY 1, 2)
+SELECT day, uid, frames FROM n QUALIFY frames * 10000 > 95 * sum(frames) OVER (PARTITION BY day)
+"""
+
+LATENESS_NEEDED = _D + """
+, b AS (SELECT key IS NOT NULL AS loaded, max(ts) OVER (ORDER BY timestamp) - ts AS behind FROM v),
+c AS (SELECT loaded, behind, count(*) OVER (PARTITION BY loaded ORDER BY behind) AS upto, count(*) OVER (PARTITION BY loaded) AS total FROM b)
+SELECT loaded, permille, min(behind) AS lateness_seconds, min(upto) AS kept
+FROM c, (SELECT unnest([900, 990, 999, 1000]) AS permille) WHERE upto * 1000 >= permille * total GROUP BY 1, 2
+"""
+
+#: Publications of the streaming job that settles every minute by itself; arrivals count in whole milliseconds.
+SETTLED_MINUTES = _D + """
+, a AS (SELECT ts // 60 AS minute, uid, epoch_us(timestamp) // 1000 AS arrived FROM v),
+g AS (SELECT *, coalesce(arrived - lag(arrived) OVER (PARTITION BY minute ORDER BY arrived) >= 3600000, true) AS opens FROM a),
+r AS (SELECT *, count_if(opens) OVER (PARTITION BY minute ORDER BY arrived) AS run,
+             arrived = min(arrived) OVER (PARTITION BY minute, uid)
+             AND row_number() OVER (PARTITION BY minute, uid ORDER BY arrived) = 1 AS new_user FROM g),
+s AS (SELECT minute, run, max(arrived) + 3600000 AS settled, count_if(new_user) AS gained FROM r GROUP BY 1, 2),
+t AS (SELECT *, sum(gained) OVER (PARTITION BY minute ORDER BY run) AS users FROM s)
+SELECT make_timestamp(minute * 60000000) AS window_start, make_timestamp(settled * 1000) AS settled_at, CAST(users AS BIGINT) AS users
+FROM t WHERE gained > 0 AND settled <= (SELECT max(epoch_us(timestamp) // 1000) FROM d)
+"""
