@@ -57,6 +57,22 @@ def test_mixture_meets_its_targets(spark):
     assert mix_texts(docs.where("false")).collect() == []
 
 
+def test_targets_come_before_the_size_of_the_sample(spark):
+    rnd = random.Random(5)
+    rows = [(i, "w " * rnd.randint(1, 50), "hot" if rnd.random() < 0.75 else f"s{rnd.randrange(9)}", rnd.choice(["en"] * 20 + ["es"]), "x") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, topic string")
+    halves = {"lang": spark.createDataFrame([("en", 1.0), ("es", 1.0)], "lang string, target double")}
+    shares = {}
+    for name, mixed in {"halves": mix_texts(docs, halves, groupings=("lang",)), "default": mix_texts(docs)}.items():
+        mixed = mixed.toPandas()
+        expected = mixed.tokens * mixed.probability
+        shares[name] = expected.groupby(mixed.lang).sum() / expected.sum()
+        assert abs(expected.sum() / mixed.tokens.sum() - mixed.sample_share[0]) < 1e-6
+    assert abs(shares["halves"]["es"] - 0.5) < 0.01
+    spanish = mixed.tokens[mixed.lang == "es"].sum() / mixed.tokens.sum()
+    assert 1.1 < shares["default"]["es"] / spanish < 1.2 and mixed.sample_share[0] > 0.6
+
+
 def test_packing_keeps_every_token_and_the_mixture(spark):
     from tokenizers import Tokenizer
 

@@ -2,9 +2,10 @@
 
 Iterative proportional fitting rakes the token totals of all cells (one for each
 combination of source, language and topic) until every grouping's marginal meets its
-target.  A cell's fitted over its actual tokens is the relative chance of its texts;
-one factor scales all chances so that the sample has the wanted size, where no
-chance exceeds one.  Each text is then drawn by the hash of its id.
+target.  A cell's fitted over its actual tokens is the relative chance of its texts.
+One factor scales all chances.  The targets come before the size of the sample: where
+the wanted size would need a chance above one, the whole sample is made smaller, so that
+every cell keeps its share.  Each text is then drawn by the hash of its id.
 
 Only cell totals take part in the fitting, and they are aggregated before any
 shuffle, so one source may hold any share of the texts.
@@ -19,14 +20,13 @@ from window_uniques.session import reliable_checkpoint
 
 SPACES = " \t\n\x0b\x0c\r"
 NO_VALUE = "(none)"
-#: Targets follow actual shares to this power, which lifts small groups over large ones.
-EVENNESS = 0.7
-#: Share of all tokens that the sample should have.
+#: By default small groups get up to this many times their actual share.  The more they
+#: get, the smaller the sample, as no text can be drawn more than once.
+MOST_LIFT = 1.15
+#: Largest share of all tokens that the sample should have.
 KEPT_SHARE = 0.8
 MOST_ROUNDS = 20
 TOLERANCE = 0.005
-#: Cells are binned by this many steps per doubling of their chance to find the common factor.
-STEPS_PER_OCTAVE = 64
 
 
 def count_words(text: Column) -> Column:
@@ -47,9 +47,12 @@ def layout_topic(text: Column) -> Column:
     )
 
 
-def even_targets(cells: DataFrame, grouping: str, evenness: float = EVENNESS) -> DataFrame:
-    """Target share of each value of a grouping: its actual share, flattened."""
-    return cells.groupBy(grouping).agg((F.sum("tokens").cast("double") ** evenness).alias("target"))
+def even_targets(cells: DataFrame, grouping: str, most_lift: float = MOST_LIFT) -> DataFrame:
+    """Target share of each value of a grouping: small groups grow by ``most_lift``, large ones pay for it."""
+    sizes = reliable_checkpoint(cells.groupBy(grouping).agg(F.sum("tokens").cast("double").alias("size")))
+    total, squares = sizes.agg(F.sum("size"), F.sum(F.col("size") ** 2)).first()
+    weight = F.col("size") * ((total or 1.0) / (squares or 1.0))  # 1 for a typical token's group
+    return sizes.select(grouping, (F.col("size") * F.greatest(most_lift - (most_lift - 1) * weight, F.lit(0.5))).alias("target"))
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
@@ -83,24 +86,18 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
 
 
 def common_factor(cells: DataFrame, share: float) -> float:
-    """Factor on all relative chances that makes the expected sample ``share`` of all tokens."""
-    chance = F.col("fitted") / F.col("tokens")
-    level = F.round(F.log2(chance) * STEPS_PER_OCTAVE)
-    bins = cells.where("tokens > 0 and fitted > 0").groupBy(level.alias("level")).agg(F.sum("tokens").alias("tokens")).collect()
-    wanted = share * sum(b["tokens"] for b in bins)
-    low, high = 0.0, 2.0**40
-    for _ in range(100):
-        middle = (low + high) / 2
-        drawn = sum(b["tokens"] * min(1.0, middle * 2 ** (b["level"] / STEPS_PER_OCTAVE)) for b in bins)
-        low, high = (middle, high) if drawn < wanted else (low, middle)
-    return high
+    """Factor on all relative chances: ``share`` of all tokens, or the most that leaves no chance above one."""
+    most = cells.where("tokens > 0").agg(F.max(F.col("fitted") / F.col("tokens"))).first()[0]
+    return min(share, 1 / most) if most else share
 
 
 def mix_texts(docs: DataFrame, targets: dict[str, DataFrame] | None = None, share: float = KEPT_SHARE, groupings=("source", "lang", "topic")) -> DataFrame:
     """Chance and draw of every row of ``docs`` so that the sample meets the targets.
 
     ``docs`` has ``doc_id``, ``text`` and the grouping columns.  Returns ``doc_id``,
-    the groupings, ``tokens`` (words), ``probability`` and ``sampled``.  Null group
+    the groupings, ``tokens`` (words), ``probability``, ``sampled`` and ``sample_share``, the share
+    of all tokens that the sample is expected to have: ``share``, or less where the targets ask for
+    more of a group than there is.  Null group
     values form the group ``NO_VALUE``; texts without words are always drawn, as they weigh nothing.
     The same id is always drawn alike, so repeated rows stay or go together.  An empty
     table gives no rows.
@@ -109,11 +106,12 @@ def mix_texts(docs: DataFrame, targets: dict[str, DataFrame] | None = None, shar
     rows = reliable_checkpoint(docs.select("doc_id", *named, count_words(F.col("text")).alias("tokens")))
     cells = reliable_checkpoint(rows.groupBy(*groupings).agg(F.sum("tokens").alias("all")).withColumnRenamed("all", "tokens"))
     fitted = rake(cells, targets or {name: even_targets(cells, name) for name in groupings})
-    chance = F.least(F.lit(1.0), F.lit(common_factor(fitted, share)) * F.col("fitted") / F.greatest("tokens", F.lit(1)))
+    factor = common_factor(fitted, share)
+    chance = F.least(F.lit(1.0), F.lit(factor) * F.col("fitted") / F.greatest("tokens", F.lit(1)))
     placed = rows.join(fitted.select(*groupings, chance.alias("chance")), list(groupings))
     placed = placed.withColumn("probability", F.when(F.col("tokens") > 0, F.col("chance")).otherwise(1.0))
     draw = F.pmod(F.xxhash64(F.lit("draw"), "doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    return placed.select("doc_id", *groupings, "tokens", "probability", (draw < F.col("probability")).alias("sampled"))
+    return placed.select("doc_id", *groupings, "tokens", "probability", (draw < F.col("probability")).alias("sampled"), F.lit(factor).alias("sample_share"))
 
 
 def document_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
