@@ -6,9 +6,11 @@ language and source: the minimum-covariance-determinant estimate of location and
 scatter is fitted to the transformed statistics, and texts beyond a Mahalanobis
 distance are rejected.  Everything is built-in column functions and aggregates.
 
-The estimate starts from medians and quartile ranges and takes concentration
-steps: keep the three quarters of a group that lie closest, refit mean and
-covariance on them, repeat.  Every language and source has its own estimate.  One of
+The estimate takes concentration steps: keep the three quarters of a group that lie
+closest, refit mean and covariance on them, repeat.  Such steps end in the nearest
+minimum, so they begin from several robust guesses: quartile ranges without correlations,
+correlations of values that are bent at the tails, and those of mere directions.  After one step each group goes
+on with the guess whose covariance has the smallest determinant.  Every language and source has its own estimate.  One of
 few texts is uncertain, so it is drawn towards its language's, and that towards the
 whole table's, the more the fewer texts there are.  Only sums and quantile sketches of a group are
 shuffled, so a source may hold any share of the rows.
@@ -43,6 +45,8 @@ MOST_DISTANCE = 30.9
 #: Texts at which a group's own estimate weighs as much as the wider group's.
 EVEN_WEIGHT = 200
 STEPS = 3
+#: Robust first guesses of a group's covariance.
+STARTS = ("ranges", "bent", "directions")
 #: Parts that each group's rows are dealt into where they meet the group's figures.
 SPREAD = 64
 
@@ -116,40 +120,70 @@ def _factored(moments: DataFrame) -> DataFrame:
     return moments.drop(*(f"v_{a}_{b}" for i, a in enumerate(names) for b in names[: i + 1]))
 
 
-def _join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
-    """Add the columns of ``groups``, one row for each ``key``, with a large group's rows spread over many tasks."""
+def _join_groups(rows: DataFrame, groups: DataFrame, *keys: str) -> DataFrame:
+    """Add the columns of ``groups``, one row for each value of ``keys``, with a large group's rows spread over many tasks."""
     spread = rows.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD)).cast("int"))
     copies = groups.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    return spread.join(copies, [key, "_part"]).drop("_part")
+    return spread.join(copies, [*keys, "_part"]).drop("_part")
 
 
-def _distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
+def _distances(rows: DataFrame, estimates: DataFrame, *keys: str) -> DataFrame:
     """Add each row's squared Mahalanobis distance from its group's estimate."""
     names = list(FEATURES)
-    joined = _join_groups(rows, estimates, "peers")
+    joined = _join_groups(rows, estimates, *keys)
     for i, a in enumerate(names):
         ahead = sum((F.col(f"l_{a}_{b}") * F.col(f"z_{b}") for b in names[:i]), F.lit(0.0))
         joined = joined.withColumn(f"z_{a}", (F.col(a) - F.col(f"m_{a}") - ahead) / F.col(f"l_{a}_{a}"))
     return joined.withColumn("distance", sum((F.col(f"z_{a}") ** 2 for a in names), F.lit(0.0))).select(*rows.columns, "distance")
 
 
-def _robust_estimates(rows: DataFrame) -> DataFrame:
-    """Location, scatter and ``n`` texts of every group of ``peers`` from its most concentrated rows."""
-    names = list(FEATURES)
-    pairs = [(a, b) for i, a in enumerate(names) for b in names[: i + 1]]
-    quarters = {a: F.percentile_approx(a, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000) for a in names}
-    start = rows.groupBy("peers").agg(*(q.alias(a) for a, q in quarters.items()))
-    spread = lambda a: ((F.col(a)[2] - F.col(a)[0]) / 1.349) ** 2 / CORE_FACTOR
-    estimates = start.select(
-        "peers", *(F.col(a)[1].alias(f"m_{a}") for a in names), *((spread(a) if a == b else F.lit(0.0)).alias(f"v_{a}_{b}") for a, b in pairs)
+def _pairs() -> list[tuple[str, str]]:
+    return [(a, b) for i, a in enumerate(FEATURES) for b in list(FEATURES)[: i + 1]]
+
+
+def _correlation(a: str, b: str) -> Column:
+    """Correlation of two columns; zero where one of them is constant."""
+    return F.coalesce(F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)), F.lit(0.0))
+
+
+def _first_guesses(rows: DataFrame) -> DataFrame:
+    """One estimate for every group of ``peers`` and each of ``STARTS``: medians with different covariances."""
+    quarters = {a: F.percentile_approx(a, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000) for a in FEATURES}
+    middle = rows.groupBy("peers").agg(*(q.alias(f"q_{a}") for a, q in quarters.items()))
+    width = lambda a: F.greatest((F.col(f"q_{a}")[2] - F.col(f"q_{a}")[0]) / 1.349, F.lit(FEATURES[a] / 10))
+    middle = reliable_checkpoint(middle.select("peers", *(F.col(f"q_{a}")[1].alias(f"m_{a}") for a in FEATURES), *(width(a).alias(f"s_{a}") for a in FEATURES)))
+    scaled = _join_groups(rows, middle, "peers").select("peers", *(((F.col(a) - F.col(f"m_{a}")) / F.col(f"s_{a}")).alias(a) for a in FEATURES))
+    length = F.sqrt(sum((F.col(a) ** 2 for a in FEATURES), F.lit(1e-12)))
+    bent = scaled.select("peers", *(F.tanh(a).alias(f"b_{a}") for a in FEATURES), *((F.col(a) / length).alias(f"d_{a}") for a in FEATURES))
+    related = bent.groupBy("peers").agg(*(_correlation(f"{k}_{a}", f"{k}_{b}").alias(f"{k}_{a}_{b}") for k in "bd" for a, b in _pairs() if a != b))
+    known = middle.join(related, "peers")
+    guesses = []
+    for start in STARTS:
+        between = lambda a, b: F.lit(1.0 if a == b else 0.0) if a == b or start == "ranges" else F.col(f"{start[0]}_{a}_{b}")
+        scatter = ((between(a, b) * F.col(f"s_{a}") * F.col(f"s_{b}") / CORE_FACTOR).alias(f"v_{a}_{b}") for a, b in _pairs())
+        guesses.append(F.struct(F.lit(start).alias("start"), *scatter))
+    return known.select("peers", *(f"m_{a}" for a in FEATURES), F.explode(F.array(*guesses)).alias("g")).select("peers", *(f"m_{a}" for a in FEATURES), "g.*")
+
+
+def _concentrated(rows: DataFrame, estimates: DataFrame, *keys: str) -> DataFrame:
+    """Refit every estimate on the ``CORE`` of its rows that lie closest to it."""
+    placed = _distances(rows, reliable_checkpoint(_factored(estimates)), *keys)
+    edge = placed.groupBy(*keys).agg(F.percentile_approx("distance", F.lit(CORE), F.lit(1000)).alias("edge"))
+    core = _join_groups(placed, edge, *keys).where("distance <= edge")
+    return core.groupBy(*keys).agg(
+        *(F.avg(a).alias(f"m_{a}") for a in FEATURES), *(F.covar_pop(a, b).alias(f"v_{a}_{b}") for a, b in _pairs()), (F.count("*") / CORE).alias("n")
     )
-    for _ in range(STEPS):
-        placed = _distances(rows, reliable_checkpoint(_factored(estimates)))
-        edge = placed.groupBy("peers").agg(F.percentile_approx("distance", F.lit(CORE), F.lit(1000)).alias("edge"))
-        core = _join_groups(placed, edge, "peers").where("distance <= edge")
-        estimates = core.groupBy("peers").agg(
-            *(F.avg(a).alias(f"m_{a}") for a in names), *(F.covar_pop(a, b).alias(f"v_{a}_{b}") for a, b in pairs), (F.count("*") / CORE).alias("n")
-        )
+
+
+def _robust_estimates(rows: DataFrame) -> DataFrame:
+    """Location, scatter and ``n`` texts of every group of ``peers`` by the smallest determinant."""
+    tried = rows.withColumn("start", F.explode(F.array(*(F.lit(s) for s in STARTS))))
+    first = reliable_checkpoint(_concentrated(tried, _first_guesses(rows), "peers", "start"))
+    size = sum((F.log(f"l_{a}_{a}") for a in FEATURES), F.lit(0.0))  # half the determinant's logarithm
+    best = _factored(first).groupBy("peers").agg(F.min(F.struct(size.alias("size"), "start")).alias("b")).select("peers", "b.start")
+    estimates = first.join(best, ["peers", "start"]).drop("start")
+    for _ in range(STEPS - 1):
+        estimates = _concentrated(rows, estimates, "peers")
     return reliable_checkpoint(estimates)
 
 
@@ -189,7 +223,7 @@ def judge_texts(docs: DataFrame) -> DataFrame:
     languages = families.select(F.col("within").alias("peers"), F.lit(0).cast("long").alias("within")).distinct()
     whole = F.broadcast(estimates.where("peers = 0"))  # one row
     languages = _drawn_to(estimates.join(languages, "peers"), whole)
-    judged = _distances(candidates, reliable_checkpoint(_factored(_drawn_to(estimates.join(families, "peers"), languages))))
+    judged = _distances(candidates, reliable_checkpoint(_factored(_drawn_to(estimates.join(families, "peers"), languages))), "peers")
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     out = judged.select(*columns, "distance", (F.col("distance") <= MOST_DISTANCE).alias("kept"))
     return out.unionByName(rows.where("base_failed").select(*columns, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept")))
