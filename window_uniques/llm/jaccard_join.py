@@ -193,8 +193,12 @@ def _link_cells(percent: int):
 _LINKED = "cell long, chunk long, set_id long, was long, part long"
 
 
-def _across_chunks(classes: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """Join the parts of cells that were cut into chunks; returns ``node, root`` over parts."""
+def _across_chunks(classes: DataFrame, parts: DataFrame, percent: int, chunk_shingles: int) -> DataFrame:
+    """Join the parts of cells that were cut into chunks; returns ``node, root`` over parts.
+
+    Texts that search other chunks are dealt into portions of a chunk's size, and every portion meets
+    every chunk of its cell in a task of its own, which so holds two chunks at most.
+    """
     edges = None
     main = parts.groupBy("cell", "chunk", "part").count().groupBy("cell", "chunk").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
     main = reliable_checkpoint(main)
@@ -210,9 +214,14 @@ def _across_chunks(classes: DataFrame, parts: DataFrame, percent: int) -> DataFr
             probes = held.join(lone, ["cell", "chunk"])
         else:
             probes = held.where("part <> main or set_id = part")
-        sent = probes.withColumn("own", F.col("chunk")).withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
+        sizes = probes.groupBy("cell").agg(F.greatest(F.ceil(F.sum("n_shared") / chunk_shingles), F.lit(1)).alias("portions"))
+        sizes = reliable_checkpoint(sizes)
+        upto = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+        sent = probes.join(sizes, "cell").withColumn("portion", F.pmod(F.xxhash64(F.lit("portion"), "set_id"), F.col("portions")))
+        sent = sent.withColumn("own", F.col("chunk")).withColumn("chunk", upto("chunks"))
         sent = sent.where("chunk <> own").drop("own").withColumn("probe", F.lit(True))
-        met = held.withColumn("probe", F.lit(False)).unionByName(sent).groupBy("cell", "chunk").applyInArrow(_link_cells(percent), _LINKED)
+        met = held.withColumn("probe", F.lit(False)).join(sizes, "cell").withColumn("portion", upto("portions")).unionByName(sent)
+        met = met.groupBy("cell", "chunk", "portion").applyInArrow(_link_cells(percent), _LINKED)
         found = met.where("was <> part").select(F.col("was").alias("a"), F.col("part").alias("b")).distinct()
         edges = reliable_checkpoint(found if edges is None else edges.union(found))
     return connected_components(edges)
@@ -251,7 +260,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, chunk_shingles: int
     groups = parts.select("set_id", "part")
     if (most or 0) > 1:
         large = chunks.where("chunks > 1").select("cell")
-        roots = _across_chunks(classes.join(large, "cell", "left_semi"), parts.join(large, "cell", "left_semi"), percent)
+        roots = _across_chunks(classes.join(large, "cell", "left_semi"), parts.join(large, "cell", "left_semi"), percent, chunk_shingles)
         groups = groups.join(roots, F.col("part") == F.col("node"), "left").select("set_id", F.coalesce("root", "part").alias("part"))
 
     placed = texts.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left")
