@@ -18,7 +18,7 @@ from window_uniques.llm.lm_scores import COUNTED, HELD_OUT, SCORED, score_texts
 from window_uniques.llm.quality_rules import judge_texts
 from window_uniques.llm.quality_scores import document_quality_scores, score_quality
 from window_uniques.llm.repeats import GROUP_BYTES, fragment_groups, remove_repeats
-from window_uniques.llm.secrets import LEARNED, KeyNetwork, find_secrets, surroundings, training_sample
+from window_uniques.llm.secrets import LEARNED, KeyNetwork, common_words, find_secrets, surroundings, training_sample
 from window_uniques.llm.toxicity import score_toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -207,6 +207,15 @@ def test_keys_without_digits_are_scored(spark):
     assert len([i for i in hits if i >= 1000]) >= 45 and len([i for i in hits if i < 400]) <= 8
 
 
+def test_common_words_are_the_most_frequent_ones(spark):
+    name = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    texts = spark.createDataFrame([(" ".join([name(i)] * (i + 1)) + "; Rare9",) for i in range(40)] + [(None,), ("",)], "text string")
+    assert common_words(texts) == {name(i) for i in range(4, 40)} | {"rare"}
+    few = common_words(texts, 12)
+    assert 8 <= len(few) <= 12 and few == {name(i) for i in range(41 - len(few), 40)} | {"rare"}
+    assert common_words(texts.where("false")) == frozenset()
+
+
 def test_threshold_keeps_the_recall_when_secrets_are_rare():
     make = np.random.default_rng(9)
     x = make.integers(1, 19, (4000, 96)).astype(np.uint8)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from window_uniques.llm.blocks import small_batches
-from window_uniques.session import work_path
+from window_uniques.session import reliable_checkpoint, work_path
 
 #: Kind, pattern, group whose length counts, and its least length.
 PATTERNS = [
@@ -41,7 +41,7 @@ _WORTH_READING = (
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
-#: Words in this many places are common; so many of the most frequent ones are known.
+#: Words in this many places are common; at most so many, the most frequent ones, are known.
 COMMON_PLACES, COMMON_WORDS = 5, 50_000
 
 #: Characters read before and after a candidate, and of its head and tail.
@@ -79,11 +79,22 @@ def surroundings(text: str, begin: int, end: int) -> bytes:
     return np.where(codes == 0, 0, _CLASSES[codes]).astype(np.uint8).tobytes()
 
 
-def common_words(texts: DataFrame) -> frozenset[str]:
-    """The most frequent words of ``texts(text)``, in lower case."""
+def common_words(texts: DataFrame, most: int = COMMON_WORDS) -> frozenset[str]:
+    """The most frequent words of ``texts(text)``, ``most`` or somewhat fewer, in lower case.
+
+    How often a word must occur is found from the number of words at each of a few hundred
+    levels of frequency, so only the words that are kept are sent to the driver.
+    """
     words = texts.select(F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("word")).where("word <> ''")
-    often = words.groupBy("word").count().where(F.col("count") >= COMMON_PLACES)
-    return frozenset(r.word for r in often.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).collect())
+    often = reliable_checkpoint(words.groupBy("word").count().where(F.col("count") >= COMMON_PLACES))
+    level = F.floor(F.log2("count") * 16)
+    known, least = 0, None
+    for row in often.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
+        known += row.words
+        if known > most:
+            break
+        least = row.level
+    return frozenset(r.word for r in often.where(level >= F.lit(least)).select("word").collect())
 
 
 def made_of_words(run: str, common: frozenset[str]) -> bool:
