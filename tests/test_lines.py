@@ -12,6 +12,7 @@ from window_uniques.functions.json_frames import is_blank
 from window_uniques.operators import frames as FR
 from window_uniques.operators import sequence as SQ
 from window_uniques.plans.archive import load_messages
+from window_uniques.session import reliable_checkpoint
 from window_uniques.sources.lines import read_lines
 
 
@@ -41,6 +42,22 @@ def test_missing_or_empty_input_fails(spark, scratch):
         read_lines(spark, f"{scratch}/empty")
 
 
+@pytest.mark.parametrize("then", ["20000", "47000", "1000000"])
+def test_other_splits_in_the_second_scan_fail_loudly(spark, scratch, then):
+    _write(f"{scratch}/big/numbers.txt", "\n".join(str(i) for i in range(1, 50001)).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    numbered = lambda: read_lines(spark, f"{scratch}/big").withColumn("_rid", F.monotonically_increasing_id())
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "30000")
+        bases = reliable_checkpoint(SQ.split_bases(numbered()))
+        assert SQ.placed_in_splits(numbered(), bases).where("value <> line_no").isEmpty()
+        spark.conf.set("spark.sql.files.maxPartitionBytes", then)
+        with pytest.raises(Exception, match="other splits"):
+            SQ.placed_in_splits(numbered(), bases).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_line_numbers_do_not_depend_on_splits(spark, scratch):
     _write(f"{scratch}/big/numbers.txt", "\n".join(str(i) for i in range(1, 50001)).encode())
     _write(f"{scratch}/big/more.txt", "\n".join(f"m{i}" for i in range(1, 1001)).encode())

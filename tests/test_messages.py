@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from window_uniques.sources.messages import print_values, read_messages, write_console, write_messages
 
@@ -28,7 +29,12 @@ def test_console_prints_each_value_whole(spark):
     out = io.StringIO()
     assert print_values(df, out) == 2
     assert sorted(out.getvalue().splitlines()) == sorted([long_value, "short"])
-    assert write_console(df, io.StringIO()).columns == ["value"]
+
+
+def test_console_returns_exactly_what_it_printed(spark):
+    out = io.StringIO()
+    drawn = write_console(spark.range(50).select(F.uuid().alias("value")), out)
+    assert sorted(r.value for r in drawn.collect()) == sorted(out.getvalue().split())
 
 
 def test_kafka_without_connector_explains_itself(spark):

@@ -31,3 +31,11 @@ def test_runs_add_only_new_messages(spark, scratch):
     assert sorted((r["lines"], r["users"], r["first_ts"], r["last_ts"]) for r in days) == [(1, 1, 86400, 86400), (2, 2, 5, 6)]
     rejected = spark.read.parquet(f"{scratch}/archive/rejected").collect()
     assert [(r["value"], r["reject_reason"]) for r in rejected] == [("{", "malformed")]
+
+
+def test_a_topic_without_valid_messages(spark, scratch):
+    for name, rows in {"none": [], "rejected": [(None, "{", "t", 0, 1, None, 1)]}.items():
+        spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/{name}")
+        stream = read_messages(spark, "parquet", streaming=True, path=f"{scratch}/{name}")
+        archive_topic(stream, f"{scratch}/{name}-archive", {"availableNow": True}).awaitTermination()
+        assert archived_days(read_archive(spark, f"{scratch}/{name}-archive")).collect() == []

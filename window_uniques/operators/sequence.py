@@ -90,17 +90,30 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
     lines of the file's earlier splits.  Those come from a table with one row for
     each split, which every task gets whole; the lines themselves are never
     shuffled.  Call directly on the output of ``read_lines``.
+
+    The files are scanned twice.  Should the second scan cut them into other splits (Spark
+    may do so when executors join in between), the job fails; run it again then.
     """
     ordered = lines.withColumn("_rid", F.monotonically_increasing_id())
+    return placed_in_splits(ordered, split_bases(ordered))
+
+
+def split_bases(ordered: DataFrame) -> DataFrame:
+    """One row for each file split of ``ordered``: its lines, its first row id and the lines before it."""
     splits = ordered.groupBy("file_path", "_block_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
     earlier = Window.partitionBy("file_path").orderBy("_block_start").rowsBetween(Window.unboundedPreceding, -1)
-    bases = splits.select(
-        "file_path", "_block_start", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_base")
-    )
+    return splits.withColumn("_ahead", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+
+
+def placed_in_splits(ordered: DataFrame, bases: DataFrame) -> DataFrame:
+    """Number the lines of ``ordered`` by their splits' ``bases``; fail on a line that does not fit in."""
+    inside = F.col("_rid") - F.col("_first")
+    fits = F.coalesce((inside >= 0) & (inside < F.col("_n")), F.lit(False))
+    changed = F.raise_error(F.lit("the files were cut into other splits while their lines were numbered; run the job again"))
     return (
-        ordered.join(F.broadcast(bases), ["file_path", "_block_start"])
-        .withColumn("line_no", (F.col("_base") + F.col("_rid")).cast("long"))
-        .drop("_rid", "_base", "_block_start")
+        ordered.join(F.broadcast(bases), ["file_path", "_block_start"], "left")
+        .withColumn("line_no", F.when(fits, F.col("_ahead") + inside + 1).otherwise(changed.cast("long")))
+        .drop("_rid", "_n", "_first", "_ahead", "_block_start")
     )
 
 

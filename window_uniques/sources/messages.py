@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from window_uniques.session import reliable_checkpoint
 from window_uniques.sources.tables import FRAME_MESSAGES
 
 KEY_VALUE = T.StructType(
@@ -104,6 +105,10 @@ def print_values(messages: DataFrame, out=None) -> int:
 
 
 def write_console(messages: DataFrame, out=None) -> DataFrame:
-    """Print each message value to standard output and return the values printed."""
-    print_values(messages, out)
-    return messages.select("value")
+    """Print each message value to standard output and return the values printed.
+
+    The values are computed once and kept in the checkpoint folder.
+    """
+    values = reliable_checkpoint(messages.select("value"))
+    print_values(values, out)
+    return values

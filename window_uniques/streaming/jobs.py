@@ -43,6 +43,8 @@ from window_uniques.sources.messages import print_values
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
+#: How long after a message's arrival its repeats are looked for by jobs with a lateness bound.
+REPEATS_WITHIN = "2 days"
 
 # --- streaming transformations ---------------------------------------------
 
@@ -320,7 +322,8 @@ def run_pipeline(
     'month', 'year') users are counted per calendar period instead of per
     window.  Reports go to the console and to ``report_topic`` (a folder
     under the run folder by default), each switchable.  Rejected messages
-    go to a Parquet quarantine folder with their reason.
+    go to a Parquet quarantine folder with their reason.  A job with a lateness bound remembers
+    them for ``REPEATS_WITHIN`` after their arrival to leave out repeats, other jobs for good.
 
     With ``decode_once`` (the default when there is no lateness bound)
     messages are decoded once: a first query writes them, narrowed to ids,
@@ -341,8 +344,9 @@ def run_pipeline(
     _use_rocksdb(spark)
     folder = run_folder(spark, root, reset)
     trig = _trigger_kwargs(trigger)
+    bounded = lateness is not None or late_periods is not None
     if decode_once is None:
-        decode_once = lateness is None and late_periods is None
+        decode_once = not bounded
     stream, queries = decoded_stream(messages, folder, trig, on_malformed, decode_once)
     rejected = F.col("reject_reason").isNotNull()
     quarantine_path = None
@@ -350,7 +354,9 @@ def run_pipeline(
         quarantine_path = f"{folder}/quarantine"
         ids = [c for c in FR.MESSAGE_ID if c in stream.columns]
         rejects = stream.filter(rejected)
-        if ids:
+        if ids and bounded and "timestamp" in stream.columns:
+            rejects = rejects.withWatermark("timestamp", REPEATS_WITHIN).dropDuplicatesWithinWatermark(ids)
+        elif ids:
             rejects = rejects.dropDuplicates(ids)
         queries.append(
             rejects.writeStream.format("parquet")

@@ -22,7 +22,8 @@ def archive_topic(messages: DataFrame, archive: str, trigger=None) -> StreamingQ
     """Write every distinct message of a stream to the archive once.
 
     Line breaks inside a value become spaces, which leaves its JSON meaning alone.
-    Repeats of a message are recognised by its position, also in later batches.
+    Repeats of a message are recognised by its position, also in later batches, for which
+    the stream's state keeps every position.
     """
     J._use_rocksdb(messages.sparkSession)
 
@@ -54,8 +55,11 @@ def archive_topic(messages: DataFrame, archive: str, trigger=None) -> StreamingQ
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """Archived lines with the event day that they are filed under."""
-    return spark.read.text(f"{archive}/lines").select(F.col("day").cast("date").alias("day"), "value")
+    """Archived lines with the event day that they are filed under; none if no message was valid."""
+    lines = spark.read.text(f"{archive}/lines")
+    if "day" not in lines.columns:
+        return spark.createDataFrame([], "day DATE, value STRING")
+    return lines.select(F.col("day").cast("date").alias("day"), "value")
 
 
 def archived_days(lines: DataFrame) -> DataFrame:
