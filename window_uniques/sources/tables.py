@@ -5,6 +5,7 @@
 * ``log_lines``      -- archived JSON-lines log files, one row per line.
 * ``loads``          -- runs of the file-to-topic loader.
 * ``legacy_reports`` -- the report topic of the previous counting system.
+* ``site_minutes``   -- distinct users per minute, as reported for each of several sites.
 """
 
 from __future__ import annotations
@@ -54,11 +55,20 @@ LEGACY_REPORTS = T.StructType(
     ]
 )
 
+SITE_MINUTES = T.StructType(
+    [
+        T.StructField("site_id", T.LongType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("users", T.LongType()),
+    ]
+)
+
 SCHEMAS = {
     "frame_messages": FRAME_MESSAGES,
     "log_lines": LOG_LINES,
     "loads": LOADS,
     "legacy_reports": LEGACY_REPORTS,
+    "site_minutes": SITE_MINUTES,
 }
 
 
