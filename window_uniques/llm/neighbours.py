@@ -1,7 +1,8 @@
 """Approximate nearest neighbours: a navigable small-world graph for each shard of vectors.
 
 Vectors are dealt into shards of bounded size.  A shard's graph has several levels,
-each a random part of the one below; a node's neighbours are chosen so that none is
+each a random part of the one below.  Vectors are inserted one by one; a new node's
+neighbours are chosen from the nearest ones that a search finds, so that none is
 closer to another than to the node, which keeps links in all directions.  Graphs
 are stored as flat neighbour arrays, one row a shard.  Queries walk every shard's
 graph from the top, and the shards' answers are merged.
@@ -9,7 +10,6 @@ graph from the top, and the shards' answers are merged.
 
 from __future__ import annotations
 
-import heapq
 import math
 
 import numpy as np
@@ -19,86 +19,98 @@ from pyspark.sql import functions as F
 
 from window_uniques.session import work_path
 
-SHARD_VECTORS = 8_192
+SHARD_VECTORS = 32_768
 QUERY_BLOCK = 2_048
-#: Neighbours a node chooses, and how many it may have once others have chosen it.
-CHOSEN, LINKS = 14, 28
+#: Neighbours a node chooses, how many it may have once others have chosen it, and how many it keeps when they get more.
+CHOSEN, LINKS, KEPT = 32, 64, 48
 #: Nearest vectors that neighbours are chosen from.
-NEAREST = 48
+NEAREST = 64
 LEVEL_SHARE = 16
 #: Nodes that a search keeps open.
-BREADTH = 96
-
-
-def _choose(points: np.ndarray) -> np.ndarray:
-    """Neighbour array of one level: diverse near points of each, then those that chose it; -1 fills up."""
-    n, near = len(points), min(NEAREST, len(points) - 1)
-    links = np.full((n, LINKS), -1, np.int32)
-    if not near:
-        return links
-    norms = (points * points).sum(1)
-    counts = np.zeros(n, np.int64)
-    for a in range(0, n, 512):
-        own = points[a : a + 512]
-        away = norms[None, :] - 2 * own @ points.T + norms[a : a + 512, None]
-        away[np.arange(len(own)), np.arange(a, a + len(own))] = np.inf
-        close = np.argpartition(away, near - 1, 1)[:, :near]
-        close = np.take_along_axis(close, np.take_along_axis(away, close, 1).argsort(1), 1)
-        reach = np.take_along_axis(away, close, 1)
-        group = points[close]
-        between = norms[close][:, :, None] + norms[close][:, None, :] - 2 * np.einsum("nid,njd->nij", group, group)
-        taken = np.zeros(close.shape, bool)
-        for k in range(near):
-            shadowed = (taken & (between[:, k] < reach[:, k : k + 1])).any(1)
-            taken[:, k] = ~shadowed & (taken.sum(1) < CHOSEN)
-        for i in range(len(own)):
-            chosen = close[i, taken[i]]
-            links[a + i, : len(chosen)] = chosen
-            counts[a + i] = len(chosen)
-    sources, targets = np.nonzero(links >= 0)[0], links[links >= 0]
-    for source, target in zip(sources.tolist(), targets.tolist(), strict=True):
-        if counts[target] < LINKS and source not in links[target, : counts[target]]:
-            links[target, counts[target]] = source
-            counts[target] += 1
-    return links
+BREADTH = 128
+#: Nodes whose neighbours a search looks at in one step.
+AT_ONCE = 6
+
+
+def _diverse(points: np.ndarray, near: np.ndarray, away: np.ndarray, most: int) -> list[int]:
+    """Of ``near``, nearest first and ``away`` from a node, at most ``most`` of which none is closer to another than to the node."""
+    group = points[near]
+    norms = (group * group).sum(1)
+    closer = norms[:, None] + norms[None, :] - 2 * group @ group.T < away[:, None]
+    shadowed = np.zeros(len(near), bool)
+    taken = []
+    for k in range(len(near)):
+        if not shadowed[k]:
+            taken.append(k)
+            if len(taken) == most:
+                break
+            shadowed |= closer[:, k]
+    return near[taken].tolist()
+
+
+def _link(points: np.ndarray, links: np.ndarray, counts: list[int], node: int, near: np.ndarray, away: np.ndarray) -> None:
+    """Link a new node with diverse ones of the nodes found near it, in both directions."""
+    chosen = _diverse(points, near, away, CHOSEN)
+    links[node, : len(chosen)] = chosen
+    counts[node] = len(chosen)
+    for other in chosen:
+        if counts[other] == LINKS:
+            rivals = np.append(links[other], node)
+            away = ((points[rivals] - points[other]) ** 2).sum(1)
+            order = away.argsort(kind="stable")
+            kept = _diverse(points, rivals[order], away[order], KEPT)
+            links[other] = kept + [-1] * (LINKS - len(kept))
+            counts[other] = len(kept)
+        else:
+            links[other, counts[other]] = node
+            counts[other] += 1
 
 
 def build(points: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Levels from the whole shard upwards: the members' positions and their neighbour array."""
+    """Levels from the whole shard upwards: the members' positions and their neighbour array.
+
+    Points are inserted one by one in random order, those of the highest level first.  A new
+    point's neighbours are searched in the graph built so far.
+    """
     order = np.random.default_rng(3).permutation(len(points))
-    levels, size = [], len(points)
+    sizes = [len(points)]
+    while sizes[-1] > 2 * LEVEL_SHARE:
+        sizes.append(sizes[-1] // LEVEL_SHARE)
+    levels = [(np.sort(order[:size]), np.full((size, LINKS), -1, np.int32)) for size in sizes]
+    inside = [points[members] for members, _ in levels]
+    counts = [[0] * size for size in sizes]
+    for count, node in enumerate(order[1:].tolist(), 1):
+        starts = np.searchsorted(levels[-1][0], order[:1])
+        for depth in range(len(levels) - 1, -1, -1):
+            members, links = levels[depth]
+            joins = count < sizes[depth]
+            near, away = _walk(inside[depth], links, points[node], starts, NEAREST if joins else 4)
+            if joins:
+                _link(inside[depth], links, counts[depth], int(np.searchsorted(members, node)), near, away)
+            if depth:
+                starts = np.searchsorted(levels[depth - 1][0], members[near[:4]])
+    return levels
+
+
+def _walk(points: np.ndarray, links: np.ndarray, query: np.ndarray, starts: np.ndarray, breadth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Nearest nodes found from ``starts``, nearest first, and their squared distances."""
+    seen = np.zeros(len(points) + 1, bool)
+    seen[-1] = True  # empty places of the neighbour array
+    nodes, away, unread, new = np.empty(0, np.int64), np.empty(0), np.empty(0, bool), starts
     while True:
-        members = np.sort(order[:size])
-        levels.append((members, _choose(points[members])))
-        if size <= 2 * LEVEL_SHARE:
-            return levels
-        size = max(1, size // LEVEL_SHARE)
-
-
-def _walk(points: np.ndarray, links: np.ndarray, query: np.ndarray, starts: np.ndarray, breadth: int) -> list[tuple[float, int]]:
-    """Nearest nodes found from ``starts``, as sorted ``(squared distance, node)``."""
-    seen = np.zeros(len(points), bool)
-    seen[starts] = True
-    away = ((points[starts] - query) ** 2).sum(1).tolist()
-    open_ = list(zip(away, starts.tolist(), strict=True))
-    best = [(-d, i) for d, i in open_]
-    heapq.heapify(open_)
-    heapq.heapify(best)
-    while open_:
-        nearest, node = heapq.heappop(open_)
-        if len(best) >= breadth and nearest > -best[0][0]:
-            break
-        new = links[node]
-        new = new[new >= 0]
-        new = new[~seen[new]]
-        seen[new] = True
-        for d, i in zip(((points[new] - query) ** 2).sum(1).tolist(), new.tolist(), strict=True):
-            if len(best) < breadth or d < -best[0][0]:
-                heapq.heappush(open_, (d, i))
-                heapq.heappush(best, (-d, i))
-                if len(best) > breadth:
-                    heapq.heappop(best)
-    return sorted((-d, i) for d, i in best)
+        if len(new):
+            seen[new] = True
+            apart = points[new] - query
+            away = np.concatenate([away, np.einsum("ij,ij->i", apart, apart)])
+            order = away.argsort(kind="stable")[:breadth]
+            nodes, away = np.concatenate([nodes, new])[order], away[order]
+            unread = np.concatenate([unread, np.ones(len(new), bool)])[order]
+        at = np.flatnonzero(unread)[:AT_ONCE]
+        if not len(at):
+            return nodes, away
+        unread[at] = False
+        new = links[nodes[at]].ravel()
+        new = np.unique(new[~seen[new]])
 
 
 def search(points: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]], query: np.ndarray, breadth: int = BREADTH) -> np.ndarray:
@@ -108,10 +120,11 @@ def search(points: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]], quer
         members, links = levels[depth]
         if depth == len(levels) - 1:
             starts = np.arange(min(4, len(members)))
-        found = _walk(points[members], links, query, starts, breadth if not depth else 12)
+        # The lowest level holds every point in its place.
+        found, _ = _walk(points[members] if depth else points, links, query, starts, 12 if depth else breadth)
         if depth:
-            starts = np.searchsorted(levels[depth - 1][0], members[[i for _, i in found]])
-    return np.array([i for _, i in found])
+            starts = np.searchsorted(levels[depth - 1][0], members[found])
+    return found
 
 
 def _index(k: int):
