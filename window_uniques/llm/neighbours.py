@@ -196,8 +196,6 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, shard_v
     dealt = clean(vectors).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
     schema = "shard long, size int, points binary, ids array<array<long>>, members array<array<long>>, links array<binary>"
     path = work_path(spark, "vector-graphs")
-    # A fixed number of partitions keeps Spark from joining small shards, whose graphs take long to build, in one task.
-    dealt = dealt.repartition(2 * shards, "size", "shard")
     dealt.groupBy("size", "shard").applyInArrow(_index(k), schema).write.parquet(path)
     graphs = spark.read.schema(schema).parquet(path)
 
