@@ -25,15 +25,12 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def topic_stream(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
-    """``frame_messages`` read as a stream of messages (files of the export)."""
-    return read_messages(
-        spark,
-        "parquet",
-        streaming=True,
-        path=tables_dir,
-        pathGlobFilter="frame_messages.parquet",
-        **options,
-    )
+    """``frame_messages`` read as a stream of messages, be the export one file or a folder of files.
+
+    Spark streams a single file only when its path is a pattern, hence the braces.
+    """
+    path = f"{tables_dir.rstrip('/')}/{{frame_messages.parquet}}"
+    return read_messages(spark, "parquet", streaming=True, path=path, **options)
 
 
 def _run_to_end(spark: SparkSession, tables_dir: str, purpose: str, **kwargs) -> J.PipelineRun:
