@@ -256,3 +256,20 @@ def test_periods_take_late_periods(spark, scratch):
     run.await_termination()
     counts = J.latest_counts(J.read_changelog(spark, run), ["period_start"]).collect()
     assert run.quarantine is None and [r.users for r in counts] == [5]
+
+
+def test_state_lies_in_as_many_partitions_as_cores_not_200(spark, scratch):
+    key = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, "200")
+    try:
+        spark.range(9).selectExpr("id % 3 AS n").write.parquet(f"{scratch}/in")
+        counts = spark.readStream.schema("n LONG").parquet(f"{scratch}/in").groupBy("n").count()
+        query = J.count_updates(counts, f"{scratch}/changelog", f"{scratch}/checkpoint", {"availableNow": True})
+        query.awaitTermination()
+        assert spark.conf.get(key) == "200"
+    finally:
+        spark.conf.set(key, usual)
+    cores = max(J.LEAST_PARTITIONS, spark.sparkContext.defaultParallelism)
+    assert {s.numShufflePartitions for p in query.recentProgress for s in p.stateOperators} == {cores}
+    assert sorted(spark.read.parquet(f"{scratch}/changelog").select("n", "count").collect()) == [(0, 3), (1, 3), (2, 3)]

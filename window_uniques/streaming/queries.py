@@ -96,13 +96,13 @@ def stream_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = J.run_folder(spark, work_path(spark, "stream-reject-counts"))
     decoded, started = J.decoded_stream(topic_stream(spark, tables_dir), folder, AVAILABLE_NOW)
     rejected = decoded.filter(F.col("reject_reason").isNotNull())
-    quarantine = (
+    quarantine = J.start_query(
+        spark,
         rejected.dropDuplicates(list(FR.MESSAGE_ID))
         .writeStream.format("parquet")
         .option("path", f"{folder}/quarantine")
         .option("checkpointLocation", f"{folder}/checkpoint-quarantine")
-        .trigger(**AVAILABLE_NOW)
-        .start()
+        .trigger(**AVAILABLE_NOW),
     )
     counts = J.fan_out(
         J.stream_reject_counts(rejected),

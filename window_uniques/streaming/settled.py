@@ -103,7 +103,8 @@ def settled_counts(messages: DataFrame, quiet="1 hour", size="1 minute", disorde
 def publish_settled(messages: DataFrame, folder: str, trigger=None, **options):
     """Run ``settled_counts`` into ``<folder>/published``; a restart goes on from its checkpoint and publishes nothing twice."""
     counts = settled_counts(messages, **options)
-    return (
+    return J.start_query(
+        messages.sparkSession,
         counts.writeStream.format("parquet").option("path", f"{folder}/published").option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(**(trigger or J.DEFAULT_TRIGGER)).start()
+        .trigger(**(trigger or J.DEFAULT_TRIGGER)),
     )

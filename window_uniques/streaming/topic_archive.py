@@ -45,12 +45,12 @@ def archive_topic(messages: DataFrame, archive: str, trigger=None) -> StreamingQ
         finally:
             decoded.unpersist()
 
-    return (
+    return J.start_query(
+        messages.sparkSession,
         messages.dropDuplicates(list(FR.MESSAGE_ID))
         .writeStream.option("checkpointLocation", f"{archive}/checkpoint")
         .foreachBatch(write)
-        .trigger(**(trigger or J.DEFAULT_TRIGGER))
-        .start()
+        .trigger(**(trigger or J.DEFAULT_TRIGGER)),
     )
 
 
