@@ -7,12 +7,13 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from window_uniques.llm.mixing import mix_texts
 from window_uniques.llm.neighbours import nearest_vectors
-from window_uniques.llm.packing import TOKENIZER_FILE, pack_texts
+from window_uniques.llm.packing import TOKENIZER_FILE, WordIds, pack_texts
 
 
 def test_neighbours_reach_nine_tenths_of_brute_force(spark):
@@ -73,6 +74,22 @@ def test_targets_come_before_the_size_of_the_sample(spark):
     assert 1.1 < shares["default"]["es"] / spanish < 1.2 and mixed.sample_share[0] > 0.6
 
 
+def test_the_tokenizer_gets_few_new_words_at_once():
+    encoder = WordIds(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    tokenizer, sizes = encoder.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(sum(len(t.split()) for t in texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Watched()
+    text = " ".join(f"w{i}" for i in range(30_000))
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert max(sizes) < 10_000
+
+
 def test_packing_keeps_every_token_and_the_mixture(spark):
     from tokenizers import Tokenizer
 

@@ -35,7 +35,9 @@ LEAST_SLICE = 64
 WINDOWS_TOGETHER = 256
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Distinct words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 4_000_000
+REMEMBERED_WORDS = 500_000
+#: New words that are encoded in one text, and such texts that the tokenizer gets at once: it takes far more memory than their ids.
+WORDS_TOGETHER, TEXTS_TOGETHER = 256, 16
 _MARK = "\x01"
 
 
@@ -51,6 +53,8 @@ class WordIds:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        # A task has one core; threads of the tokenizer's own would each hold memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         (self.mark,) = self._encode([_MARK])[0]
         self._forget()
@@ -65,21 +69,24 @@ class WordIds:
         self.known, self.begin, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        found = []
+        for i in range(0, len(texts), TEXTS_TOGETHER):
+            encoded = self.tokenizer.encode_batch_fast(texts[i : i + TEXTS_TOGETHER], add_special_tokens=False)
+            found += [np.array(x.ids, np.uint32) for x in encoded]
+        return found
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         odd = [i for i, w in enumerate(words) if _MARK in w]
         plain = [w if _MARK not in w else "" for w in words]
-        groups = [f" {_MARK} ".join(plain[i : i + 256]) for i in range(0, len(plain), 256)]
-        found = [np.array([*ids, self.mark], np.uint32) for ids in self._encode(groups)]
-        flat = np.concatenate(found)
+        groups = [f" {_MARK} ".join(plain[i : i + WORDS_TOGETHER]) for i in range(0, len(plain), WORDS_TOGETHER)]
+        flat = np.concatenate([np.append(ids, np.uint32(self.mark)) for ids in self._encode(groups)])
         marks = np.flatnonzero(flat == self.mark)
         begin = np.concatenate([[0], marks[:-1] + 1])
         size = marks - begin
         for i, ids in zip(odd, self._encode([words[i] for i in odd]), strict=True):
             begin[i], size[i] = len(flat), len(ids)
-            flat = np.concatenate([flat, np.array(ids, np.uint32)])
+            flat = np.concatenate([flat, ids])
         known = np.concatenate([self.known, hashes])
         order = np.argsort(known, kind="stable")
         self.begin = np.concatenate([self.begin, begin + len(self.ids)])[order]
