@@ -55,6 +55,21 @@ def test_backfill_fails_without_input(spark, scratch):
         backfill(spark, f"{scratch}/missing", f"{scratch}/out")
 
 
+def test_log_folder_batches_are_limited_by_bytes_not_files(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    for i in range(5):
+        with open(f"{scratch}/in/{i}.jsonl", "w") as fh:
+            fh.write(f'{{"uid":"u{i}","ts":{T + i}}}')
+    for limit, batches in ((1 << 20, 1), (1, 5)):
+        run = J.run_log_folder(
+            spark, f"{scratch}/in", f"{scratch}/job-{limit}", console=False, trigger={"availableNow": True},
+            max_bytes_per_trigger=limit,
+        )
+        run.await_termination()
+        assert len(os.listdir(run.quarantine)) == batches
+        assert _by_start(J.latest_counts(J.read_changelog(spark, run), ["window_start", "window_end"])) == {0: 5}
+
+
 def test_log_folder_stream_reads_each_file_once(spark, scratch):
     _write_files(f"{scratch}/in")
     now = {"availableNow": True}
