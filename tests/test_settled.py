@@ -50,3 +50,14 @@ def test_batches_and_restarts_change_nothing(spark, scratch):
                 got = _run(spark, f"{scratch}/{name}", f"{scratch}/out-{name}")
         got = _run(spark, f"{scratch}/{name}", f"{scratch}/out-{name}")
         assert got == PUBLISHED, name
+
+
+def test_neighbouring_windows_share_their_state(spark, scratch):
+    minutes = [("a", 60 * i, 1_000 + i) for i in range(200)]
+    _write(spark, f"{scratch}/near", 0, [*minutes, ("", 0, 2_000 + HOUR)])
+    stream = read_messages(spark, "parquet", streaming=True, path=f"{scratch}/near/*")
+    query = publish_settled(stream, f"{scratch}/out-near", NOW)
+    query.awaitTermination()
+    rows = spark.read.parquet(f"{scratch}/out-near/published").select(F.unix_seconds("window_start"), F.unix_millis("settled_at"), "users")
+    assert sorted(tuple(r) for r in rows.collect()) == [(ts, at + HOUR, 1) for _, ts, at in minutes]
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < len(minutes)
