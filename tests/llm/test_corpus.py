@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from window_uniques.llm import packing
 from window_uniques.llm.mixing import mix_texts
 from window_uniques.llm.neighbours import nearest_vectors
 from window_uniques.llm.packing import TOKENIZER_FILE, WordIds, pack_texts
@@ -90,6 +91,19 @@ def test_the_tokenizer_gets_few_new_words_at_once():
     assert max(sizes) < 10_000
 
 
+def test_the_tokenizer_gets_often_used_words_once(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 200)
+    encoder, learned = WordIds(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)), []
+    learn = encoder._learn
+    encoder._learn = lambda hashes, words: (learned.extend(words), learn(hashes, words))
+    common = [f"common{i}" for i in range(40)]
+    for piece in range(6):
+        text = " ".join([*common, *(f"rare{piece}x{i}" for i in range(70))])
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert sorted(w for w in learned if w in common) == sorted(common)
+
+
 def test_packing_keeps_every_token_and_the_mixture(spark):
     from tokenizers import Tokenizer
 

@@ -34,7 +34,7 @@ LEAST_SLICE = 64
 #: Windows whose slices are placed in one group.
 WINDOWS_TOGETHER = 256
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Distinct words whose ids a Python worker remembers.
+#: Distinct words whose ids a Python worker remembers; beyond that it forgets the less used half.
 REMEMBERED_WORDS = 500_000
 #: New words that are encoded in one text, and such texts that the tokenizer gets at once: it takes far more memory than their ids.
 WORDS_TOGETHER, TEXTS_TOGETHER = 256, 16
@@ -57,7 +57,8 @@ class WordIds:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         (self.mark,) = self._encode([_MARK])[0]
-        self._forget()
+        self.known, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.begin, self.size, self.uses = np.zeros((3, 0), np.int32)
 
     @classmethod
     def of(cls, path: str) -> WordIds:
@@ -65,9 +66,17 @@ class WordIds:
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
+    def _ids_of(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the known words ``at``, one after another, and the words' bounds."""
+        size, begin = self.size[at], self.begin[at]
+        ends = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
+        return self.ids[np.repeat(begin - ends[:-1], size) + np.arange(ends[-1])], ends
+
     def _forget(self) -> None:
-        self.known, self.begin, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        """Keep the half of the words that most pieces of text had."""
+        kept = np.sort(np.argpartition(self.uses, len(self.uses) // 2)[len(self.uses) // 2 :])
+        self.ids, ends = self._ids_of(kept)
+        self.known, self.uses, self.begin, self.size = self.known[kept], self.uses[kept], ends[:-1].astype(np.int32), self.size[kept]
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = []
@@ -89,8 +98,9 @@ class WordIds:
             flat = np.concatenate([flat, ids])
         known = np.concatenate([self.known, hashes])
         order = np.argsort(known, kind="stable")
-        self.begin = np.concatenate([self.begin, begin + len(self.ids)])[order]
-        self.size = np.concatenate([self.size, size])[order]
+        self.begin = np.concatenate([self.begin, (begin + len(self.ids)).astype(np.int32)])[order]
+        self.size = np.concatenate([self.size, size.astype(np.int32)])[order]
+        self.uses = np.concatenate([self.uses, np.zeros(len(hashes), np.int32)])[order]
         self.known, self.ids = known[order], np.concatenate([self.ids, flat])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -107,10 +117,9 @@ class WordIds:
             self._learn(distinct[new], [data[a:b].decode() for a, b in spans])
         if not len(distinct):
             return np.zeros(0, np.uint32), np.zeros(words.rows + 1, np.int64)
-        at = np.searchsorted(self.known, distinct)[inverse]
-        size, begin = self.size[at], self.begin[at]
-        ends = np.concatenate([[0], np.cumsum(size)])
-        ids = self.ids[np.repeat(begin - ends[:-1], size) + np.arange(ends[-1])]
+        at = np.searchsorted(self.known, distinct)
+        self.uses[at] += 1
+        ids, ends = self._ids_of(at[inverse])
         return ids, ends[words.first]
 
 
