@@ -98,6 +98,20 @@ def test_lateness_drops_the_late_frame(spark, scratch):
     assert J.dropped_by_watermark(run) >= 1
 
 
+def test_state_is_kept_without_counting_its_keys(spark, scratch):
+    """Counting looks every key up once more; the session's own setting stays as it was."""
+    before = spark.conf.get(J.COUNT_KEYS_KEY, None)
+    _write_all(f"{scratch}/in")
+    run = J.run_pipeline(
+        _source(spark, f"{scratch}/in"), f"{scratch}/run", lateness="2 minutes", console=False, trigger=AVAILABLE_NOW
+    )
+    run.await_termination()
+    operators = [op for p in run.queries[-1].recentProgress for op in json.loads(p.json)["stateOperators"]]
+    assert sum(op["numRowsUpdated"] for op in operators) > 0
+    assert {op["numRowsTotal"] for op in operators} == {0}
+    assert spark.conf.get(J.COUNT_KEYS_KEY, None) == before
+
+
 def test_append_mode_emits_closed_windows_once(spark, scratch):
     _write_all(f"{scratch}/in")
     run = J.run_pipeline(
