@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from window_uniques.operators.lateness import lateness_needed
+from window_uniques.operators.lateness import behind_newest, lateness_needed
 
 
 def test_equals_a_plain_replay(spark):
@@ -28,3 +28,24 @@ def test_equals_a_plain_replay(spark):
     got = lateness_needed(frames, "loaded").select("loaded", "permille", "lateness_seconds", "kept")
     assert {tuple(r) for r in got.collect()} == want
     assert lateness_needed(frames.limit(0), "loaded").isEmpty()
+
+
+def test_frames_are_computed_once(spark):
+    start = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
+    computed = spark.sparkContext.accumulator(0)
+
+    def frame(i):
+        computed.add(1)
+        return i % 7, start + dt.timedelta(hours=i)
+
+    frames = spark.createDataFrame(spark.sparkContext.range(50, numSlices=3).map(frame), "ts long, timestamp timestamp")
+    behind = behind_newest(frames).collect()
+    assert sorted(r["behind"] for r in behind) == sorted(min(i, 6) - i % 7 for i in range(50))
+    assert computed.value == 50
+
+
+def test_repeated_rows_and_null_kinds_are_kept(spark):
+    at = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
+    rows = [(9, at, None), (9, at, None), (4, at, True)]
+    frames = spark.createDataFrame(rows, "ts long, timestamp timestamp, loaded boolean")
+    assert sorted((r["ts"], r["behind"]) for r in behind_newest(frames).collect()) == [(4, 5), (9, 0), (9, 0)]

lateness_needed: decode the topic once, not three times

Symptom: lateness_needed read and decoded the whole topic three times; over 0.11 GB (1,562,097 messages) it read 4,686,291 rows.
Evidence: three stages of 19 to 25 task seconds each parsed the same JSON: for the frames, for the newest event time of each second and for that of each day.
Fix: behind_newest keeps the decoded frames in the checkpoint folder and takes all three steps from there.
Effect: at 1 GB of input CPU 907 -> 560 s, shuffle 1.40 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 1.11 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 4407 -> 1994 s, shuffle 7.60 -> 7.67 GB, spill 0.00 -> 0.00 GB, read 19.47 -> 6.65 GB, longest task 32 -> 25 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 995 -> 611 s, shuffle 1.42 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 1.11 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 340 -> 340 MB.

@@ -6,7 +6,8 @@ was on arrival; ``lateness_needed`` finds the smallest bound for each wanted sha
 
 The newest event time is a running maximum over the whole topic in order of arrival.
 It is taken in three steps -- days, seconds of a day, messages of a second -- so no task
-sees more than a day's seconds or a second's messages.  The shares come from an exact
+sees more than a day's seconds or a second's messages.  Each step reads the frames, so
+they are decoded once and kept in the checkpoint folder.  The shares come from an exact
 histogram of the delays, which is summed by hours first.
 """
 
@@ -26,7 +27,7 @@ def behind_newest(frames: DataFrame) -> DataFrame:
     Frames that arrive at the same ``timestamp`` see each other.
     """
     second = F.unix_seconds("timestamp")
-    frames = frames.withColumn("_second", second)
+    frames = reliable_checkpoint(frames).withColumn("_second", second)
     tops = frames.groupBy("_second").agg(F.max("ts").alias("_top")).withColumn("_day", F.floor(F.col("_second") / 86400))
     ahead = lambda *by: Window.partitionBy(*by[:-1]).orderBy(by[-1]).rowsBetween(Window.unboundedPreceding, -1)
     days = tops.groupBy("_day").agg(F.max("_top").alias("_top"))  # one row for each day of arrivals
